@@ -8,8 +8,8 @@ exponent and an optional ``d``/``f`` suffix.  Empty text, ``NaN``, ``Infinity``,
 hexadecimal floats, non-ASCII digits and comma decimals are not numbers.
 
 Spark's own string-to-double cast is more lenient (it takes ``inf``, ``NaN``
-and hex floats), so the text is first matched against the decimal grammar
-and only the matched core is cast.
+and hex floats); :func:`parse_number` narrows it to exactly the decimal
+grammar of :data:`NUMBER_PATTERN`.
 """
 
 from __future__ import annotations
@@ -34,12 +34,18 @@ def parse_number(text: Column | str) -> Column:
 
     ``1e3`` gives 1000.0, ``7d`` gives 7.0, ``-0`` gives -0.0, and a value that
     overflows to infinity (``1e400``) is rejected like ``Infinity`` itself.
+
+    Spark's cast to double is ``Double.parseDouble`` (with the same trimming
+    of characters up to U+0020) plus the words ``inf`` and ``nan``.  Of the
+    texts it accepts, every one outside :data:`NUMBER_PATTERN` is either
+    non-finite (NaN and infinity spellings) or a hexadecimal float, which
+    always contains an ``x``.  So a finite cast of a text without ``x`` is
+    exactly a number, with no regular expression on the hot path.
     """
-    core = F.regexp_extract(_col(text), NUMBER_PATTERN, 1)
-    # try_cast returns null for the empty string left by a failed match, and
-    # never raises, whatever the session's ANSI setting.
-    d = core.try_cast("double")
-    return F.when(F.abs(d) < F.lit(float("inf")), d)
+    t = _col(text)
+    d = t.try_cast("double")
+    ok = (F.abs(d) < F.lit(float("inf"))) & ~t.contains("x") & ~t.contains("X")
+    return F.when(ok, d)
 
 
 def is_number(text: Column | str) -> Column:

@@ -72,12 +72,40 @@ def squared_distance(features, center) -> Column:
     return reduce(lambda a, b: a + b, terms)
 
 
+def nearest_in_array(vector: str | Column, centres: Centres) -> Column:
+    """``struct<d, cluster_id>`` of the nearest centre to an ``array<double>`` column.
+
+    The centres are one literal array, and each squared distance is a left
+    fold over the dimensions in order, so the result equals :func:`nearest`
+    bit for bit.  The expression stays small whatever the model size, which
+    matters when it shares a generated-code stage with other heavy
+    expressions (such as line parsing).
+    """
+    x = F.col(vector) if isinstance(vector, str) else vector
+    models = F.array(*[
+        F.struct(F.array(*[F.lit(float(v)) for v in vec]).alias("c"), F.lit(int(cid)).alias("cluster_id"))
+        for cid, vec in zip(centres.ids, centres.vectors)
+    ])
+    dists = F.transform(models, lambda m: F.struct(
+        F.aggregate(F.zip_with(x, m["c"], lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, t: acc + t).alias("d"),
+        m["cluster_id"].alias("cluster_id"),
+    ))
+    return F.array_min(dists)
+
+
 def nearest(features, centres: Centres, metric: str = "euclidean") -> Column:
     """``struct<d: double, cluster_id: int>`` of the nearest centre.
 
-    ``metric='euclidean'`` gives the squared Euclidean distance in ``d``;
-    ``metric='abs'`` (one dimension) gives the absolute difference.
+    ``features`` is a list of columns, one per dimension, compiled into
+    unrolled arithmetic; or a single ``array<double>`` column, handled by
+    :func:`nearest_in_array`.  ``metric='euclidean'`` gives the squared
+    Euclidean distance in ``d``; ``metric='abs'`` (one dimension) gives the
+    absolute difference.
     """
+    if isinstance(features, (str, Column)):
+        if metric != "euclidean":
+            raise ValueError("array features support the euclidean metric only")
+        return nearest_in_array(features, centres)
     cols = _cols(features)
     if len(cols) != centres.dims:
         raise ValueError(f"{len(cols)} features for a {centres.dims}-dimensional model")

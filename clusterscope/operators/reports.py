@@ -80,3 +80,29 @@ def vector_counts(df: DataFrame, cols: list[str], out: str = "features") -> Data
     normal = [zero_normalized(F.col(c).cast("double")).alias(f"__c{i}") for i, c in enumerate(cols)]
     grouped = df.select(*normal).groupBy(*[f"__c{i}" for i in range(len(cols))]).agg(F.count(F.lit(1)).alias("n"))
     return grouped.select(F.array(*[F.col(f"__c{i}") for i in range(len(cols))]).alias(out), "n")
+
+
+def global_rank(df: DataFrame, order: list[Column], name: str = "position", partitions: int | None = None) -> DataFrame:
+    """Number all rows 1..n by ``order`` without moving them into one task.
+
+    Rows are range-partitioned and sorted on the ordering, each partition
+    numbers its own rows, and a small table of per-partition counts (one row
+    per partition) gives every partition its starting offset.  The sorted
+    rows are written to the shared folder first, so both passes see the
+    same partitioning.
+    """
+    from clusterscope.operators.kmeans import materialize
+
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    stored = materialize(spark, ranged.withColumn("__part", F.spark_partition_id()), "global-rank")
+    # Each written part keeps its rows in order; rank inside a part, then offset.
+    in_part = Window.partitionBy("__part").orderBy(*order)
+    numbered = stored.withColumn("__i", F.row_number().over(in_part))
+    counts = stored.groupBy("__part").agg(F.count(F.lit(1)).alias("__c"))
+    offsets = counts.withColumn(
+        "__off", F.coalesce(F.sum("__c").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).select("__part", "__off")
+    ranked = numbered.join(F.broadcast(offsets), on="__part")
+    return ranked.withColumn(name, (F.col("__off") + F.col("__i")).cast("int")).drop("__part", "__i", "__off")

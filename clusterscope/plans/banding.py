@@ -76,3 +76,209 @@ def band_report_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The band report over the non-null ``value`` column of an events table."""
     events = table(spark, tables_dir, "events").select(F.col("value").cast("double").alias("value"))
     return band_report(spark, events)
+
+
+# The value-banding stages, each of which also runs on its own.
+
+def value_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table(spark, tables_dir, "value_lines").select("line_id", "line")
+
+
+def sigma_filter_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable values strictly within two population sigma of their mean, unrounded."""
+    values = usable_values(value_file(spark, tables_dir), keep=["line_id"])
+    return sigma_filter(values, "value").select("line_id", "value")
+
+
+def round_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable values with their whole-number rounding, halves toward +infinity."""
+    values = usable_values(value_file(spark, tables_dir), keep=["line_id"])
+    return values.select("line_id", "value", round_half_up("value").alias("rounded"))
+
+
+def _split_usable(spark: SparkSession, parsed: DataFrame, usable: str, folder: str, keep: list[str]) -> DataFrame:
+    """Write parsed lines once, partitioned into usable rows and a quarantine; return the usable part."""
+    from clusterscope.plans.ingest import QUARANTINE, VALID, _read_partition
+
+    outcome = F.when(F.col(usable).isNotNull(), F.lit(VALID)).otherwise(F.lit(QUARANTINE))
+    parsed.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(folder)
+    return _read_partition(spark, f"{folder}/outcome={VALID}", parsed).select(*keep)
+
+
+def trim_round_value_file(spark: SparkSession, tables_dir: str, single_file: bool = False) -> DataFrame:
+    """Parse a value file, quarantine unusable lines, trim at two sigma and round the rest.
+
+    Writes the kept rounded values as text, one per line, and returns them
+    with their ``line_id``.
+    """
+    from clusterscope.catalog import new_run_dir
+    from clusterscope.sources.text import write_lines
+    from clusterscope.sources.values import parse_value_lines
+
+    run = new_run_dir(spark, "trim_round_value_file")
+    parsed = parse_value_lines(value_file(spark, tables_dir), keep=["line_id", "line"])
+    values = _split_usable(spark, parsed, "value", f"{run}/parsed", ["line_id", "value"])
+    kept = trimmed_rounded(values, "value")
+    kept.write.mode("errorifexists").parquet(f"{run}/kept")
+    result = spark.read.parquet(f"{run}/kept")
+    write_lines(result, "value", f"{run}/values", single_file)
+    return result.select("line_id", "value")
+
+
+def extract_src_bytes_file(spark: SparkSession, tables_dir: str, single_file: bool = False) -> DataFrame:
+    """Field 4 of each connection line, unparsed, written one value per line.
+
+    Lines with fewer than five fields give no value; their count is written
+    next to the values as ``malformed_lines.txt``.
+    """
+    from clusterscope.catalog import new_run_dir, write_text
+    from clusterscope.sources.connections import field_text
+    from clusterscope.sources.text import write_lines
+
+    run = new_run_dir(spark, "extract_src_bytes_file")
+    lines = table(spark, tables_dir, "conn_lines").select("line_id", "line")
+    fields = field_text(lines, 4, alias="src_bytes_text")
+    fields.select("line_id", "has_field", "src_bytes_text").write.mode("errorifexists").parquet(f"{run}/extracted")
+    extracted = spark.read.parquet(f"{run}/extracted")
+    good = extracted.where("has_field").select("line_id", "src_bytes_text")
+    write_lines(good, "src_bytes_text", f"{run}/values", single_file)
+    malformed = extracted.where(~F.col("has_field")).count()
+    write_text(spark, f"{run}/malformed_lines.txt", f"{malformed}\n")
+    return good
+
+
+def preprocess_src_bytes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Both preprocessing stages: extract field 4 as text, then parse, trim and round.
+
+    Writes the extracted text (one per line), a quarantine of lines without a
+    parsable field 4, and the trimmed rounded values (one per line), all in a
+    new folder; refuses to overwrite an existing one.
+    """
+    from clusterscope.catalog import new_run_dir
+    from clusterscope.functions.numbers import parse_number
+    from clusterscope.sources.connections import field_text
+    from clusterscope.sources.text import write_lines
+
+    run = out_dir or new_run_dir(spark, "preprocess_src_bytes")
+    lines = table(spark, tables_dir, "conn_lines").select("line_id", "line")
+    fields = field_text(lines, 4, alias="text").where("has_field").select("line_id", "text")
+    parsed = fields.select("line_id", "text", parse_number("text").alias("value"))
+    values = _split_usable(spark, parsed, "value", f"{run}/parsed", ["line_id", "value"])
+    write_lines(spark.read.parquet(f"{run}/parsed"), "text", f"{run}/extracted")
+    kept = trimmed_rounded(values, "value")
+    kept.write.mode("errorifexists").parquet(f"{run}/kept")
+    result = spark.read.parquet(f"{run}/kept")
+    write_lines(result, "value", f"{run}/trimmed")
+    return result.select("line_id", "value")
+
+
+def build_band_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                     k: int = DEFAULT_K, max_iter: int = DEFAULT_MAX_ITER) -> DataFrame:
+    """Fit and save a ten-band one-dimensional k-means model on trimmed, rounded values.
+
+    The fit is ``pyspark.ml`` k-means with a fixed seed; centres are numbered
+    in ascending order.  The model folder refuses to be overwritten, and an
+    empty training set fails with a clear error.
+    """
+    from clusterscope.catalog import new_run_dir
+    from clusterscope.operators.kmeans import fit_seeded
+    from clusterscope.sources.models import centres_frame, load_model, save_model
+
+    folder = out_dir or new_run_dir(spark, "build_band_model")
+    values = usable_values(value_file(spark, tables_dir), keep=["line_id"])
+    train = materialize(spark, trimmed_rounded(values, "value").select(F.col("value").cast("double").alias("value")),
+                        "band-model-training")
+    try:
+        centres = fit_seeded(train, ["value"], k=k, max_iter=max_iter)
+    finally:
+        train.unpersist()
+    save_model(centres_frame(spark, centres), folder)
+    return load_model(spark, folder).select("cluster_id", F.col("center")[0].alias("center"))
+
+
+def members_by_band(values: DataFrame, centres: Centres, value_col: str = "value") -> DataFrame:
+    """One member line per non-empty band: ``cluster_id, n, line``.
+
+    A member line holds every value of its band, ascending, in one string, so
+    a band's values meet in one task; use :func:`band_ranges` for summaries.
+    """
+    from clusterscope.sources.members import member_line_text
+
+    assigned = assign(values.select(value_col), [value_col], centres, metric="abs", distance=None)
+    grouped = assigned.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list(value_col)).alias("members")
+    )
+    return grouped.select("cluster_id", "n", member_line_text().alias("line"))
+
+
+def predict_band_members(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Assign every untrimmed value to the saved band model and write one member line per band."""
+    from clusterscope.catalog import new_run_dir
+    from clusterscope.plans.scoring import BAND_MODEL, model
+    from clusterscope.sources.text import write_lines
+    from clusterscope.sources.values import parse_value_lines
+
+    run = out_dir or new_run_dir(spark, "predict_band_members")
+    centres = model(spark, tables_dir, BAND_MODEL)
+    parsed = parse_value_lines(value_file(spark, tables_dir), keep=["line_id", "line"])
+    values = _split_usable(spark, parsed, "value", f"{run}/parsed", ["line_id", "value"])
+    members = members_by_band(values, centres)
+    members.write.mode("errorifexists").parquet(f"{run}/members_table")
+    result = spark.read.parquet(f"{run}/members_table")
+    write_lines(result, "line", f"{run}/members")
+    return result
+
+
+def line_ranges(lines: DataFrame) -> DataFrame:
+    """Per valid member line: ``line_id, cluster_id, n, min_value, max_value``."""
+    return lines.select(
+        "line_id", "cluster_id",
+        F.size("members").cast("long").alias("n"),
+        F.array_min("members").alias("min_value"),
+        F.array_max("members").alias("max_value"),
+    )
+
+
+def report_text():
+    """``ID [n] |~|  MIN , MAX`` with values printed the JVM way."""
+    from clusterscope.functions.numbers import jvm_double_text
+
+    return F.concat(
+        F.col("cluster_id").cast("string"), F.lit(" ["), F.col("n").cast("string"), F.lit("] |~|  "),
+        jvm_double_text("min_value"), F.lit(" , "), jvm_double_text("max_value"),
+    )
+
+
+def range_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per valid member line: id, count, minimum and maximum, ranked by minimum.
+
+    Malformed lines are quarantined; report lines are written in position
+    order.
+    """
+    from clusterscope.catalog import new_run_dir
+    from clusterscope.operators.reports import global_rank
+    from clusterscope.sources.members import parse_member_lines
+
+    run = out_dir or new_run_dir(spark, "range_report")
+    lines = table(spark, tables_dir, "member_lines").select("line_id", "line")
+    parsed = parse_member_lines(lines, keep=["line_id", "line"])
+    valid = _split_usable(spark, parsed, "cluster_id", f"{run}/parsed", ["line_id", "cluster_id", "members"])
+    ranked = global_rank(line_ranges(valid), [F.col("min_value").asc(), F.col("line_id").asc()])
+    report = ranked.withColumn("report", report_text())
+    report.write.mode("errorifexists").parquet(f"{run}/ranges")
+    result = spark.read.parquet(f"{run}/ranges")
+    result.orderBy("position").select("report").write.mode("errorifexists").text(f"{run}/report")
+    return result.select("line_id", "cluster_id", "n", "min_value", "max_value", "position", "report")
+
+
+def member_ranges_by_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge member lines by cluster id: lines, values, minimum and maximum, ranked by minimum."""
+    from clusterscope.sources.members import valid_member_lines
+
+    lines = valid_member_lines(table(spark, tables_dir, "member_lines").select("line_id", "line"), keep=["line_id"])
+    per_line = line_ranges(lines)
+    merged = per_line.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("n").alias("n"),
+        F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"),
+    )
+    return ordered_by_min(merged).select("cluster_id", "lines", "n", "min_value", "max_value", "position")

@@ -21,7 +21,6 @@ from clusterscope.schemas import FEATURES, FIRST_FEATURE, LAST_FEATURE, MIN_FIEL
 
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_NUMBER = "bad_number"
-TOO_FEW_FOR_FIELD4 = "no_field_4"
 
 
 def split_fields(line: Column | str) -> Column:
@@ -39,35 +38,42 @@ def parse_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None
     * ``reason``: null, ``too_few_fields`` or ``bad_number``;
     * ``field_index``: the lowest zero-based field 4..40 that is not a
       number, for ``bad_number`` lines;
+    * ``__line``, the original text;
     * the 42 record columns: ``duration`` (null unless a number), the three
       text fields and ``status`` exactly as written (``status`` null when the
       line has only 41 fields), and the 37 features as doubles.
 
-    Typed columns of invalid lines are meaningless; filter on ``is_valid``.
+    The 37 feature fields are parsed by one ``transform`` over the sliced
+    field array, which keeps the generated code small; the named feature
+    columns are then read out of that array.  Typed columns of invalid lines
+    are meaningless; filter on ``is_valid``.
     """
     keep = [c for c in lines.columns if c != line_col] if keep is None else keep
     fields = split_fields(line_col)
-    with_fields = lines.select(*keep, F.col(line_col).alias("__line"), fields.alias("__f"))
-    f = F.col("__f")
-    n_fields = F.size(f)
-    typed = {}
+    n_features = LAST_FEATURE - FIRST_FEATURE + 1
+    stage = lines.select(*keep, F.col(line_col).alias("__line"), fields.alias("__f")).select(
+        *keep, "__line", "__f",
+        F.transform(F.slice("__f", FIRST_FEATURE + 1, n_features), lambda t: parse_number(t)).alias("__x"),
+    )
+    first_bad = F.array_position(F.transform("__x", lambda v: v.isNull()), F.lit(True))
+    too_few = F.size("__f") < F.lit(MIN_FIELDS)
+    reason = F.when(too_few, F.lit(TOO_FEW_FIELDS)).when(first_bad > F.lit(0), F.lit(BAD_NUMBER))
+    typed = []
     for i, name in enumerate(RECORD_FIELDS):
-        token = F.get(f, i)
-        if name in TEXT_FIELDS or name == "status":
-            typed[name] = token
+        if FIRST_FEATURE <= i <= LAST_FEATURE:
+            typed.append(F.get(F.col("__x"), i - FIRST_FEATURE).alias(name))
+        elif name in TEXT_FIELDS or name == "status":
+            typed.append(F.get(F.col("__f"), i).alias(name))
         else:
-            typed[name] = parse_number(token)
-    stage = with_fields.select(*keep, "__line", n_fields.alias("__n"), *[v.alias(k) for k, v in typed.items()])
-    bad_index = F.coalesce(*[F.when(F.col(n).isNull(), F.lit(i)) for i, n in enumerate(RECORD_FIELDS) if FIRST_FEATURE <= i <= LAST_FEATURE])
-    too_few = F.col("__n") < F.lit(MIN_FIELDS)
-    reason = F.when(too_few, F.lit(TOO_FEW_FIELDS)).when(bad_index.isNotNull(), F.lit(BAD_NUMBER))
+            typed.append(parse_number(F.get(F.col("__f"), i)).alias(name))
     return stage.select(
         *keep,
         reason.isNull().alias("is_valid"),
         reason.alias("reason"),
-        F.when(~too_few, bad_index).cast("int").alias("field_index"),
+        F.when(~too_few & (first_bad > F.lit(0)), first_bad + F.lit(FIRST_FEATURE - 1)).cast("int").alias("field_index"),
         "__line",
-        *RECORD_FIELDS,
+        F.col("__x").alias("__features"),
+        *typed,
     )
 
 
@@ -86,6 +92,11 @@ def feature_vector(cols: list[str] | None = None) -> Column:
     return F.array(*[F.col(c) for c in (cols or FEATURES)])
 
 
+def parsed_feature_vector() -> Column:
+    """The 37 features of a :func:`parse_lines` row as the array it parsed them into."""
+    return F.col("__features")
+
+
 def all_features_present(cols: list[str] | None = None) -> Column:
     """True when every feature column of a typed record is non-null."""
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in (cols or FEATURES)])

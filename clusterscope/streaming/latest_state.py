@@ -1,0 +1,50 @@
+"""Per-connection streaming state: count only a connection's latest version.
+
+Used with ``applyInPandasWithState`` grouped by connection id.  Rows carry
+``ingest_us`` (arrival, microseconds), ``hour_us`` (event hour, microseconds)
+and ``cluster_id`` (null when the row cannot be scored).  The state holds the
+latest version's arrival and the (hour, cluster) it counts toward; output
+rows are +1/-1 changes to the per-hour, per-cluster counts.
+
+This module depends only on pandas, and is shipped to the Python workers by
+value, so workers need no access to the package itself.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+CHANGE_SCHEMA = "hour_us long, cluster_id int, delta int"
+STATE_SCHEMA = "ingest_us long, hour_us long, cluster_id int"
+
+
+def replace_versions(key, batches: Iterator, state, keep_state_ms: int) -> Iterator:
+    """Emit count changes for one connection; see the module docstring.
+
+    A newer version retracts the old contribution (if it counted) and adds
+    its own; an older or equally old one changes nothing.  The state expires
+    ``keep_state_ms`` after the latest arrival, once no version can still
+    arrive.
+    """
+    import pandas as pd
+
+    if state.hasTimedOut:
+        state.remove()
+        return
+    rows = pd.concat(list(batches), ignore_index=True)
+    best = rows.loc[rows["ingest_us"].idxmax()]
+    out = []
+    if state.exists:
+        prev_ingest, prev_hour, prev_cluster = state.get
+        if best["ingest_us"] <= prev_ingest:
+            return
+        if prev_cluster is not None and not pd.isna(prev_cluster):
+            out.append((int(prev_hour), int(prev_cluster), -1))
+    cluster = best["cluster_id"]
+    has_cluster = cluster is not None and not pd.isna(cluster)
+    if has_cluster:
+        out.append((int(best["hour_us"]), int(cluster), 1))
+    state.update((int(best["ingest_us"]), int(best["hour_us"]), int(cluster) if has_cluster else None))
+    state.setTimeoutTimestamp(int(best["ingest_us"]) // 1000 + keep_state_ms)
+    if out:
+        yield pd.DataFrame(out, columns=["hour_us", "cluster_id", "delta"])
