@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clusterscope.plans import reference_sql as _sql
 from clusterscope.catalog import table
 from clusterscope.functions.numbers import round_half_up
 from clusterscope.operators.assign import Centres, assign
@@ -205,10 +206,15 @@ def members_by_band(values: DataFrame, centres: Centres, value_col: str = "value
     from clusterscope.sources.members import member_line_text
 
     assigned = assign(values.select(value_col), [value_col], centres, metric="abs", distance=None)
+    x = F.col(value_col)
+    # Sorting compares -0.0 equal to 0.0; a second key puts -0.0 first.
+    positive_zero_last = F.when((x == F.lit(0.0)) & x.cast("string").startswith("-"), F.lit(0)).otherwise(F.lit(1))
     grouped = assigned.groupBy("cluster_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list(value_col)).alias("members")
+        F.count(F.lit(1)).alias("n"),
+        F.sort_array(F.collect_list(F.struct(x.alias("v"), positive_zero_last.alias("z")))).alias("sorted"),
     )
-    return grouped.select("cluster_id", "n", member_line_text().alias("line"))
+    members = grouped.select("cluster_id", "n", F.transform("sorted", lambda s: s["v"]).alias("members"))
+    return members.select("cluster_id", "n", member_line_text().alias("line"))
 
 
 def predict_band_members(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -282,3 +288,113 @@ def member_ranges_by_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"),
     )
     return ordered_by_min(merged).select("cluster_id", "lines", "n", "min_value", "max_value", "position")
+
+
+# Reference queries (DuckDB), used by the test suite to check the jobs above.
+
+
+def _band_report_sql(values: str, steps: int = DEFAULT_MAX_ITER, k: int = DEFAULT_K) -> str:
+    """Band report over ``values`` (a query with one double column ``v``), Lloyd steps unrolled."""
+    ctes = [
+        f"vals AS ({values})",
+        "st AS (SELECT avg(v) AS m, stddev_pop(v) AS s FROM vals)",
+        f"t AS (SELECT row_number() OVER () AS rid, {_sql.round_half_up('v')} AS v FROM vals, st "
+        "WHERE v > m - 2 * s AND v < m + 2 * s)",
+        "b AS (SELECT min(v) AS lo, max(v) AS hi FROM t)",
+        f"c0 AS (SELECT CAST(i AS INTEGER) AS cid, lo + (hi - lo) * (2 * i + 1) / {2.0 * k} AS c FROM b, range({k}) r(i))",
+    ]
+    for step in range(1, steps + 1):
+        prev = f"c{step - 1}"
+        ctes.append(
+            f"a{step} AS (SELECT t.rid, t.v, {prev}.cid FROM t, {prev} "
+            f"QUALIFY row_number() OVER (PARTITION BY t.rid ORDER BY abs(t.v - {prev}.c), {prev}.cid) = 1)"
+        )
+        ctes.append(
+            f"c{step} AS (SELECT {prev}.cid, coalesce(m.c, {prev}.c) AS c FROM {prev} "
+            f"LEFT JOIN (SELECT cid, avg(v) AS c FROM a{step} GROUP BY cid) m ON m.cid = {prev}.cid)"
+        )
+    ctes.append(
+        f"raw AS (SELECT vals.v, c{steps}.cid FROM (SELECT row_number() OVER () AS rid, v FROM vals) vals, c{steps} "
+        f"QUALIFY row_number() OVER (PARTITION BY vals.rid ORDER BY abs(vals.v - c{steps}.c), c{steps}.cid) = 1)"
+    )
+    return (
+        "WITH " + ",\n".join(ctes) + "\n"
+        "SELECT cid AS cluster_id, count(*) AS n, min(v) AS min_value, max(v) AS max_value,\n"
+        "       CAST(row_number() OVER (ORDER BY min(v), cid) AS INTEGER) AS position\n"
+        "FROM raw GROUP BY cid ORDER BY position"
+    )
+
+
+BAND_REPORT_VALUE_FILE_SQL = _band_report_sql(
+    f"SELECT {_sql.number('line')} AS v FROM value_lines WHERE {_sql.number('line')} IS NOT NULL"
+)
+BAND_REPORT_EVENTS_SQL = _band_report_sql("SELECT CAST(value AS DOUBLE) AS v FROM events WHERE value IS NOT NULL")
+
+_USABLE_VALUES = f"SELECT line_id, {_sql.number('line')} AS value FROM value_lines WHERE {_sql.number('line')} IS NOT NULL"
+
+TRIMMED_VALUES_SQL = f"""
+WITH u AS ({_USABLE_VALUES}), st AS (SELECT avg(value) AS m, stddev_pop(value) AS s FROM u)
+SELECT line_id, value FROM u, st WHERE value > m - 2 * s AND value < m + 2 * s"""
+
+ROUNDED_VALUES_SQL = f"SELECT line_id, value, {_sql.round_half_up('value')} AS rounded FROM ({_USABLE_VALUES})"
+
+TRIMMED_ROUNDED_VALUES_SQL = f"""
+WITH u AS ({_USABLE_VALUES}), st AS (SELECT avg(value) AS m, stddev_pop(value) AS s FROM u)
+SELECT line_id, {_sql.round_half_up('value')} AS value FROM u, st WHERE value > m - 2 * s AND value < m + 2 * s"""
+
+FIELD4_TEXT_SQL = """
+SELECT line_id, f[5] AS src_bytes_text FROM (SELECT line_id, string_split(line, ',') AS f FROM conn_lines)
+WHERE len(f) >= 5"""
+
+PREPROCESSED_SRC_BYTES_SQL = f"""
+WITH u AS (
+  SELECT line_id, {_sql.number('f[5]')} AS value
+  FROM (SELECT line_id, string_split(line, ',') AS f FROM conn_lines) WHERE len(f) >= 5 AND {_sql.number('f[5]')} IS NOT NULL
+), st AS (SELECT avg(value) AS m, stddev_pop(value) AS s FROM u)
+SELECT line_id, {_sql.round_half_up('value')} AS value FROM u, st WHERE value > m - 2 * s AND value < m + 2 * s"""
+
+
+def _jvm_double_sql(x: str) -> str:
+    """JVM-style text of a double, for the values these tables hold.
+
+    Exact for zero, for |x| in [1e-3, 1e7), and for whole numbers below 1e15;
+    other magnitudes fall back to DuckDB's own text.
+    """
+    digits = f"rtrim(CAST(CAST(abs({x}) AS BIGINT) AS VARCHAR), '0')"
+    exp = f"(length(CAST(CAST(abs({x}) AS BIGINT) AS VARCHAR)) - 1)"
+    sci = (f"(CASE WHEN {x} < 0 THEN '-' ELSE '' END || left({digits}, 1) || '.' || "
+           f"CASE WHEN length({digits}) > 1 THEN substr({digits}, 2) ELSE '0' END || 'E' || CAST({exp} AS VARCHAR))")
+    return (
+        f"(CASE WHEN {x} = 0 THEN CAST({x} AS VARCHAR) "
+        f"WHEN abs({x}) >= 0.001 AND abs({x}) < 10000000 THEN "
+        f"(CASE WHEN {x} = floor({x}) THEN CAST(CAST({x} AS BIGINT) AS VARCHAR) || '.0' ELSE CAST({x} AS VARCHAR) END) "
+        f"WHEN {x} = floor({x}) AND abs({x}) < 1e15 THEN {sci} "
+        f"ELSE CAST({x} AS VARCHAR) END)"
+    )
+
+
+BAND_MEMBER_LINES_SQL = f"""
+WITH u AS (SELECT row_number() OVER () AS rid, value FROM ({_USABLE_VALUES})),
+     a AS ({_sql.nearest_band('SELECT * FROM u', 'r.value', 501)})
+SELECT cluster_id, count(*) AS n,
+       CAST(cluster_id AS VARCHAR) || '|~|' || string_agg({_jvm_double_sql('value')}, ',' ORDER BY value, CAST(value AS VARCHAR) <> '-0.0') AS line
+FROM a GROUP BY cluster_id"""
+
+def _member_line_ranges() -> str:
+    from clusterscope.plans.ingest import MEMBER_LINES_SQL
+
+    return (f"SELECT line_id, cluster_id, CAST(len(members) AS BIGINT) AS n, list_min(members) AS min_value, "
+            f"list_max(members) AS max_value FROM ({MEMBER_LINES_SQL})")
+
+
+LINE_RANGE_REPORT_SQL = f"""
+SELECT line_id, cluster_id, n, min_value, max_value,
+       CAST(row_number() OVER (ORDER BY min_value, line_id) AS INTEGER) AS position,
+       CAST(cluster_id AS VARCHAR) || ' [' || CAST(n AS VARCHAR) || '] |~|  ' || {_jvm_double_sql('min_value')}
+         || ' , ' || {_jvm_double_sql('max_value')} AS report
+FROM ({_member_line_ranges()}) ORDER BY position"""
+
+CLUSTER_MEMBER_RANGES_SQL = f"""
+SELECT cluster_id, count(*) AS lines, sum(n) AS n, min(min_value) AS min_value, max(max_value) AS max_value,
+       CAST(row_number() OVER (ORDER BY min(min_value), cluster_id) AS INTEGER) AS position
+FROM ({_member_line_ranges()}) GROUP BY cluster_id ORDER BY position"""

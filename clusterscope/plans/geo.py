@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clusterscope.plans import reference_sql as _sql
 from clusterscope.catalog import table
 from clusterscope.functions.geo import haversine_m
 
@@ -34,3 +35,14 @@ def sensor_pair_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = located.select(F.col("sensor_id").alias("sensor_b"), F.col("lon").alias("lon_b"), F.col("lat").alias("lat_b"))
     joined = a.join(F.broadcast(b), F.col("sensor_a") < F.col("sensor_b"), "inner")
     return joined.select("sensor_a", "sensor_b", haversine_m("lon_a", "lat_a", "lon_b", "lat_b").alias("meters"))
+
+
+# Reference queries (DuckDB), used by the test suite to check the jobs above.
+
+ENDPOINT_DISTANCES_SQL = f"""
+SELECT pair_id, {_sql.haversine('src_lon', 'src_lat', 'dst_lon', 'dst_lat')} AS meters FROM endpoint_pairs"""
+
+SENSOR_PAIR_METRES_SQL = f"""
+SELECT a.sensor_id AS sensor_a, b.sensor_id AS sensor_b, {_sql.haversine('a.lon', 'a.lat', 'b.lon', 'b.lat')} AS meters
+FROM sensors a JOIN sensors b ON a.sensor_id < b.sensor_id
+WHERE a.lon IS NOT NULL AND a.lat IS NOT NULL AND b.lon IS NOT NULL AND b.lat IS NOT NULL"""

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clusterscope.plans import reference_sql as _sql
 from clusterscope.catalog import new_run_dir, table
 from clusterscope.operators.reports import top_rows, vector_counts
 from clusterscope.operators.stats import inside_sigma
@@ -185,3 +186,57 @@ def parse_member_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_values(df: DataFrame, col: str, folder: str, single_file: bool = False) -> None:
     """Write a column as text, one value per line."""
     write_lines(df, col, folder, single_file)
+
+
+# Reference queries (DuckDB), used by the test suite to check the jobs above.
+
+VALID_LINES_SQL = f"SELECT line_id, {_sql.typed_columns()} FROM ({_sql.parsed_lines()}) WHERE valid"
+
+REJECTED_LINES_SQL = f"""
+SELECT line_id,
+       CASE WHEN nf < 41 THEN 'too_few_fields' ELSE 'bad_number' END AS reason,
+       CAST(CASE WHEN nf < 41 THEN NULL ELSE first_bad + 3 END AS INTEGER) AS field_index
+FROM ({_sql.parsed_lines()}) WHERE NOT valid"""
+
+FEATURE_VECTORS_SQL = f"SELECT line_id, x AS features FROM ({_sql.parsed_lines()}) WHERE valid"
+
+LINE_COUNTS_SQL = f"""
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE valid) AS valid_lines,
+       count(*) FILTER (WHERE NOT valid) AS invalid_lines
+FROM ({_sql.parsed_lines(keep='line_id, file_name')}) GROUP BY file_name"""
+
+FIRST_TEN_VECTORS_SQL = f"""
+SELECT line_id, x AS features, CAST(row_number() OVER (ORDER BY line_id) AS INTEGER) AS position
+FROM ({_sql.parsed_lines()}) WHERE valid ORDER BY line_id LIMIT 10"""
+
+TRIM_COUNTS_SQL = f"""
+WITH p AS ({_sql.parsed_lines()}),
+     s AS (SELECT avg(x[1]) AS m, stddev_pop(x[1]) AS sd FROM p WHERE valid)
+SELECT count(*) AS lines, count(*) FILTER (WHERE valid) AS valid_lines,
+       count(*) FILTER (WHERE valid AND x[1] > m - 2 * sd AND x[1] < m + 2 * sd) AS kept_lines
+FROM p, s"""
+
+VECTOR_COUNTS_SQL = f"""
+SELECT list_transform(x, lambda v: CASE WHEN v = 0 THEN 0.0 ELSE v END) AS features, count(*) AS n
+FROM ({_sql.parsed_lines()}) WHERE valid GROUP BY 1"""
+
+DISTINCT_VECTORS_SQL = f"""
+SELECT count(DISTINCT list_transform(x, lambda v: CASE WHEN v = 0 THEN 0.0 ELSE v END)) AS distinct_vectors
+FROM ({_sql.parsed_lines()}) WHERE valid"""
+
+VALUES_SQL = f"SELECT line_id, {_sql.number('line')} AS value FROM value_lines WHERE {_sql.number('line')} IS NOT NULL"
+
+_POINT_TOKENS = r"string_split_regex(regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), ' +')"
+
+POINTS_SQL = f"""
+SELECT line_id, features FROM (
+  SELECT line_id, list_transform({_POINT_TOKENS}, lambda t: {_sql.number('t')}) AS features FROM point_lines
+) WHERE list_position(list_transform(features, lambda v: v IS NULL), true) IS NULL"""
+
+MEMBER_LINES_SQL = f"""
+SELECT line_id, CAST(id_text AS INTEGER) AS cluster_id, members FROM (
+  SELECT line_id, split_part(line, '|~|', 1) AS id_text, contains(line, '|~|') AS has_sep,
+         list_transform(string_split(split_part(line, '|~|', 2), ','), lambda t: {_sql.number('t')}) AS members
+  FROM member_lines
+) WHERE has_sep AND regexp_full_match(id_text, '-?[0-9]+') AND TRY_CAST(id_text AS INTEGER) IS NOT NULL
+  AND list_position(list_transform(members, lambda v: v IS NULL), true) IS NULL"""

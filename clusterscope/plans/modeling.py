@@ -154,3 +154,21 @@ def save_load_model_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str
 
 def model_folder_exists(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, folder)
+
+
+# Reference queries (DuckDB), used by the test suite to check the jobs above.
+
+def _vector_text_sql(values: str) -> str:
+    from clusterscope.plans.banding import _jvm_double_sql
+
+    return f"array_to_string(list_transform({values}, lambda v: {_jvm_double_sql('v')}), ',')"
+
+
+CENTRE_EXPORT_SQL = f"""
+SELECT model_id, cluster_id, '{{"type":1,"values":[' || {_vector_text_sql('center')} || ']}}' AS json,
+       '[' || {_vector_text_sql('center')} || ']' AS text
+FROM (SELECT DISTINCT model_id, CAST(cluster_id AS INTEGER) AS cluster_id, CAST(center AS DOUBLE[]) AS center
+      FROM model_centers) ORDER BY model_id, cluster_id"""
+
+SAVED_CENTRES_SQL = """
+SELECT DISTINCT model_id, CAST(cluster_id AS INTEGER) AS cluster_id, CAST(center AS DOUBLE[]) AS center FROM model_centers"""

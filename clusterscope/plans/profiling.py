@@ -68,3 +68,37 @@ def point_counts_events(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.floor(F.col("value") / F.lit(50.0)).cast("double").alias("b"),
     )
     return vector_counts(pts, ["a", "b"])
+
+
+# Reference queries (DuckDB), used by the test suite to check the jobs above.
+
+SRC_BYTES_PROFILE_SQL = """
+SELECT count(src_bytes) AS n, avg(src_bytes) AS mean, stddev_pop(src_bytes) AS stddev,
+       min(src_bytes) AS min_value, max(src_bytes) AS max_value FROM conn_records"""
+
+NUMERIC_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS n, count(*) - count({c}) AS nulls, avg({c}) AS mean, "
+    f"stddev_pop({c}) AS stddev, CAST(min({c}) AS DOUBLE) AS min_value, CAST(max({c}) AS DOUBLE) AS max_value "
+    f"FROM conn_records"
+    for c in NUMERIC_COLUMNS
+)
+
+TRIMMED_RECORDS_SQL = """
+SELECT r.* FROM conn_records r,
+  (SELECT avg(src_bytes) AS m, stddev_pop(src_bytes) AS s FROM conn_records) st
+WHERE r.src_bytes > m - 2 * s AND r.src_bytes < m + 2 * s"""
+
+SENSOR_TRIMMED_SQL = """
+SELECT r.conn_id, r.ingest_ts, r.sensor_id, r.src_bytes FROM conn_records r
+JOIN (SELECT sensor_id, avg(src_bytes) AS m, stddev_pop(src_bytes) AS s FROM conn_records GROUP BY sensor_id) st
+  ON st.sensor_id = r.sensor_id
+WHERE r.src_bytes > m - 2 * s AND r.src_bytes < m + 2 * s"""
+
+EVENT_TRIM_COUNTS_SQL = """
+SELECT count(*) AS rows, count(value) AS valued,
+       count(*) FILTER (WHERE value > m - 2 * s AND value < m + 2 * s) AS kept
+FROM events, (SELECT avg(value) AS m, stddev_pop(value) AS s FROM events) st"""
+
+EVENT_POINT_COUNTS_SQL = """
+SELECT [CAST(user_id % 5 AS DOUBLE) + 0.0, CAST(floor(value / 50.0) AS DOUBLE) + 0.0] AS features, count(*) AS n
+FROM events WHERE user_id IS NOT NULL AND value IS NOT NULL GROUP BY 1"""

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clusterscope.plans import reference_sql as _sql
 from clusterscope.catalog import new_run_dir, table
 from clusterscope.operators.assign import Centres, array_items, assign, last_feature_gap, nearest
 from clusterscope.operators.reports import cluster_sizes as sizes_per_cluster
@@ -281,3 +282,121 @@ def duplicate_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return duplicate_report(records(spark, tables_dir))
 
+
+
+# Reference queries (DuckDB), used by the test suite to check the jobs above.
+
+def _scorable_rows(source: str = "conn_records") -> str:
+    return (f"SELECT row_number() OVER () AS rid, *, {_sql.feature_list()} AS vec FROM {source} "
+            f"WHERE {_sql.all_features_present()}")
+
+
+_SCORED = _sql.nearest(_scorable_rows(), "r.vec", CONNECTION_MODEL)
+_SCORED_LATEST = _sql.nearest(_scorable_rows(f"({_sql.latest_records()})"), "r.vec", CONNECTION_MODEL)
+
+NEAREST_CENTRE_SQL = f"SELECT conn_id, ingest_ts, cluster_id FROM ({_SCORED})"
+
+CENTRE_DISTANCE_SQL = f"SELECT conn_id, ingest_ts, cluster_id, sqrt(d2) AS distance FROM ({_SCORED})"
+
+LAST_FEATURE_GAP_SQL = f"""
+SELECT s.conn_id, s.ingest_ts, s.cluster_id, abs(s.dst_host_srv_rerror_rate - m.center[37]) AS distance
+FROM ({_SCORED}) s JOIN ({_sql.model(CONNECTION_MODEL)}) m ON m.cluster_id = s.cluster_id"""
+
+CENTRE_SIZES_SQL = f"""
+SELECT m.cluster_id, count(s.rid) AS n
+FROM ({_sql.model(CONNECTION_MODEL_V2)}) m
+LEFT JOIN ({_sql.nearest(_scorable_rows(), 'r.vec', CONNECTION_MODEL_V2)}) s ON s.cluster_id = m.cluster_id
+GROUP BY m.cluster_id"""
+
+FARTHEST_RECORDS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY sqrt(d2) DESC, conn_id, ingest_ts) AS INTEGER) AS rank,
+       conn_id, ingest_ts, sensor_id, cluster_id, sqrt(d2) AS distance
+FROM ({_SCORED}) ORDER BY rank LIMIT 10"""
+
+KMEANS_COST_SQL = f"SELECT count(*) AS n, sum(d2) AS cost FROM ({_SCORED})"
+
+BUCKET_COUNTS_SQL = f"""
+SELECT bucket, count(*) AS n FROM (
+  SELECT cluster_id AS bucket FROM ({_SCORED})
+  UNION ALL
+  SELECT 10 FROM conn_records WHERE NOT ({_sql.all_features_present()})
+) GROUP BY bucket"""
+
+_BANDED_RECORDS = _sql.nearest_band(
+    "SELECT row_number() OVER () AS rid, conn_id, ingest_ts, src_bytes FROM conn_records WHERE src_bytes IS NOT NULL",
+    "r.src_bytes", BAND_MODEL,
+)
+
+RECORD_BANDS_SQL = f"SELECT conn_id, ingest_ts, src_bytes, cluster_id FROM ({_BANDED_RECORDS})"
+
+RECORD_BAND_RANGES_SQL = f"""
+SELECT cluster_id, count(*) AS n, min(src_bytes) AS min_value, max(src_bytes) AS max_value,
+       CAST(row_number() OVER (ORDER BY min(src_bytes), cluster_id) AS INTEGER) AS position
+FROM ({_BANDED_RECORDS}) GROUP BY cluster_id ORDER BY position"""
+
+VALUE_BAND_RANGES_SQL = f"""
+SELECT cluster_id, count(*) AS n, min(value) AS min_value, max(value) AS max_value FROM ({_sql.nearest_band(
+    f"SELECT row_number() OVER () AS rid, {_sql.number('line')} AS value FROM value_lines "
+    f"WHERE {_sql.number('line')} IS NOT NULL", 'r.value', BAND_MODEL)}) GROUP BY cluster_id"""
+
+LINE_SCORES_SQL = f"""
+SELECT line_id, cluster_id, sqrt(d2) AS distance
+FROM ({_sql.nearest(f"SELECT * FROM ({_sql.parsed_lines()}) WHERE valid", 'r.x', CONNECTION_MODEL, key='line_id')})"""
+
+EMBEDDING_SCORES_SQL = """
+WITH e AS (SELECT vec_id, CAST(embedding AS DOUBLE[]) AS emb FROM embeddings),
+     c AS (SELECT CAST(row_number() OVER (ORDER BY vec_id) - 1 AS INTEGER) AS cluster_id, emb AS center
+           FROM e ORDER BY vec_id LIMIT 10),
+     rows AS (SELECT * FROM e WHERE emb IS NOT NULL AND len(emb) = (SELECT len(center) FROM c LIMIT 1)
+              AND list_position(list_transform(emb, lambda v: v IS NULL), true) IS NULL)
+SELECT vec_id, cluster_id, sqrt(d2) AS distance FROM (
+  SELECT rows.vec_id, c.cluster_id,
+         list_reduce(list_transform(range(1, len(c.center) + 1),
+                     lambda i: (rows.emb[i] - c.center[i]) * (rows.emb[i] - c.center[i])), lambda a, b: a + b) AS d2
+  FROM rows, c
+) QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY d2, cluster_id) = 1"""
+
+
+def _points_sql() -> str:
+    from clusterscope.plans.ingest import POINTS_SQL
+
+    return POINTS_SQL
+
+
+POINT_ASSIGNMENTS_SQL = f"""
+SELECT line_id, cluster_id, sqrt(d2) AS distance
+FROM ({_sql.nearest(f"SELECT * FROM ({_points_sql()}) WHERE len(features) = 2", 'r.features', POINT_MODEL, key='line_id')})"""
+
+SENSOR_SCORE_SUMMARY_SQL = f"""
+SELECT s.sensor_id, n.site, count(*) AS n, avg(sqrt(d2)) AS mean_distance, max(sqrt(d2)) AS max_distance
+FROM ({_SCORED_LATEST}) s LEFT JOIN sensors n ON n.sensor_id = s.sensor_id
+GROUP BY s.sensor_id, n.site"""
+
+_TIDY_SERVICE = r"translate(regexp_replace(service, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+SERVICE_SCORE_SUMMARY_SQL = f"""
+SELECT {_TIDY_SERVICE} AS service, count(*) AS n, avg(sqrt(d2)) AS mean_distance, max(sqrt(d2)) AS max_distance
+FROM ({_SCORED_LATEST}) GROUP BY 1"""
+
+DAILY_MIX_SQL = f"""
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day, cluster_id, count(*) AS n FROM ({_SCORED_LATEST}) GROUP BY 1, 2"""
+
+SENSOR_TOP3_SQL = f"""
+SELECT sensor_id, CAST(row_number() OVER (PARTITION BY sensor_id ORDER BY sqrt(d2) DESC, conn_id) AS INTEGER) AS rank,
+       conn_id, cluster_id, sqrt(d2) AS distance
+FROM ({_SCORED_LATEST}) QUALIFY rank <= 3"""
+
+_TIDY_PROTOCOL = _TIDY_SERVICE.replace("service", "protocol_type")
+
+LATEST_RECORDS_SQL = f"""
+SELECT * REPLACE ({_TIDY_PROTOCOL} AS protocol_type, {_TIDY_SERVICE} AS service) FROM ({_sql.latest_records()})"""
+
+SENSOR_SRC_BYTES_SQL = f"""
+SELECT l.sensor_id, n.site, count(src_bytes) AS n, avg(src_bytes) AS mean, stddev_pop(src_bytes) AS stddev,
+       min(src_bytes) AS min_value, max(src_bytes) AS max_value
+FROM ({_sql.latest_records()}) l LEFT JOIN sensors n ON n.sensor_id = l.sensor_id GROUP BY l.sensor_id, n.site"""
+
+REDELIVERIES_SQL = """
+SELECT conn_id, count(*) AS copies, count(DISTINCT ingest_ts) AS versions,
+       min(ingest_ts) AS first_ingest_ts, max(ingest_ts) AS last_ingest_ts
+FROM conn_records GROUP BY conn_id HAVING count(*) > 1"""

@@ -232,3 +232,21 @@ def stream_hourly_cluster_counts(spark: SparkSession, tables_dir: str, model_id:
     return hourly_cluster_counts_stream(spark, _table_path(tables_dir, "conn_records"), centres, f"{run}/changes",
                                         f"{run}/checkpoint")
 
+
+
+# Reference queries (DuckDB): what each stream's final table holds.
+
+def _reference_sql():
+    from clusterscope.plans import reference_sql as _sql
+
+    scorable = (f"SELECT row_number() OVER () AS rid, *, {_sql.feature_list()} AS vec FROM {{src}} "
+                f"WHERE {_sql.all_features_present()}")
+    delivered = _sql.nearest(scorable.format(src="conn_records"), "r.vec", 502)
+    latest = _sql.nearest(scorable.format(src=f"({_sql.latest_records()})"), "r.vec", 502)
+    sizes = f"SELECT cluster_id, count(*) AS n FROM ({delivered}) GROUP BY cluster_id"
+    hourly = (f"SELECT date_trunc('hour', timezone('UTC', ts)) AS hour_start, cluster_id, count(*) AS n "
+              f"FROM ({latest}) GROUP BY 1, 2")
+    return sizes, hourly
+
+
+STREAMED_CLUSTER_SIZES_SQL, STREAMED_HOURLY_COUNTS_SQL = _reference_sql()
