@@ -18,13 +18,17 @@ iterations re-read a short lineage instead of re-parsing the raw input.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterscope.catalog import new_run_dir
+from clusterscope.operators import lloyd_step
 from clusterscope.operators.assign import Centres, nearest
 
+# The Lloyd step runs in Python workers; ship its module by value.
+cloudpickle.register_pickle_by_value(lloyd_step)
+
 DEFAULT_K = 10
 DEFAULT_MAX_ITER = 20
 DEFAULT_SEED = 42
@@ -52,18 +56,19 @@ def lloyd(train: DataFrame, features: list[str], init: Centres, max_iter: int =
 
     ``weight`` names a column of row multiplicities (for pre-aggregated
     training data); ``round_digits`` rounds each new mean half away from zero.
-    Means are computed as the sum divided by the count, in double precision.
+    Means are the sum divided by the count, in double precision.
+
+    Euclidean steps run as a vectorised ``mapInPandas`` step
+    (:mod:`clusterscope.operators.lloyd_step`) whose per-batch partial sums
+    Spark adds up; one-dimensional absolute-difference steps run as compiled
+    expressions.
     """
     centres = init
-    w = F.col(weight).cast("double") if weight else F.lit(1.0)
     for _ in range(max_iter):
-        cid = nearest(features, centres, metric).getField("cluster_id")
-        sums = [F.sum(F.col(c) * F.col("__w") if weight else F.col(c)).alias(c) for c in features]
-        step = (
-            train.select(cid.alias("__cid"), *features, w.alias("__w"))
-            .groupBy("__cid")
-            .agg(F.sum("__w").alias("__n"), *sums)
-        )
+        if metric == "euclidean":
+            step = _euclidean_step(train, features, centres, weight)
+        else:
+            step = _abs_step(train, features, centres, weight)
         means = [(F.col(c) / F.col("__n")) for c in features]
         if round_digits is not None:
             means = [F.round(m, round_digits) for m in means]
@@ -76,6 +81,27 @@ def lloyd(train: DataFrame, features: list[str], init: Centres, max_iter: int =
     return centres
 
 
+def _euclidean_step(train: DataFrame, features: list[str], centres: Centres, weight: str | None) -> DataFrame:
+    ids, vectors = list(centres.ids), [list(v) for v in centres.vectors]
+    cols = [F.col(c).cast("double").alias(c) for c in features] + ([F.col(weight)] if weight else [])
+    partial = train.select(*cols).mapInPandas(
+        lambda batches: lloyd_step.assign_and_sum(batches, features, ids, vectors, weight),
+        lloyd_step.step_schema(features),
+    )
+    return partial.groupBy("__cid").agg(F.sum("__n").alias("__n"), *[F.sum(c).alias(c) for c in features])
+
+
+def _abs_step(train: DataFrame, features: list[str], centres: Centres, weight: str | None) -> DataFrame:
+    w = F.col(weight).cast("double") if weight else F.lit(1.0)
+    cid = nearest(features, centres, "abs").getField("cluster_id")
+    sums = [F.sum(F.col(c) * F.col("__w") if weight else F.col(c)).alias(c) for c in features]
+    return (
+        train.select(cid.alias("__cid"), *features, w.alias("__w"))
+        .groupBy("__cid")
+        .agg(F.sum("__w").alias("__n"), *sums)
+    )
+
+
 def fit_seeded(train: DataFrame, features: list[str], k: int = DEFAULT_K, max_iter: int = DEFAULT_MAX_ITER,
                seed: int = DEFAULT_SEED) -> Centres:
     """Fit Euclidean k-means with ``pyspark.ml`` and a fixed seed.
