@@ -25,7 +25,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterscope.catalog import new_run_dir, path_exists, write_text
+from clusterscope.catalog import new_run_dir, path_exists, read_text, write_text
 from clusterscope.functions.numbers import parse_number
 from clusterscope.operators.kmeans import DEFAULT_K, DEFAULT_MAX_ITER, fit_seeded, materialize
 from clusterscope.operators.reports import ordered_by_min
@@ -46,7 +46,7 @@ def completed_attempt(spark: SparkSession, pipeline_dir: str, stage: str) -> str
     marker = _marker(pipeline_dir, stage)
     if not path_exists(spark, marker):
         return None
-    return spark.read.text(marker).first()[0].strip()
+    return read_text(spark, marker).strip()
 
 
 def _complete(spark: SparkSession, pipeline_dir: str, stage: str, attempt: str) -> None:
