@@ -16,7 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from a folder of ``<name>.parquet`` data sets."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan with fewer splits than the cluster has cores one partition per core.
+
+    A table stored as a few large, unsplittable files reads as a few
+    partitions, which would leave most cores idle during parsing and
+    scoring.  Large tables have many splits already and pass unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def scratch_root(spark: SparkSession) -> str:

@@ -12,17 +12,16 @@ restarts where it left off without losing or repeating rows.
   the checkpoint; after each batch the full counts are committed as a new
   snapshot of the counts table.
 * Hourly counts must replace a connection's earlier version when a later
-  one arrives, possibly days late.  A per-connection state
-  (``applyInPandasWithState``) remembers which hour and cluster the current
-  version counts toward and emits +1/-1 changes; the counts table is the sum
-  of the changes.
+  one arrives, possibly days late.  A streaming aggregation keyed by
+  connection keeps each one's latest version in the checkpointed state and
+  appends the versions each batch changed to a log; the counts keep each
+  connection's newest logged version.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,14 +31,7 @@ from clusterscope.plans.ingest import QUARANTINE, VALID
 from clusterscope.schemas import FEATURES, RECORD_FIELDS
 from clusterscope.sources.connections import all_features_present, parse_lines, parsed_feature_vector
 from clusterscope.sources.models import load_saved_model
-from clusterscope.streaming import latest_state
 
-# The per-connection state function runs in Python workers; ship it by value.
-cloudpickle.register_pickle_by_value(latest_state)
-
-# How long after its event time a record may still arrive and count.
-LATE_ARRIVAL = "96 hours"
-LATE_ARRIVAL_MICROS = 96 * 3600 * 1_000_000
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -172,30 +164,36 @@ def cluster_sizes_stream(spark: SparkSession, source: str, centres: Centres, cou
     return latest_snapshot(spark, counts, "cluster_id int, n bigint")
 
 
-def hourly_cluster_counts_stream(spark: SparkSession, source: str, centres: Centres, changes: str,
+def hourly_cluster_counts_stream(spark: SparkSession, source: str, centres: Centres, latest: str,
                                  checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
-    """Latest-version connections per event-time hour and nearest centre, from a stream."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
+    """Latest-version connections per event-time hour and nearest centre, from a stream.
+
+    A streaming aggregation keyed by ``conn_id`` keeps each connection's
+    latest version (greatest ``ingest_ts``) in the checkpointed state and, in
+    update mode, emits the connections a batch touched with their current
+    latest version.  Those rows are appended to the ``latest`` log; the
+    counts read the log, keep each connection's newest entry and count it
+    once, so a correction that arrives days later replaces the version it
+    corrects, and an older or repeated delivery changes nothing.
+    """
     recs = _source(spark, source, files_per_batch)
     hour = F.floor(F.unix_micros("ts") / F.lit(3_600_000_000)) * F.lit(3_600_000_000)
-    prepared = recs.withWatermark("ingest_ts", LATE_ARRIVAL).select(
-        "conn_id", "ingest_ts",
-        F.unix_micros("ingest_ts").alias("ingest_us"),
-        hour.cast("long").alias("hour_us"),
-        F.when(all_features_present(), nearest(FEATURES, centres).getField("cluster_id")).alias("cluster_id"),
-    )
-    keep_ms = LATE_ARRIVAL_MICROS // 1000
-    deltas = prepared.groupBy("conn_id").applyInPandasWithState(
-        lambda key, batches, state: latest_state.replace_versions(key, batches, state, keep_ms),
-        latest_state.CHANGE_SCHEMA, latest_state.STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout,
-    )
-    _run_available(deltas.writeStream.outputMode("append").foreachBatch(_commit_snapshot(changes)), checkpoint)
-    all_changes = all_snapshots(spark, changes, latest_state.CHANGE_SCHEMA)
-    totals = all_changes.groupBy("hour_us", "cluster_id").agg(F.sum("delta").alias("n"))
-    return totals.where(F.col("n") > F.lit(0)).select(
-        F.timestamp_micros("hour_us").alias("hour_start"), "cluster_id", F.col("n").cast("long").alias("n")
+    versions = recs.select(
+        "conn_id",
+        F.struct(
+            F.unix_micros("ingest_ts").alias("ingest_us"),
+            hour.cast("long").alias("hour_us"),
+            F.when(all_features_present(), nearest(FEATURES, centres).getField("cluster_id")).alias("cluster_id"),
+        ).alias("v"),
     )
+    newest = versions.groupBy("conn_id").agg(F.max_by("v", F.col("v.ingest_us")).alias("v"))
+    writer = newest.select("conn_id", "v.*").writeStream.outputMode("update").foreachBatch(_commit_snapshot(latest))
+    _run_available(writer, checkpoint)
+    log = all_snapshots(spark, latest, "conn_id long, ingest_us long, hour_us long, cluster_id int")
+    current = log.groupBy("conn_id").agg(F.max_by(F.struct("hour_us", "cluster_id"), F.col("ingest_us")).alias("v"))
+    counted = current.where(F.col("v.cluster_id").isNotNull())
+    return counted.groupBy(F.timestamp_micros("v.hour_us").alias("hour_start"), F.col("v.cluster_id").alias("cluster_id")) \
+        .agg(F.count(F.lit(1)).alias("n"))
 
 
 # Jobs over a folder of tables.
@@ -229,7 +227,7 @@ def stream_hourly_cluster_counts(spark: SparkSession, tables_dir: str, model_id:
     """Per event-time hour and cluster, latest-version connections from a stream."""
     run = new_run_dir(spark, "stream_hourly_cluster_counts")
     centres = load_saved_model(spark.read.parquet(_table_path(tables_dir, "model_centers")), model_id)
-    return hourly_cluster_counts_stream(spark, _table_path(tables_dir, "conn_records"), centres, f"{run}/changes",
+    return hourly_cluster_counts_stream(spark, _table_path(tables_dir, "conn_records"), centres, f"{run}/latest",
                                         f"{run}/checkpoint")
 
 
