@@ -13,7 +13,8 @@ def plan(df) -> str:
 def test_scoring_stays_in_the_jvm(spark, tables):
     text = plan(scoring.centroid_distance(spark, tables))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
-    assert "Exchange" not in text  # scoring adds no shuffle
+    # Scoring adds no keyed shuffle; at most the scan is spread over the cores.
+    assert "hashpartitioning" not in text and "rangepartitioning" not in text
 
 
 def test_trim_bounds_come_from_one_subquery_not_a_join(spark, tables):
