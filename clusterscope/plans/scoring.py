@@ -284,6 +284,35 @@ def duplicate_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+def cluster_feature_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per centre of the 37-feature model: records assigned and the mean of each feature.
+
+    Describes what each cluster stands for; ``means`` holds the 37 feature
+    means in field order.
+    """
+    scored = scored_records(spark, tables_dir)
+    per_cluster = scored.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in FEATURES]
+    )
+    return per_cluster.select("cluster_id", "n", F.array(*[F.col(c) for c in FEATURES]).alias("means"))
+
+
+def anomaly_alerts(spark: SparkSession, tables_dir: str, p: float = 0.999) -> DataFrame:
+    """Latest-version records scored above the approximate ``p`` quantile of all scores.
+
+    The threshold is one scalar subquery over the scores; every record above
+    it is listed with its sensor's site, so the feed grows with the data and
+    nothing is capped.
+    """
+    scored = latest_scored(spark, tables_dir).select("conn_id", "sensor_id", "ts", "cluster_id", "distance")
+    threshold = scored.select(F.percentile_approx("distance", p, QUANTILE_ACCURACY)).scalar()
+    sensors = table(spark, tables_dir, "sensors").select("sensor_id", "site")
+    alerts = scored.where(F.col("distance") > threshold).withColumn("threshold", threshold)
+    return alerts.join(sensors, on="sensor_id", how="left").select(
+        "conn_id", "sensor_id", "site", "ts", "cluster_id", "distance", "threshold"
+    )
+
+
 # Reference queries (DuckDB), used by the test suite to check the jobs above.
 
 def _scorable_rows(source: str = "conn_records") -> str:
@@ -400,3 +429,7 @@ REDELIVERIES_SQL = """
 SELECT conn_id, count(*) AS copies, count(DISTINCT ingest_ts) AS versions,
        min(ingest_ts) AS first_ingest_ts, max(ingest_ts) AS last_ingest_ts
 FROM conn_records GROUP BY conn_id HAVING count(*) > 1"""
+
+CLUSTER_FEATURE_MEANS_SQL = f"""
+SELECT cluster_id, count(*) AS n, [{", ".join(f"avg({c})" for c in FEATURES)}] AS means
+FROM ({_SCORED}) GROUP BY cluster_id"""

@@ -75,6 +75,7 @@ CASES = {
     "stream_score_connections": (streaming.stream_score_connections, scoring.LINE_SCORES_SQL),
     "stream_cluster_sizes": (streaming.stream_cluster_sizes, streaming.STREAMED_CLUSTER_SIZES_SQL),
     "stream_hourly_cluster_counts": (streaming.stream_hourly_cluster_counts, streaming.STREAMED_HOURLY_COUNTS_SQL),
+    "cluster_feature_means": (scoring.cluster_feature_means, scoring.CLUSTER_FEATURE_MEANS_SQL),
 }
 
 
@@ -151,3 +152,11 @@ def test_distinct_vector_estimate_within_five_percent(spark):
         est = ingest.approx_distinct_feature_vectors(spark, str(folder)).first()[0]
         exact = duck(str(folder)).execute(ingest.DISTINCT_VECTORS_SQL).fetchone()[0]
         assert abs(est - exact) <= 0.05 * exact
+
+
+def test_anomaly_alerts_are_above_the_threshold(spark):
+    for folder in folders():
+        alerts = scoring.anomaly_alerts(spark, str(folder)).collect()
+        scored = duck(str(folder)).execute(f"SELECT count(*) FROM ({scoring._SCORED_LATEST})").fetchone()[0]
+        assert all(r.distance > r.threshold for r in alerts)
+        assert len(alerts) <= 0.001 * scored + 0.002 * scored + 1
