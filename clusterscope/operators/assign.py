@@ -66,6 +66,12 @@ def array_items(array_col: str | Column, dims: int) -> list[Column]:
     return [F.get(a, j).cast("double") for j in range(dims)]
 
 
+def feature_at(vector: str | Column, index: int) -> Column:
+    """Component ``index`` (zero-based) of a vector column; null when the vector is shorter."""
+    v = F.col(vector) if isinstance(vector, str) else vector
+    return F.get(v, index)
+
+
 def squared_distance(features, center) -> Column:
     """Sum over dimensions, in order, of ``(x - c)^2``."""
     terms = [(x - F.lit(float(c))) * (x - F.lit(float(c))) for x, c in zip(_cols(features), center)]
@@ -150,3 +156,14 @@ def last_feature_gap(features, centres: Centres) -> Column:
         F.when(cid == F.lit(int(centres.ids[0])), F.lit(float(centres.vectors[0][-1]))),
     )
     return F.abs(cols[-1] - last_of)
+
+
+def write_partitioned_by_cluster(scored: DataFrame, folder: str, spare_bucket: int, cluster: str = "cluster_id") -> None:
+    """Write rows laid out by cluster: one folder per cluster id, rows without one in ``spare_bucket``.
+
+    A reader of one cluster then opens only that cluster's files.  The write
+    keeps the rows' existing partitioning, so a large cluster is written by
+    many tasks instead of being gathered into one.
+    """
+    bucket = F.coalesce(F.col(cluster), F.lit(spare_bucket)).cast("int")
+    scored.withColumn("bucket", bucket).write.mode("errorifexists").partitionBy("bucket").parquet(folder)

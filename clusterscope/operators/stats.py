@@ -107,3 +107,15 @@ def numeric_profile(df: DataFrame, cols: list[str]) -> DataFrame:
         for c in cols
     ])
     return wide.select(F.inline(rows))
+
+
+def sigma_filter_vectors(df: DataFrame, features: str = "features", index: int = 0, sigmas: float = SIGMAS) -> DataFrame:
+    """Rows whose vector component ``index`` passes the two-sigma trim; every column kept, nothing rounded."""
+    component = F.get(F.col(features), index)
+    with_component = df.withColumn("__component", component)
+    return sigma_filter(with_component, "__component", sigmas).drop("__component")
+
+
+def row_counts(df: DataFrame, keep: Column) -> DataFrame:
+    """One row: ``rows`` and ``kept``, the rows for which ``keep`` is true (counted in one pass)."""
+    return df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.coalesce(keep, F.lit(False))).alias("kept"))

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from clusterscope.plans import reference_sql as _sql
 from clusterscope.catalog import new_run_dir, table
-from clusterscope.operators.assign import Centres, array_items, assign, last_feature_gap, nearest
+from clusterscope.operators.assign import (
+    Centres, array_items, assign, last_feature_gap, nearest, write_partitioned_by_cluster,
+)
 from clusterscope.operators.reports import cluster_sizes as sizes_per_cluster
 from clusterscope.operators.reports import ordered_by_min, top_rows, top_rows_per_group, value_ranges
 from clusterscope.operators.versions import latest_versions, tidy_text
@@ -117,11 +119,9 @@ def partition_scored_by_cluster(spark: SparkSession, tables_dir: str) -> DataFra
     """
     centres = model(spark, tables_dir, CONNECTION_MODEL)
     recs = records(spark, tables_dir)
-    spare = max(centres.ids) + 1
     cid = F.when(all_features_present(), nearest(FEATURES, centres).getField("cluster_id"))
-    bucket = F.coalesce(cid, F.lit(spare)).cast("int")
     folder = new_run_dir(spark, "partition_scored_by_cluster")
-    recs.withColumn("bucket", bucket).write.mode("errorifexists").partitionBy("bucket").parquet(folder)
+    write_partitioned_by_cluster(recs.withColumn("cluster_id", cid), folder, spare_bucket=max(centres.ids) + 1)
     written = spark.read.parquet(folder)
     return written.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
 

@@ -110,3 +110,21 @@ def field_text(lines: DataFrame, index: int, line_col: str = "line", alias: str
     """
     f = split_fields(line_col)
     return lines.withColumn("has_field", F.size(f) > F.lit(index)).withColumn(alias, F.get(f, index))
+
+
+def extract_field(lines: DataFrame, index: int = 4, line_col: str = "line") -> DataFrame:
+    """Lines that have field ``index``, with that field as unparsed text in ``field``."""
+    return field_text(lines, index, line_col, alias="field").where("has_field").drop("has_field")
+
+
+def read_connections(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read headerless comma-separated connection files into typed records and a quarantine.
+
+    Returns ``(records, rejected)``: records carry ``line_id`` and the 42
+    named columns; rejected lines carry ``line_id``, ``reason``,
+    ``field_index`` and the original ``line``.
+    """
+    from clusterscope.sources.text import read_lines
+
+    parsed = parse_lines(read_lines(spark, path, with_id=True), keep=["line_id"])
+    return typed_records(parsed, ["line_id"]), quarantine(parsed, ["line_id"])

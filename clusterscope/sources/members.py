@@ -42,3 +42,17 @@ def member_line_text(cluster_id: str = "cluster_id", members: str = "members"):
         F.col(cluster_id).cast("string"), F.lit(SEPARATOR),
         F.array_join(F.transform(F.col(members), lambda v: jvm_double_text(v)), ","),
     )
+
+
+def read_cluster_members(spark, path: str) -> DataFrame:
+    """Read member-line files: ``line_id, line, cluster_id, members`` (nulls on malformed lines)."""
+    from clusterscope.sources.text import read_lines
+
+    return parse_member_lines(read_lines(spark, path, with_id=True), keep=["line_id", "line"])
+
+
+def write_cluster_members(members: DataFrame, folder: str) -> None:
+    """Write one ``ID|~|v1,v2,...`` line per row of ``(cluster_id, members)``; refuses an existing folder."""
+    from clusterscope.sources.text import write_lines
+
+    write_lines(members, member_line_text(), folder)

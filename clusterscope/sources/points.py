@@ -39,3 +39,10 @@ def usable_points(lines: DataFrame, dims: int | None = None, line_col: str = "li
     if dims is not None:
         parsed = parsed.where(F.size("features") == F.lit(dims))
     return parsed
+
+
+def read_points(spark, path: str) -> DataFrame:
+    """Read a text file of space-separated points: ``line_id, line, features`` (null when unparsable)."""
+    from clusterscope.sources.text import read_lines
+
+    return parse_point_lines(read_lines(spark, path, with_id=True), keep=["line_id", "line"])

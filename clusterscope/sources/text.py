@@ -23,7 +23,20 @@ def write_lines(df: DataFrame, text: Column | str, folder: str, single_file: boo
     out.write.mode("errorifexists").text(folder)
 
 
-def read_lines(spark, folder: str, with_id: bool = False) -> DataFrame:
-    """Read a text folder back, one row per line (column ``line``)."""
-    df = spark.read.text(folder).withColumnRenamed("value", "line")
+def read_lines(spark, path: str, with_id: bool = False) -> DataFrame:
+    """Read a text file or a folder of part files, one row per line (column ``line``).
+
+    ``with_id`` adds ``line_id``, unique per line and increasing within each
+    file split.
+    """
+    df = spark.read.text(path).withColumnRenamed("value", "line")
     return df.withColumn("line_id", F.monotonically_increasing_id()) if with_id else df
+
+
+def write_values(df: DataFrame, column: Column | str, folder: str, single_file: bool = False) -> None:
+    """Write one value per line (numbers in their JVM text form), refusing an existing folder."""
+    from clusterscope.functions.numbers import jvm_double_text
+
+    col = F.col(column) if isinstance(column, str) else column
+    numeric = dict(df.select(col.alias("__v")).dtypes)["__v"] in ("double", "float")
+    write_lines(df, jvm_double_text(col) if numeric else col, folder, single_file)

@@ -21,3 +21,10 @@ def parse_value_lines(lines: DataFrame, line_col: str = "line", keep: list[str]
 def usable_values(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
     """Only the lines whose text is a number, with their ``value``."""
     return parse_value_lines(lines, line_col, keep).where(F.col("value").isNotNull())
+
+
+def read_numbers(spark, path: str) -> DataFrame:
+    """Read a text file of one number per line: ``line_id, line, value`` (value null when unparsable)."""
+    from clusterscope.sources.text import read_lines
+
+    return parse_value_lines(read_lines(spark, path, with_id=True), keep=["line_id", "line"])
