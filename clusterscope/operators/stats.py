@@ -4,7 +4,7 @@ The trim keeps values strictly inside mean +- 2 population standard
 deviations (divide by n).  Both bounds are exclusive, so a constant column or
 a single value keeps nothing.  The bounds come from one aggregate over the
 same data, used as a scalar subquery: the plan stays lazy, no row is joined
-to the statistics, and Spark pushes the bounds into the Parquet scan.
+to the statistics, and the statistics are computed once per query.
 """
 
 from __future__ import annotations
