@@ -124,11 +124,21 @@ def preview_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trim_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines, valid lines, and valid lines kept by the two-sigma trim on ``src_bytes``."""
+    """Lines, valid lines, and valid lines kept by the two-sigma trim on ``src_bytes``.
+
+    The lines are parsed once into a compact table (validity and src_bytes);
+    the statistics and the counts then read that table instead of parsing
+    the raw text a second time.
+    """
+    from clusterscope.operators.kmeans import materialize
+
     lines = connection_lines(spark, tables_dir).select("line_id", "line")
-    parsed = parse_lines(lines, keep=["line_id"]).select("is_valid", F.when(F.col("is_valid"), F.col("src_bytes")).alias("src_bytes"))
-    keep = inside_sigma(parsed, "src_bytes", basis=parsed.where("is_valid"))
-    return parsed.agg(
+    parsed = parse_lines(lines, keep=["line_id"])
+    compact = materialize(spark, parsed.select(
+        "is_valid", F.when(F.col("is_valid"), F.col("src_bytes")).alias("src_bytes")
+    ), "trim-counts")
+    keep = inside_sigma(compact, "src_bytes", basis=compact.where("is_valid"))
+    return compact.agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("is_valid")).alias("valid_lines"),
         F.count_if(F.col("is_valid") & F.coalesce(keep, F.lit(False))).alias("kept_lines"),

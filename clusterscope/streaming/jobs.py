@@ -48,12 +48,22 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def _source(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
+def _source(spark: SparkSession, path: str, files_per_batch: int | None, spread: bool = False) -> DataFrame:
+    """A streaming read of Parquet files under ``path``.
+
+    A source that is a single file cannot be split by the reader; with
+    ``spread`` (for row-heavy work such as parsing) its rows are spread over
+    the cores.  Folders of many files are read as they come.
+    """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).format("parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(stream_path(spark, path))
+    location = stream_path(spark, path)
+    stream = reader.load(location)
+    if spread and location != path:
+        stream = stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream
 
 
 def _run_available(query_writer, checkpoint: str):
@@ -71,7 +81,7 @@ def ingest_lines_stream(spark: SparkSession, source: str, sink: str, checkpoint:
 
     Returns the typed valid rows from the sink folder.
     """
-    lines = _source(spark, source, files_per_batch).select("line_id", "line")
+    lines = _source(spark, source, files_per_batch, spread=True).select("line_id", "line")
     parsed = parse_lines(lines, keep=["line_id"])
     out = parsed.select(
         "line_id",
@@ -87,7 +97,7 @@ def ingest_lines_stream(spark: SparkSession, source: str, sink: str, checkpoint:
 def score_lines_stream(spark: SparkSession, source: str, centres: Centres, sink: str, checkpoint: str,
                        files_per_batch: int | None = None) -> DataFrame:
     """Score connection lines arriving in ``source`` against ``centres`` (loaded once)."""
-    lines = _source(spark, source, files_per_batch).select("line_id", "line")
+    lines = _source(spark, source, files_per_batch, spread=True).select("line_id", "line")
     parsed = parse_lines(lines, keep=["line_id"])
     best = F.when(F.col("is_valid"), nearest(parsed_feature_vector(), centres))
     out = parsed.select(
