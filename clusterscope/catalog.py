@@ -14,9 +14,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from a folder of ``<name>.parquet`` data sets."""
-    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+def table(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
+    """Read table ``name`` from a folder of ``<name>.parquet`` data sets.
+
+    ``spread_rows=False`` is for small lookup tables (sensors, saved models)
+    that are broadcast or collected and gain nothing from more partitions.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if spread_rows else df
 
 
 def spread(df: DataFrame) -> DataFrame:

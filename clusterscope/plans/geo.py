@@ -26,7 +26,7 @@ def sensor_pair_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     sensor list is checked against a size bound first; within it, one copy of
     the list is broadcast and each task pairs its sensors with the larger ids.
     """
-    sensors = table(spark, tables_dir, "sensors").where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
+    sensors = table(spark, tables_dir, "sensors", spread_rows=False).where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
     located = sensors.select("sensor_id", "lon", "lat")
     n = located.limit(MAX_PAIR_SENSORS + 1).count()
     if n > MAX_PAIR_SENSORS:

@@ -42,7 +42,8 @@ def fit_kmeans_connections(spark: SparkSession, tables_dir: str, out_dir: str |
     over those rows.
     """
     folder = out_dir or new_run_dir(spark, "fit_kmeans_connections")
-    rows = scorable(latest_versions(table(spark, tables_dir, "conn_records"))).select(*FEATURES)
+    recs = table(spark, tables_dir, "conn_records").select("conn_id", "ingest_ts", *FEATURES)
+    rows = scorable(latest_versions(recs)).select(*FEATURES)
     train = materialize(spark, sigma_filter(rows, "src_bytes"), "connection-training")
     try:
         centres = fit_seeded(train, FEATURES, k=k, max_iter=max_iter, seed=seed)
@@ -114,7 +115,7 @@ def lloyd_points_from_saved(spark: SparkSession, tables_dir: str, max_iter: int
 
 def saved_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every saved centre, one row per ``(model_id, cluster_id)``."""
-    mc = table(spark, tables_dir, "model_centers")
+    mc = table(spark, tables_dir, "model_centers", spread_rows=False)
     return mc.select(
         "model_id", F.col("cluster_id").cast("int").alias("cluster_id"), F.col("center").cast("array<double>").alias("center")
     ).dropDuplicates(["model_id", "cluster_id"])

@@ -44,7 +44,7 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model(spark: SparkSession, tables_dir: str, model_id: int) -> Centres:
-    return load_saved_model(table(spark, tables_dir, "model_centers"), model_id)
+    return load_saved_model(table(spark, tables_dir, "model_centers", spread_rows=False), model_id)
 
 
 def scorable(recs: DataFrame) -> DataFrame:
@@ -52,12 +52,20 @@ def scorable(recs: DataFrame) -> DataFrame:
     return recs.where(all_features_present())
 
 
+# Columns the latest-version jobs use besides the features.
+LATEST_KEEP = ["conn_id", "ingest_ts", "sensor_id", "ts", "service"]
+
+
 def scored_records(spark: SparkSession, tables_dir: str, model_id: int = CONNECTION_MODEL,
                    latest: bool = False) -> DataFrame:
-    """Typed records with ``cluster_id`` and ``distance`` under a saved model."""
+    """Typed records with ``cluster_id`` and ``distance`` under a saved model.
+
+    With ``latest``, each connection's latest version only; the columns are
+    cut down first, so the reduction shuffles no more than the jobs use.
+    """
     recs = records(spark, tables_dir)
     if latest:
-        recs = latest_versions(recs)
+        recs = latest_versions(recs.select(*LATEST_KEEP, *FEATURES))
     return assign(scorable(recs), FEATURES, model(spark, tables_dir, model_id))
 
 
@@ -209,7 +217,7 @@ def sensor_anomaly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_sensor = latest_scored(spark, tables_dir).groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("n"), F.avg("distance").alias("mean_distance"), F.max("distance").alias("max_distance")
     )
-    sensors = table(spark, tables_dir, "sensors").select("sensor_id", "site")
+    sensors = table(spark, tables_dir, "sensors", spread_rows=False).select("sensor_id", "site")
     return per_sensor.join(sensors, on="sensor_id", how="left").select(
         "sensor_id", "site", "n", "mean_distance", "max_distance"
     )
@@ -264,13 +272,13 @@ def latest_connection_records(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def sensor_src_bytes_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sensor: src_bytes profile of each connection's latest version, with site name."""
-    latest = latest_versions(records(spark, tables_dir))
+    latest = latest_versions(records(spark, tables_dir).select("conn_id", "ingest_ts", "sensor_id", "src_bytes"))
     x = F.col("src_bytes")
     per_sensor = latest.groupBy("sensor_id").agg(
         F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_pop(x).alias("stddev"),
         F.min(x).alias("min_value"), F.max(x).alias("max_value"),
     )
-    sensors = table(spark, tables_dir, "sensors").select("sensor_id", "site")
+    sensors = table(spark, tables_dir, "sensors", spread_rows=False).select("sensor_id", "site")
     return per_sensor.join(sensors, on="sensor_id", how="left").select(
         "sensor_id", "site", "n", "mean", "stddev", "min_value", "max_value"
     )
@@ -306,7 +314,7 @@ def anomaly_alerts(spark: SparkSession, tables_dir: str, p: float = 0.999) -> Da
     """
     scored = latest_scored(spark, tables_dir).select("conn_id", "sensor_id", "ts", "cluster_id", "distance")
     threshold = scored.select(F.percentile_approx("distance", p, QUANTILE_ACCURACY)).scalar()
-    sensors = table(spark, tables_dir, "sensors").select("sensor_id", "site")
+    sensors = table(spark, tables_dir, "sensors", spread_rows=False).select("sensor_id", "site")
     alerts = scored.where(F.col("distance") > threshold).withColumn("threshold", threshold)
     return alerts.join(sensors, on="sensor_id", how="left").select(
         "conn_id", "sensor_id", "site", "ts", "cluster_id", "distance", "threshold"
