@@ -99,6 +99,34 @@ def nearest_in_array(vector: str | Column, centres: Centres) -> Column:
     return F.array_min(dists)
 
 
+def double_sql(v: float) -> str:
+    """A Spark SQL double literal that parses back to exactly ``v``."""
+    text = repr(float(v))
+    if text in ("nan", "inf", "-inf"):
+        raise ValueError(f"centre value {text} is not finite")
+    return f"({text}D)" if text.startswith("-") else f"{text}D"
+
+
+def nearest_sql(features: list[str], centres: Centres, metric: str = "euclidean") -> str:
+    """SQL text of :func:`nearest` for features given by column name.
+
+    The expression is parsed by Spark in one call, however many centres and
+    dimensions it has, and evaluates exactly like the column-built form.
+    """
+    names = [f"`{c}`" for c in features]
+    cands = []
+    for cid, vec in zip(centres.ids, centres.vectors):
+        if metric == "abs":
+            d = f"abs({names[0]} - {double_sql(vec[0])})"
+        else:
+            terms = [f"(({x} - {double_sql(c)}) * ({x} - {double_sql(c)}))" for x, c in zip(names, vec)]
+            d = terms[0]
+            for t in terms[1:]:
+                d = f"({d} + {t})"
+        cands.append(f"named_struct('d', {d}, 'cluster_id', {int(cid)})")
+    return cands[0] if len(cands) == 1 else "least(" + ", ".join(cands) + ")"
+
+
 def nearest(features, centres: Centres, metric: str = "euclidean") -> Column:
     """``struct<d: double, cluster_id: int>`` of the nearest centre.
 
@@ -112,9 +140,11 @@ def nearest(features, centres: Centres, metric: str = "euclidean") -> Column:
         if metric != "euclidean":
             raise ValueError("array features support the euclidean metric only")
         return nearest_in_array(features, centres)
+    if len(features) != centres.dims:
+        raise ValueError(f"{len(features)} features for a {centres.dims}-dimensional model")
+    if all(isinstance(c, str) for c in features):
+        return F.expr(nearest_sql(features, centres, metric))
     cols = _cols(features)
-    if len(cols) != centres.dims:
-        raise ValueError(f"{len(cols)} features for a {centres.dims}-dimensional model")
     cands = []
     for cid, vec in zip(centres.ids, centres.vectors):
         if metric == "abs":

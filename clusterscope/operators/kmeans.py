@@ -3,9 +3,9 @@
 Two ways to fit, both distributed:
 
 * :func:`lloyd` runs deterministic assign-and-average steps from given
-  centres.  Each step is one Spark job: every training row is assigned to its
-  nearest centre inside generated code, partial sums are combined map-side,
-  and only k rows of sums come back.  Ties go to the lower id, a centre
+  centres.  Each step is one Spark job: every batch of training rows is
+  assigned to its nearest centres in a vectorised step, partial sums are
+  combined map-side, and only k rows of sums come back.  Ties go to the lower id, a centre
   without rows keeps its value, and the loop stops early when no centre
   moves.
 * :func:`fit_seeded` runs ``pyspark.ml.clustering.KMeans`` (k-means||
@@ -22,7 +22,7 @@ from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterscope.catalog import new_run_dir
+from clusterscope.catalog import new_run_dir, spread
 from clusterscope.operators import lloyd_step
 from clusterscope.operators.assign import Centres, nearest
 
@@ -42,7 +42,7 @@ def materialize(spark: SparkSession, df: DataFrame, job: str, folder: str | None
     """
     folder = folder or new_run_dir(spark, job)
     df.write.mode("errorifexists").parquet(folder)
-    return spark.read.parquet(folder).persist(StorageLevel.MEMORY_AND_DISK)
+    return spread(spark.read.parquet(folder)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def initial_band_centres(lo: float, hi: float, k: int = DEFAULT_K) -> Centres:
@@ -58,22 +58,22 @@ def lloyd(train: DataFrame, features: list[str], init: Centres, max_iter: int =
     training data); ``round_digits`` rounds each new mean half away from zero.
     Means are the sum divided by the count, in double precision.
 
-    Euclidean steps run as a vectorised ``mapInPandas`` step
+    Euclidean steps run as a vectorised ``mapInPandas`` function
     (:mod:`clusterscope.operators.lloyd_step`) whose per-batch partial sums
-    Spark adds up; one-dimensional absolute-difference steps run as compiled
-    expressions.
+    Spark adds up: the centres change every step, and a compiled expression
+    over all dimensions would be generated and compiled again for each new
+    set.  One-dimensional absolute-difference steps are small enough to run
+    as compiled expressions.
     """
     centres = init
+    # Expressions are plain SQL text: a step then costs a few calls into the
+    # JVM instead of several per feature.
+    means = [f"`{c}` / __n" if round_digits is None else f"round(`{c}` / __n, {round_digits})" for c in features]
+    means = [f"{m} AS `{c}`" for m, c in zip(means, features)]
     for _ in range(max_iter):
-        if metric == "euclidean":
-            step = _euclidean_step(train, features, centres, weight)
-        else:
-            step = _abs_step(train, features, centres, weight)
-        means = [(F.col(c) / F.col("__n")) for c in features]
-        if round_digits is not None:
-            means = [F.round(m, round_digits) for m in means]
-        rows = step.select("__cid", *[m.alias(c) for m, c in zip(means, features)]).collect()
-        moved = {int(r["__cid"]): tuple(float(r[c]) for c in features) for r in rows}
+        step = _step(train, features, centres, weight, metric)
+        rows = step.selectExpr("__cid", *means).collect()
+        moved = {int(r[0]): tuple(float(v) for v in r[1:]) for r in rows}
         vectors = tuple(moved.get(i, v) for i, v in zip(centres.ids, centres.vectors))
         if vectors == centres.vectors:
             break
@@ -81,25 +81,31 @@ def lloyd(train: DataFrame, features: list[str], init: Centres, max_iter: int =
     return centres
 
 
-def _euclidean_step(train: DataFrame, features: list[str], centres: Centres, weight: str | None) -> DataFrame:
+def _sums(features: list[str]) -> list[str]:
+    return ["sum(__n) AS __n"] + [f"sum(`{c}`) AS `{c}`" for c in features]
+
+
+def _step(train: DataFrame, features: list[str], centres: Centres, weight: str | None, metric: str) -> DataFrame:
+    """One assign-and-sum step: ``__cid, __n`` and the summed features per non-empty cluster."""
+    if metric == "abs":
+        return _abs_step(train, features, centres, weight)
     ids, vectors = list(centres.ids), [list(v) for v in centres.vectors]
-    cols = [F.col(c).cast("double").alias(c) for c in features] + ([F.col(weight)] if weight else [])
-    partial = train.select(*cols).mapInPandas(
-        lambda batches: lloyd_step.assign_and_sum(batches, features, ids, vectors, weight),
+    cols = [f"CAST(`{c}` AS DOUBLE) AS `{c}`" for c in features] + ([f"`{weight}`"] if weight else [])
+    partial = train.selectExpr(*cols).mapInPandas(
+        lambda batches: lloyd_step.assign_and_sum(batches, features, ids, vectors, weight, metric),
         lloyd_step.step_schema(features),
     )
-    return partial.groupBy("__cid").agg(F.sum("__n").alias("__n"), *[F.sum(c).alias(c) for c in features])
+    return partial.groupBy("__cid").agg(*[F.expr(e) for e in _sums(features)])
 
 
 def _abs_step(train: DataFrame, features: list[str], centres: Centres, weight: str | None) -> DataFrame:
+    """The one-dimensional step as a compiled expression: k comparisons per row are cheap to compile."""
+    if len(features) != 1:
+        raise ValueError("the absolute-difference metric is one-dimensional")
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
     cid = nearest(features, centres, "abs").getField("cluster_id")
-    sums = [F.sum(F.col(c) * F.col("__w") if weight else F.col(c)).alias(c) for c in features]
-    return (
-        train.select(cid.alias("__cid"), *features, w.alias("__w"))
-        .groupBy("__cid")
-        .agg(F.sum("__w").alias("__n"), *sums)
-    )
+    weighted = train.select(cid.alias("__cid"), (F.col(features[0]) * w).alias(features[0]), w.alias("__n"))
+    return weighted.groupBy("__cid").agg(*[F.expr(e) for e in _sums(features)])
 
 
 def fit_seeded(train: DataFrame, features: list[str], k: int = DEFAULT_K, max_iter: int = DEFAULT_MAX_ITER,

@@ -22,8 +22,12 @@ def step_schema(features: list[str]) -> str:
 
 
 def assign_and_sum(batches: Iterator, features: list[str], ids: list[int], centres: list[list[float]],
-                   weight: str | None) -> Iterator:
-    """Per batch: ``__cid, __n`` (row weight total) and the weighted feature sums per cluster."""
+                   weight: str | None, metric: str = "euclidean") -> Iterator:
+    """Per batch: ``__cid, __n`` (row weight total) and the weighted feature sums per cluster.
+
+    ``metric='abs'`` compares absolute differences on the single feature,
+    which stays exact where squaring large values would round.
+    """
     import numpy as np
     import pandas as pd
 
@@ -35,10 +39,13 @@ def assign_and_sum(batches: Iterator, features: list[str], ids: list[int], centr
         if pdf.empty:
             continue
         x = pdf[features].to_numpy(dtype=np.float64)
-        d = np.zeros((x.shape[0], k))
-        for j in range(x.shape[1]):
-            diff = x[:, j:j + 1] - c[None, :, j]
-            d += diff * diff
+        if metric == "abs":
+            d = np.abs(x[:, :1] - c[None, :, 0])
+        else:
+            d = np.zeros((x.shape[0], k))
+            for j in range(x.shape[1]):
+                diff = x[:, j:j + 1] - c[None, :, j]
+                d += diff * diff
         best = np.argmin(d, axis=1)
         w = pdf[weight].to_numpy(dtype=np.float64) if weight else np.ones(x.shape[0])
         n = np.bincount(best, weights=w, minlength=k)

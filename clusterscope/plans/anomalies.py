@@ -21,8 +21,8 @@ from clusterscope.catalog import new_run_dir, table
 from clusterscope.operators.assign import assign
 from clusterscope.operators.kmeans import DEFAULT_K, DEFAULT_MAX_ITER, fit_seeded
 from clusterscope.operators.reports import top_rows
-from clusterscope.operators.stats import column_stats, inside_sigma
-from clusterscope.plans.ingest import ingest_connections
+from clusterscope.operators.stats import inside_sigma
+from clusterscope.plans.ingest import VALID, ingest_connections
 from clusterscope.schemas import FEATURES
 from clusterscope.sources.models import centres_frame, save_model
 
@@ -32,28 +32,28 @@ def detect_anomalies(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Score every valid connection line by its distance to a freshly fitted centre."""
     run = out_dir or new_run_dir(spark, "detect_anomalies")
     lines = table(spark, tables_dir, "conn_lines").select("line_id", "line")
-    valid_path, _ = ingest_connections(lines, f"{run}/parsed")
-    valid = spark.read.parquet(valid_path).select("line_id", *FEATURES)
-    kept = inside_sigma(valid, "src_bytes")
-    flagged = valid.withColumn("kept", F.coalesce(kept, F.lit(False)))
-    flagged.write.mode("errorifexists").parquet(f"{run}/features")
-    rows = spark.read.parquet(f"{run}/features")
-
-    kept_lines = rows.agg(F.count_if("kept")).scalar()
-    spark.read.parquet(f"{run}/parsed").agg(
+    ingest_connections(lines, f"{run}/parsed")
+    parsed = spark.read.parquet(f"{run}/parsed")
+    rows = parsed.where(F.col("outcome") == F.lit(VALID)).select("line_id", *FEATURES)
+    kept = F.coalesce(inside_sigma(rows, "src_bytes"), F.lit(False))
+
+    # One pass over the parsed table: line, valid and kept counts and the src_bytes profile.
+    x = F.when(F.col("outcome") == F.lit(VALID), F.col("src_bytes"))
+    parsed.agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("outcome") == F.lit("valid")).alias("valid_lines"),
-    ).select("*", kept_lines.alias("kept_lines")).write.parquet(f"{run}/counts")
-    column_stats(rows, "src_bytes").write.parquet(f"{run}/src_bytes_stats")
+        F.count_if(F.col("outcome") == F.lit(VALID)).alias("valid_lines"),
+        F.count_if((F.col("outcome") == F.lit(VALID)) & kept).alias("kept_lines"),
+        F.avg(x).alias("mean"), F.stddev_pop(x).alias("stddev"), F.min(x).alias("min_value"), F.max(x).alias("max_value"),
+    ).write.parquet(f"{run}/summary")
 
-    train = rows.where("kept").select(*FEATURES).persist()
+    train = rows.where(kept).select(*FEATURES).persist()
     try:
         centres = fit_seeded(train, FEATURES, k=k, max_iter=max_iter, seed=seed)
     finally:
         train.unpersist()
     save_model(centres_frame(spark, centres), f"{run}/centres")
 
-    assign(rows.select("line_id", *FEATURES), FEATURES, centres).select("line_id", "cluster_id", "distance") \
+    assign(rows, FEATURES, centres).select("line_id", "cluster_id", "distance") \
         .write.mode("errorifexists").parquet(f"{run}/scores")
     scores = spark.read.parquet(f"{run}/scores")
     scores.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n")).write.parquet(f"{run}/cluster_sizes")
