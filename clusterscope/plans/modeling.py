@@ -131,25 +131,24 @@ def export_model_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def save_load_model_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each saved model to its own folder and read the centres back.
 
-    Each model also goes through the ``pyspark.mllib`` ``KMeansModel``
-    layout and must come back identical.  Model folders are never
-    overwritten.
+    All models are written in one job, one folder per ``model_id``; the
+    folder set is never overwritten.  Each model also goes through the
+    ``pyspark.mllib`` ``KMeansModel`` layout, which saves one model at a time,
+    and must come back identical.
     """
     run = out_dir or new_run_dir(spark, "save_load_model_roundtrip")
     centres = saved_centres(spark, tables_dir)
-    ids = [r[0] for r in centres.select("model_id").distinct().limit(MAX_MODELS + 1).collect()]
+    centres.repartition("model_id").write.mode("errorifexists").partitionBy("model_id").parquet(f"{run}/models")
+    back = spark.read.parquet(f"{run}/models")
+    ids = [r[0] for r in back.select("model_id").distinct().limit(MAX_MODELS + 1).collect()]
     if len(ids) > MAX_MODELS:
         raise ValueError(f"more than {MAX_MODELS} models")
     for model_id in sorted(ids):
-        one = centres.where(F.col("model_id") == F.lit(model_id))
-        save_model(one, f"{run}/models/model_id={model_id}")
-        saved = collect_centres(load_model(spark, f"{run}/models/model_id={model_id}"))
+        saved = collect_centres(back.where(F.col("model_id") == F.lit(model_id)))
         mllib_folder = f"{run}/mllib/model_id={model_id}"
         save_mllib_model(spark, saved, mllib_folder)
-        back = load_mllib_model(spark, mllib_folder)
-        if back.vectors != saved.vectors:
+        if load_mllib_model(spark, mllib_folder).vectors != saved.vectors:
             raise AssertionError(f"model {model_id} changed in the MLlib layout")
-    back = spark.read.parquet(f"{run}/models")
     return back.select(F.col("model_id").cast("long").alias("model_id"), "cluster_id", "center")
 
 
