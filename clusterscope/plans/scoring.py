@@ -25,7 +25,7 @@ from clusterscope.operators.reports import ordered_by_min, top_rows, top_rows_pe
 from clusterscope.operators.versions import latest_versions, tidy_text
 from clusterscope.plans.ingest import QUARANTINE, VALID
 from clusterscope.schemas import FEATURES
-from clusterscope.sources.connections import all_features_present, parse_lines, parsed_feature_vector
+from clusterscope.sources.connections import all_features_present, parse_lines
 from clusterscope.sources.models import load_saved_model
 from clusterscope.sources.points import usable_points
 from clusterscope.sources.values import usable_values
@@ -166,7 +166,7 @@ def score_connections_saved_model(spark: SparkSession, tables_dir: str) -> DataF
     centres = model(spark, tables_dir, CONNECTION_MODEL)
     lines = table(spark, tables_dir, "conn_lines").select("line_id", "line")
     parsed = parse_lines(lines, keep=["line_id"])
-    best = F.when(F.col("is_valid"), nearest(parsed_feature_vector(), centres))
+    best = F.when(F.col("is_valid"), nearest(FEATURES, centres))
     out = parsed.select(
         "line_id",
         best.getField("cluster_id").alias("cluster_id"),

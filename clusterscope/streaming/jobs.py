@@ -29,7 +29,7 @@ from clusterscope.catalog import new_run_dir
 from clusterscope.operators.assign import Centres, nearest
 from clusterscope.plans.ingest import QUARANTINE, VALID
 from clusterscope.schemas import FEATURES, RECORD_FIELDS
-from clusterscope.sources.connections import all_features_present, parse_lines, parsed_feature_vector
+from clusterscope.sources.connections import all_features_present, parse_lines
 from clusterscope.sources.models import load_saved_model
 
 
@@ -99,7 +99,7 @@ def score_lines_stream(spark: SparkSession, source: str, centres: Centres, sink:
     """Score connection lines arriving in ``source`` against ``centres`` (loaded once)."""
     lines = _source(spark, source, files_per_batch, spread=True).select("line_id", "line")
     parsed = parse_lines(lines, keep=["line_id"])
-    best = F.when(F.col("is_valid"), nearest(parsed_feature_vector(), centres))
+    best = F.when(F.col("is_valid"), nearest(FEATURES, centres))
     out = parsed.select(
         "line_id",
         best.getField("cluster_id").alias("cluster_id"),
