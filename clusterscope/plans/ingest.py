@@ -18,7 +18,7 @@ from clusterscope.catalog import new_run_dir, table
 from clusterscope.operators.reports import top_rows, vector_counts
 from clusterscope.operators.stats import inside_sigma
 from clusterscope.schemas import FEATURES, RECORD_FIELDS
-from clusterscope.sources.connections import parse_lines, parsed_feature_vector
+from clusterscope.sources.connections import parse_lines, parsed_feature_vector, quarantine, rows_where, typed_records
 from clusterscope.sources.members import parse_member_lines
 from clusterscope.sources.points import parse_point_lines
 from clusterscope.sources.text import write_lines
@@ -36,13 +36,13 @@ def valid_connections(spark: SparkSession, tables_dir: str, keep: list[str] | No
     """Typed records of the valid connection lines (``line_id`` plus the 42 fields)."""
     keep = keep or ["line_id"]
     parsed = parse_lines(connection_lines(spark, tables_dir).select(*keep, "line"), keep=keep)
-    return parsed.where("is_valid").select(*keep, *RECORD_FIELDS)
+    return typed_records(parsed, keep)
 
 
 def valid_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``line_id, features``: the 37-value vector of each valid connection line."""
     parsed = parse_lines(connection_lines(spark, tables_dir).select("line_id", "line"), keep=["line_id"])
-    return parsed.where("is_valid").select("line_id", parsed_feature_vector().alias("features"))
+    return rows_where(parsed, F.col("is_valid"), ["line_id", parsed_feature_vector().alias("features")])
 
 
 def ingest_connections(lines: DataFrame, folder: str) -> tuple[str, str]:
@@ -93,9 +93,7 @@ def quarantine_connection_lines(spark: SparkSession, tables_dir: str) -> DataFra
     """
     lines = connection_lines(spark, tables_dir).select("line_id", "line")
     parsed = parse_lines(lines, keep=["line_id"])
-    rejected = parsed.where(~F.col("is_valid")).select(
-        "line_id", "reason", "field_index", F.col("__line").alias("line")
-    )
+    rejected = quarantine(parsed, ["line_id"])
     folder = new_run_dir(spark, "quarantine_connection_lines")
     rejected.write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder).select("line_id", "reason", "field_index")

@@ -77,14 +77,26 @@ def parse_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None
     )
 
 
+def rows_where(parsed: DataFrame, condition: Column, columns: list) -> DataFrame:
+    """The rows of a parsed table for which ``condition`` holds, as ``columns``.
+
+    A plain filter on a parsed column lets the optimizer move the filter
+    below the parse and evaluate the parse twice, once for the test and once
+    for the output.  Emitting the wanted columns through a generator (zero
+    or one row per line) keeps the parse to a single evaluation.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    return parsed.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))
+
+
 def typed_records(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """The valid lines of :func:`parse_lines` as typed records."""
-    return parsed.where("is_valid").select(*keep, *RECORD_FIELDS)
+    return rows_where(parsed, F.col("is_valid"), [*keep, *RECORD_FIELDS])
 
 
 def quarantine(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """The rejected lines of :func:`parse_lines`, with reason and original text."""
-    return parsed.where(~F.col("is_valid")).select(*keep, "reason", "field_index", F.col("__line").alias("line"))
+    return rows_where(parsed, ~F.col("is_valid"), [*keep, "reason", "field_index", F.col("__line").alias("line")])
 
 
 def feature_vector(cols: list[str] | None = None) -> Column:

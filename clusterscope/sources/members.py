@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clusterscope.functions.numbers import jvm_double_text, parse_number
+from clusterscope.sources.connections import rows_where
 
 SEPARATOR = "|~|"
 
@@ -33,7 +34,8 @@ def parse_member_lines(lines: DataFrame, line_col: str = "line", keep: list[str]
 
 def valid_member_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
     """Only well-formed member lines."""
-    return parse_member_lines(lines, line_col, keep).where(F.col("cluster_id").isNotNull())
+    parsed = parse_member_lines(lines, line_col, keep)
+    return rows_where(parsed, F.col("cluster_id").isNotNull(), parsed.columns)
 
 
 def member_line_text(cluster_id: str = "cluster_id", members: str = "members"):

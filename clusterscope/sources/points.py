@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clusterscope.functions.numbers import parse_number
+from clusterscope.sources.connections import rows_where
 
 _EDGE_PAD = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
@@ -35,10 +36,11 @@ def parse_point_lines(lines: DataFrame, line_col: str = "line", keep: list[str]
 def usable_points(lines: DataFrame, dims: int | None = None, line_col: str = "line",
                   keep: list[str] | None = None) -> DataFrame:
     """Lines that parse to a point, optionally only those with ``dims`` values."""
-    parsed = parse_point_lines(lines, line_col, keep).where(F.col("features").isNotNull())
+    parsed = parse_point_lines(lines, line_col, keep)
+    ok = F.col("features").isNotNull()
     if dims is not None:
-        parsed = parsed.where(F.size("features") == F.lit(dims))
-    return parsed
+        ok = ok & (F.size("features") == F.lit(dims))
+    return rows_where(parsed, ok, parsed.columns)
 
 
 def read_points(spark, path: str) -> DataFrame:
