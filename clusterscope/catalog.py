@@ -77,11 +77,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write into ``folder`` committed (it left ``_SUCCESS``)."""
-    return path_exists(spark, f"{folder}/_SUCCESS")
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a report or a marker), refusing to overwrite."""
     fs, p = _fs(spark, path)

@@ -21,7 +21,6 @@ from clusterscope.schemas import FEATURES, RECORD_FIELDS
 from clusterscope.sources.connections import parse_lines, parsed_feature_vector, quarantine, rows_where, typed_records
 from clusterscope.sources.members import parse_member_lines
 from clusterscope.sources.points import parse_point_lines
-from clusterscope.sources.text import write_lines
 from clusterscope.sources.values import parse_value_lines
 
 VALID = "valid"
@@ -191,11 +190,6 @@ def parse_member_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_partition(spark, f"{folder}/outcome={VALID}", parsed).select("line_id", "cluster_id", "members")
 
 
-def export_values(df: DataFrame, col: str, folder: str, single_file: bool = False) -> None:
-    """Write a column as text, one value per line."""
-    write_lines(df, col, folder, single_file)
-
-
 # Reference queries (DuckDB), used by the test suite to check the jobs above.
 
 VALID_LINES_SQL = f"SELECT line_id, {_sql.typed_columns()} FROM ({_sql.parsed_lines()}) WHERE valid"

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterscope.catalog import new_run_dir, path_exists, table, write_text
+from clusterscope.catalog import new_run_dir, table, write_text
 from clusterscope.operators.assign import Centres
 from clusterscope.operators.kmeans import DEFAULT_K, DEFAULT_MAX_ITER, fit_seeded, lloyd, materialize
 from clusterscope.operators.reports import top_rows
@@ -152,10 +152,6 @@ def save_load_model_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str
     return back.select(F.col("model_id").cast("long").alias("model_id"), "cluster_id", "center")
 
 
-def model_folder_exists(spark: SparkSession, folder: str) -> bool:
-    return path_exists(spark, folder)
-
-
 # Reference queries (DuckDB), used by the test suite to check the jobs above.
 
 def _vector_text_sql(values: str) -> str:

@@ -236,12 +236,6 @@ def utc_day(ts: str):
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
 
 
-def utc_hour(ts: str):
-    """A timestamp truncated to its UTC hour, whatever the session time zone."""
-    hour = F.lit(3_600_000_000)
-    return F.timestamp_micros(F.floor(F.unix_micros(F.col(ts)) / hour) * hour)
-
-
 def daily_cluster_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest-version connections per UTC day of event time and nearest centre."""
     scored = latest_scored(spark, tables_dir)
