@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -103,3 +104,19 @@ def read_text(spark: SparkSession, path: str) -> str:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def materialize(spark: SparkSession, df: DataFrame, job: str, folder: str | None = None,
+                cache: bool = True) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    Cuts the lineage: if an executor is lost, its work is rebuilt from the
+    written table, not from the raw input.  With ``cache`` (for data read many
+    times, such as training rows) the table is also kept in memory and disk;
+    the caller unpersists it when done.  Results returned lazily to a caller
+    are not cached, so nothing stays pinned in the session.
+    """
+    folder = folder or new_run_dir(spark, job)
+    df.write.mode("errorifexists").parquet(folder)
+    stored = spread(spark.read.parquet(folder))
+    return stored.persist(StorageLevel.MEMORY_AND_DISK) if cache else stored

@@ -12,17 +12,17 @@ Two ways to fit, both distributed:
   seeding) with a fixed seed and renumbers the centres in lexicographic
   order, dropping exact repeats, so equal data and seed give equal models.
 
-Training data should be materialized first (:func:`materialize`), so the
-iterations re-read a short lineage instead of re-parsing the raw input.
+Training data should be materialized first
+(:func:`clusterscope.catalog.materialize`), so the iterations re-read a
+short lineage instead of re-parsing the raw input.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clusterscope.catalog import new_run_dir, spread
 from clusterscope.operators import lloyd_step
 from clusterscope.operators.assign import Centres, nearest
 
@@ -34,17 +34,6 @@ DEFAULT_MAX_ITER = 20
 DEFAULT_SEED = 42
 
 
-def materialize(spark: SparkSession, df: DataFrame, job: str, folder: str | None = None) -> DataFrame:
-    """Write ``df`` as a Parquet table in the shared folder and return it cached.
-
-    Cuts the lineage: if an executor is lost, cached blocks are rebuilt from
-    the written table, not from the raw input.
-    """
-    folder = folder or new_run_dir(spark, job)
-    df.write.mode("errorifexists").parquet(folder)
-    return spread(spark.read.parquet(folder)).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def initial_band_centres(lo: float, hi: float, k: int = DEFAULT_K) -> Centres:
     """``k`` evenly spaced one-dimensional centres: ``lo + (hi - lo)(2i + 1)/(2k)``."""
     return Centres(tuple(range(k)), tuple((lo + (hi - lo) * (2 * i + 1) / (2 * k),) for i in range(k)))

@@ -91,12 +91,12 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "position", part
     rows are written to the shared folder first, so both passes see the
     same partitioning.
     """
-    from clusterscope.operators.kmeans import materialize
+    from clusterscope.catalog import materialize
 
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    stored = materialize(spark, ranged.withColumn("__part", F.spark_partition_id()), "global-rank")
+    stored = materialize(spark, ranged.withColumn("__part", F.spark_partition_id()), "global-rank", cache=False)
     # Each written part keeps its rows in order; rank inside a part, then offset.
     in_part = Window.partitionBy("__part").orderBy(*order)
     numbered = stored.withColumn("__i", F.row_number().over(in_part))

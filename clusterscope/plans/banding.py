@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterscope.plans import reference_sql as _sql
-from clusterscope.catalog import table
+from clusterscope.catalog import materialize, table
 from clusterscope.functions.numbers import round_half_up
 from clusterscope.operators.assign import Centres, assign
-from clusterscope.operators.kmeans import DEFAULT_K, DEFAULT_MAX_ITER, initial_band_centres, lloyd, materialize
+from clusterscope.operators.kmeans import DEFAULT_K, DEFAULT_MAX_ITER, initial_band_centres, lloyd
 from clusterscope.operators.reports import ordered_by_min, value_ranges
 from clusterscope.operators.stats import sigma_filter
 from clusterscope.sources.values import usable_values

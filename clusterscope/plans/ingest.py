@@ -127,13 +127,13 @@ def trim_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     the statistics and the counts then read that table instead of parsing
     the raw text a second time.
     """
-    from clusterscope.operators.kmeans import materialize
+    from clusterscope.catalog import materialize
 
     lines = connection_lines(spark, tables_dir).select("line_id", "line")
     parsed = parse_lines(lines, keep=["line_id"])
     compact = materialize(spark, parsed.select(
         "is_valid", F.when(F.col("is_valid"), F.col("src_bytes")).alias("src_bytes")
-    ), "trim-counts")
+    ), "trim-counts", cache=False)
     keep = inside_sigma(compact, "src_bytes", basis=compact.where("is_valid"))
     return compact.agg(
         F.count(F.lit(1)).alias("lines"),

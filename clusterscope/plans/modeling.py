@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterscope.catalog import new_run_dir, table, write_text
+from clusterscope.catalog import materialize, new_run_dir, table, write_text
 from clusterscope.operators.assign import Centres
-from clusterscope.operators.kmeans import DEFAULT_K, DEFAULT_MAX_ITER, fit_seeded, lloyd, materialize
+from clusterscope.operators.kmeans import DEFAULT_K, DEFAULT_MAX_ITER, fit_seeded, lloyd
 from clusterscope.operators.reports import top_rows
 from clusterscope.operators.stats import sigma_filter
 from clusterscope.operators.versions import latest_versions

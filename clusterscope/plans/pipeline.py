@@ -25,9 +25,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterscope.catalog import new_run_dir, path_exists, read_text, write_text
+from clusterscope.catalog import materialize, new_run_dir, path_exists, read_text, write_text
 from clusterscope.functions.numbers import parse_number
-from clusterscope.operators.kmeans import DEFAULT_K, DEFAULT_MAX_ITER, fit_seeded, materialize
+from clusterscope.operators.kmeans import DEFAULT_K, DEFAULT_MAX_ITER, fit_seeded
 from clusterscope.operators.reports import ordered_by_min
 from clusterscope.plans.banding import line_ranges, members_by_band, preprocess_src_bytes
 from clusterscope.sources.members import valid_member_lines

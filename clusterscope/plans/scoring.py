@@ -306,7 +306,7 @@ def anomaly_alerts(spark: SparkSession, tables_dir: str, p: float = 0.999) -> Da
     it is listed with its sensor's site, so the feed grows with the data and
     nothing is capped.
     """
-    from clusterscope.operators.kmeans import materialize
+    from clusterscope.catalog import materialize
 
     # Written once: the threshold and the alerts both read the scores, and
     # neither should repeat the latest-version reduction.
@@ -314,6 +314,7 @@ def anomaly_alerts(spark: SparkSession, tables_dir: str, p: float = 0.999) -> Da
         spark,
         latest_scored(spark, tables_dir).select("conn_id", "sensor_id", "ts", "cluster_id", "distance"),
         "anomaly-alerts",
+        cache=False,
     )
     threshold = scored.select(F.percentile_approx("distance", p, QUANTILE_ACCURACY)).scalar()
     sensors = table(spark, tables_dir, "sensors", spread_rows=False).select("sensor_id", "site")
