@@ -47,12 +47,13 @@ def lloyd(train: DataFrame, features: list[str], init: Centres, max_iter: int =
     training data); ``round_digits`` rounds each new mean half away from zero.
     Means are the sum divided by the count, in double precision.
 
-    Euclidean steps run as a vectorised ``mapInPandas`` function
+    On training tables up to :data:`COMPILED_STEP_BYTES`, Euclidean steps run
+    as a vectorised ``mapInPandas`` function
     (:mod:`clusterscope.operators.lloyd_step`) whose per-batch partial sums
     Spark adds up: the centres change every step, and a compiled expression
     over all dimensions would be generated and compiled again for each new
-    set.  One-dimensional absolute-difference steps are small enough to run
-    as compiled expressions.
+    set.  Larger tables, and one-dimensional absolute-difference steps, run
+    as compiled expressions, whose faster scans outweigh the compilation.
     """
     centres = init
     # Expressions are plain SQL text: a step then costs a few calls into the
@@ -74,10 +75,22 @@ def _sums(features: list[str]) -> list[str]:
     return ["sum(__n) AS __n"] + [f"sum(`{c}`) AS `{c}`" for c in features]
 
 
+# Training tables larger than this (the optimizer's size estimate) take the
+# compiled Euclidean step: recompiling the expression for new centres costs
+# about a second per step, which large scans repay many times over.
+COMPILED_STEP_BYTES = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a DataFrame, without running it."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
 def _step(train: DataFrame, features: list[str], centres: Centres, weight: str | None, metric: str) -> DataFrame:
     """One assign-and-sum step: ``__cid, __n`` and the summed features per non-empty cluster."""
-    if metric == "abs":
-        return _abs_step(train, features, centres, weight)
+    if metric == "abs" or estimated_bytes(train) > COMPILED_STEP_BYTES:
+        return _compiled_step(train, features, centres, weight, metric)
     ids, vectors = list(centres.ids), [list(v) for v in centres.vectors]
     cols = [f"CAST(`{c}` AS DOUBLE) AS `{c}`" for c in features] + ([f"`{weight}`"] if weight else [])
     partial = train.selectExpr(*cols).mapInPandas(
@@ -87,13 +100,15 @@ def _step(train: DataFrame, features: list[str], centres: Centres, weight: str |
     return partial.groupBy("__cid").agg(*[F.expr(e) for e in _sums(features)])
 
 
-def _abs_step(train: DataFrame, features: list[str], centres: Centres, weight: str | None) -> DataFrame:
-    """The one-dimensional step as a compiled expression: k comparisons per row are cheap to compile."""
-    if len(features) != 1:
+def _compiled_step(train: DataFrame, features: list[str], centres: Centres, weight: str | None,
+                   metric: str) -> DataFrame:
+    """The step as a compiled expression, for one-dimensional steps and large training tables."""
+    if metric == "abs" and len(features) != 1:
         raise ValueError("the absolute-difference metric is one-dimensional")
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
-    cid = nearest(features, centres, "abs").getField("cluster_id")
-    weighted = train.select(cid.alias("__cid"), (F.col(features[0]) * w).alias(features[0]), w.alias("__n"))
+    cid = nearest(features, centres, metric).getField("cluster_id")
+    cols = [(F.col(c).cast("double") * w).alias(c) for c in features]
+    weighted = train.select(cid.alias("__cid"), *cols, w.alias("__n"))
     return weighted.groupBy("__cid").agg(*[F.expr(e) for e in _sums(features)])
 
 

@@ -89,3 +89,16 @@ def test_empty_training_set_fails_clearly(spark):
     df = spark.createDataFrame([], "v double")
     with pytest.raises(ValueError, match="no training rows"):
         fit_seeded(df, ["v"])
+
+
+def test_compiled_and_vectorised_steps_agree(spark, monkeypatch):
+    from clusterscope.operators import kmeans
+
+    rng = np.random.default_rng(9)
+    x = rng.integers(0, 100, size=(400, 4)).astype(float)
+    df = spark.createDataFrame([tuple(map(float, r)) for r in x], "a double, b double, c double, d double")
+    init = Centres((0, 1, 2), (tuple(x[0]), tuple(x[1]), tuple(x[2])))
+    vectorised = lloyd(df, ["a", "b", "c", "d"], init, round_digits=6)
+    monkeypatch.setattr(kmeans, "COMPILED_STEP_BYTES", -1)
+    compiled = lloyd(df, ["a", "b", "c", "d"], init, round_digits=6)
+    assert np.allclose(np.array(vectorised.vectors), np.array(compiled.vectors), rtol=0, atol=1e-6)
