@@ -324,6 +324,44 @@ def anomaly_alerts(spark: SparkSession, tables_dir: str, p: float = 0.999) -> Da
     )
 
 
+def _with_share(counts: DataFrame, group: str) -> DataFrame:
+    """Add ``share``: each row's ``n`` over its group's total.
+
+    ``counts`` is already aggregated to a few rows per group, so the window
+    over each group is small.
+    """
+    from pyspark.sql import Window
+
+    total = F.sum("n").over(Window.partitionBy(group))
+    return counts.withColumn("share", F.col("n") / total)
+
+
+def sensor_cluster_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor, the share of its latest-version connections in each saved-model cluster.
+
+    Sensors whose traffic falls into unusual clusters stand out against the
+    rest; counts are reduced per (sensor, cluster) before any share is taken.
+    """
+    scored = latest_scored(spark, tables_dir)
+    counts = scored.groupBy("sensor_id", "cluster_id").agg(F.count(F.lit(1)).alias("n"))
+    return _with_share(counts, "sensor_id").select("sensor_id", "cluster_id", "n", "share")
+
+
+def band_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of event time, the share of src_bytes values in each band of the saved model.
+
+    Compares each day's traffic mix with the bands the model was built on;
+    records count as delivered, and rows without src_bytes are left out.
+    """
+    recs = records(spark, tables_dir).where(F.col("src_bytes").isNotNull()).select(
+        "conn_id", "ingest_ts", utc_day("ts").alias("day"), "src_bytes"
+    )
+    centres = model(spark, tables_dir, BAND_MODEL)
+    banded = assign(recs, ["src_bytes"], centres, metric="abs", distance=None)
+    counts = banded.groupBy("day", "cluster_id").agg(F.count(F.lit(1)).alias("n"))
+    return _with_share(counts, "day").select("day", "cluster_id", "n", "share")
+
+
 # Reference queries (DuckDB), used by the test suite to check the jobs above.
 
 def _scorable_rows(source: str = "conn_records") -> str:
@@ -444,3 +482,17 @@ FROM conn_records GROUP BY conn_id HAVING count(*) > 1"""
 CLUSTER_FEATURE_MEANS_SQL = f"""
 SELECT cluster_id, count(*) AS n, [{", ".join(f"avg({c})" for c in FEATURES)}] AS means
 FROM ({_SCORED}) GROUP BY cluster_id"""
+
+SENSOR_CLUSTER_MIX_SQL = f"""
+SELECT sensor_id, cluster_id, n, n / sum(n) OVER (PARTITION BY sensor_id) AS share FROM (
+  SELECT sensor_id, cluster_id, count(*) AS n FROM ({_SCORED_LATEST}) GROUP BY sensor_id, cluster_id
+)"""
+
+BAND_DRIFT_SQL = f"""
+SELECT day, cluster_id, n, n / sum(n) OVER (PARTITION BY day) AS share FROM (
+  SELECT CAST(timezone('UTC', ts) AS DATE) AS day, cluster_id, count(*) AS n
+  FROM ({_sql.nearest_band(
+      "SELECT row_number() OVER () AS rid, ts, src_bytes FROM conn_records WHERE src_bytes IS NOT NULL",
+      "r.src_bytes", BAND_MODEL)})
+  GROUP BY 1, 2
+)"""

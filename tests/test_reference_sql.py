@@ -76,6 +76,8 @@ CASES = {
     "stream_cluster_sizes": (streaming.stream_cluster_sizes, streaming.STREAMED_CLUSTER_SIZES_SQL),
     "stream_hourly_cluster_counts": (streaming.stream_hourly_cluster_counts, streaming.STREAMED_HOURLY_COUNTS_SQL),
     "cluster_feature_means": (scoring.cluster_feature_means, scoring.CLUSTER_FEATURE_MEANS_SQL),
+    "sensor_cluster_mix": (scoring.sensor_cluster_mix, scoring.SENSOR_CLUSTER_MIX_SQL),
+    "band_drift_by_day": (scoring.band_drift_by_day, scoring.BAND_DRIFT_SQL),
 }
 
 
