@@ -33,7 +33,6 @@ from clusterscope.sources.connections import all_features_present, parse_lines
 from clusterscope.sources.models import load_saved_model
 
 
-
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts.
 
@@ -241,7 +240,6 @@ def stream_hourly_cluster_counts(spark: SparkSession, tables_dir: str, model_id:
                                         f"{run}/checkpoint")
 
 
-
 # Reference queries (DuckDB): what each stream's final table holds.
 
 def _reference_sql():
