@@ -200,21 +200,41 @@ def build_band_model(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def members_by_band(values: DataFrame, centres: Centres, value_col: str = "value") -> DataFrame:
     """One member line per non-empty band: ``cluster_id, n, line``.
 
-    A member line holds every value of its band, ascending, in one string, so
-    a band's values meet in one task; use :func:`band_ranges` for summaries.
+    A member line lists every value of its band in ascending order (-0.0
+    before 0.0), so the line itself is one string.  The sorting is spread
+    out: rows are range-partitioned on (band, value, sign, tiebreak), each
+    range is sorted and printed within its own task, and a band's line
+    only joins its ranges' texts in range order.  A tiebreak per row lets
+    even a band made of one repeated value split over many tasks.
     """
-    from clusterscope.sources.members import member_line_text
+    from clusterscope.functions.numbers import jvm_double_text
+    from clusterscope.sources.members import SEPARATOR
 
+    spark = values.sparkSession
     assigned = assign(values.select(value_col), [value_col], centres, metric="abs", distance=None)
     x = F.col(value_col)
     # Sorting compares -0.0 equal to 0.0; a second key puts -0.0 first.
-    positive_zero_last = F.when((x == F.lit(0.0)) & x.cast("string").startswith("-"), F.lit(0)).otherwise(F.lit(1))
-    grouped = assigned.groupBy("cluster_id").agg(
+    negative_zero_first = F.when((x == F.lit(0.0)) & x.cast("string").startswith("-"), F.lit(0)).otherwise(F.lit(1))
+    keyed = assigned.select("cluster_id", x.alias("v"), negative_zero_first.alias("z"),
+                            F.monotonically_increasing_id().alias("tie"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = keyed.repartitionByRange(parts, "cluster_id", "v", "z", "tie").withColumn("chunk", F.spark_partition_id())
+    # Written once, so the chunk numbers stay fixed for both aggregations below.
+    stored = materialize(spark, ranged.drop("tie"), "member-chunks", cache=False)
+    chunks = stored.groupBy("cluster_id", "chunk").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sort_array(F.collect_list(F.struct(x.alias("v"), positive_zero_last.alias("z")))).alias("sorted"),
+        F.sort_array(F.collect_list(F.struct("v", "z"))).alias("sorted"),
+    ).select(
+        "cluster_id", "chunk", "n",
+        F.array_join(F.transform("sorted", lambda e: jvm_double_text(e["v"])), ",").alias("text"),
+    )
+    lines = chunks.groupBy("cluster_id").agg(
+        F.sum("n").alias("n"), F.sort_array(F.collect_list(F.struct("chunk", "text"))).alias("parts")
+    )
+    text = F.array_join(F.transform("parts", lambda e: e["text"]), ",")
+    return lines.select(
+        "cluster_id", "n", F.concat(F.col("cluster_id").cast("string"), F.lit(SEPARATOR), text).alias("line")
     )
-    members = grouped.select("cluster_id", "n", F.transform("sorted", lambda s: s["v"]).alias("members"))
-    return members.select("cluster_id", "n", member_line_text().alias("line"))
 
 
 def predict_band_members(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

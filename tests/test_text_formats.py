@@ -49,3 +49,17 @@ def test_points_split_on_spaces_only(spark):
     assert rows[0] == [0.0, 0.0] and rows[3] == [10.0, 12.0] and rows[4] == [5.0, 6.0]
     assert rows[5] is None and rows[6] is None and rows[7] is None and rows[9] is None
     assert rows[8] == [1.0, 2.0, 3.0] and rows[10] == [1.5, 2.0]
+
+
+def test_member_lines_of_a_hot_band_split_over_tasks(spark):
+    from clusterscope.operators.assign import Centres
+    from clusterscope.plans.banding import members_by_band
+
+    values = [0.0] * 3000 + [-0.0] * 5 + [1.5, 2.0, 1.0e7, 3.0] + [100.0] * 20 + [99.5]
+    df = spark.createDataFrame([(v,) for v in values], "value double").repartition(6)
+    centres = Centres((0, 1), ((0.0,), (100.0,)))
+    got = {r.cluster_id: (r.n, r.line) for r in members_by_band(df, centres).collect()}
+    low = ["-0.0"] * 5 + ["0.0"] * 3000 + ["1.5", "2.0", "3.0"]
+    high = ["99.5"] + ["100.0"] * 20 + ["1.0E7"]
+    assert got[0] == (len(low), "0|~|" + ",".join(low))
+    assert got[1] == (len(high), "1|~|" + ",".join(high))
