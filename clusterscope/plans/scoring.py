@@ -166,11 +166,15 @@ def score_connections_saved_model(spark: SparkSession, tables_dir: str) -> DataF
     centres = model(spark, tables_dir, CONNECTION_MODEL)
     lines = table(spark, tables_dir, "conn_lines").select("line_id", "line")
     parsed = parse_lines(lines, keep=["line_id"])
-    best = F.when(F.col("is_valid"), nearest(FEATURES, centres))
+    # The nearest centre is computed once per line as its own column; its two
+    # fields are read in the next projection, so the distance code is
+    # generated once rather than once per field.
+    parsed = parsed.withColumn("__best", nearest(FEATURES, centres))
+    valid = F.col("is_valid")
     out = parsed.select(
         "line_id",
-        best.getField("cluster_id").alias("cluster_id"),
-        F.sqrt(best.getField("d")).alias("distance"),
+        F.when(valid, F.col("__best.cluster_id")).alias("cluster_id"),
+        F.when(valid, F.sqrt(F.col("__best.d"))).alias("distance"),
         "reason",
         "field_index",
         F.when(~F.col("is_valid"), F.col("__line")).alias("line"),
