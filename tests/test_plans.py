@@ -41,3 +41,8 @@ def test_band_ranges_have_no_python(spark, tables):
 
     text = plan(banding.band_ranges(values, Centres((0, 1), ((0.0,), (100.0,)))))
     assert "Python" not in text
+
+
+def test_flagship_band_report_gathers_no_lists_and_runs_no_python(spark, tables):
+    text = plan(banding.band_report_fused(spark, tables))
+    assert "collect_list" not in text and "Python" not in text
