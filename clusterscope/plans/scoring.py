@@ -462,7 +462,7 @@ FROM ({_SCORED_LATEST}) GROUP BY 1"""
 DAILY_MIX_SQL = f"""
 SELECT CAST(timezone('UTC', ts) AS DATE) AS day, cluster_id, count(*) AS n FROM ({_SCORED_LATEST}) GROUP BY 1, 2"""
 
-SENSOR_TOP3_SQL = f"""
+SENSOR_TOP_THREE_SQL = f"""
 SELECT sensor_id, CAST(row_number() OVER (PARTITION BY sensor_id ORDER BY sqrt(d2) DESC, conn_id) AS INTEGER) AS rank,
        conn_id, cluster_id, sqrt(d2) AS distance
 FROM ({_SCORED_LATEST}) QUALIFY rank <= 3"""

@@ -59,7 +59,7 @@ CASES = {
     "sensor_anomaly_summary": (scoring.sensor_anomaly_summary, scoring.SENSOR_SCORE_SUMMARY_SQL),
     "service_anomaly_summary": (scoring.service_anomaly_summary, scoring.SERVICE_SCORE_SUMMARY_SQL),
     "daily_cluster_mix": (scoring.daily_cluster_mix, scoring.DAILY_MIX_SQL),
-    "top_anomalies_per_sensor": (scoring.top_anomalies_per_sensor, scoring.SENSOR_TOP3_SQL),
+    "top_anomalies_per_sensor": (scoring.top_anomalies_per_sensor, scoring.SENSOR_TOP_THREE_SQL),
     "latest_connection_records": (scoring.latest_connection_records, scoring.LATEST_RECORDS_SQL),
     "sensor_src_bytes_stats": (scoring.sensor_src_bytes_stats, scoring.SENSOR_SRC_BYTES_SQL),
     "duplicate_record_report": (scoring.duplicate_record_report, scoring.REDELIVERIES_SQL),
