@@ -365,6 +365,23 @@ def band_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _with_share(counts, "day").select("day", "cluster_id", "n", "share")
 
 
+def service_band_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per normalised service and band of the saved one-dimensional model: count and src_bytes range.
+
+    Shows which services fill the outer bands.  Records count as delivered;
+    service names are stripped and lower-cased, so ``HTTP`` and `` http`` join.
+    """
+    centres = model(spark, tables_dir, BAND_MODEL)
+    recs = records(spark, tables_dir).where(F.col("src_bytes").isNotNull()).select(
+        tidy_text("service").alias("service"), "src_bytes"
+    )
+    banded = assign(recs, ["src_bytes"], centres, metric="abs", distance=None)
+    x = F.col("src_bytes")
+    return banded.groupBy("service", "cluster_id").agg(
+        F.count(x).alias("n"), F.min(x).alias("min_value"), F.max(x).alias("max_value")
+    )
+
+
 # Reference queries (DuckDB), used by the test suite to check the jobs above.
 
 def _scorable_rows(source: str = "conn_records") -> str:
@@ -499,3 +516,10 @@ SELECT day, cluster_id, n, n / sum(n) OVER (PARTITION BY day) AS share FROM (
       "r.src_bytes", BAND_MODEL)})
   GROUP BY 1, 2
 )"""
+
+SERVICE_BAND_RANGES_SQL = f"""
+SELECT service, cluster_id, count(*) AS n, min(src_bytes) AS min_value, max(src_bytes) AS max_value
+FROM ({_sql.nearest_band(
+    f"SELECT row_number() OVER () AS rid, {_TIDY_SERVICE} AS service, src_bytes FROM conn_records "
+    "WHERE src_bytes IS NOT NULL", "r.src_bytes", BAND_MODEL)})
+GROUP BY service, cluster_id"""

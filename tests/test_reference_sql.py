@@ -78,6 +78,7 @@ CASES = {
     "cluster_feature_means": (scoring.cluster_feature_means, scoring.CLUSTER_FEATURE_MEANS_SQL),
     "sensor_cluster_mix": (scoring.sensor_cluster_mix, scoring.SENSOR_CLUSTER_MIX_SQL),
     "band_drift_by_day": (scoring.band_drift_by_day, scoring.BAND_DRIFT_SQL),
+    "service_band_ranges": (scoring.service_band_ranges, scoring.SERVICE_BAND_RANGES_SQL),
 }
 
 
