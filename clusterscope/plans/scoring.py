@@ -382,6 +382,18 @@ def service_band_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def sensor_distance_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor and UTC day of event time: latest-version connections scored and their mean distance.
+
+    A sensor whose daily mean distance to the saved model climbs is seeing
+    traffic the model no longer describes.
+    """
+    scored = latest_scored(spark, tables_dir)
+    return scored.groupBy("sensor_id", utc_day("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("distance").alias("mean_distance")
+    )
+
+
 # Reference queries (DuckDB), used by the test suite to check the jobs above.
 
 def _scorable_rows(source: str = "conn_records") -> str:
@@ -523,3 +535,7 @@ FROM ({_sql.nearest_band(
     f"SELECT row_number() OVER () AS rid, {_TIDY_SERVICE} AS service, src_bytes FROM conn_records "
     "WHERE src_bytes IS NOT NULL", "r.src_bytes", BAND_MODEL)})
 GROUP BY service, cluster_id"""
+
+SENSOR_DAILY_DISTANCE_SQL = f"""
+SELECT sensor_id, CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS n, avg(sqrt(d2)) AS mean_distance
+FROM ({_SCORED_LATEST}) GROUP BY 1, 2"""

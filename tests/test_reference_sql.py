@@ -79,6 +79,7 @@ CASES = {
     "sensor_cluster_mix": (scoring.sensor_cluster_mix, scoring.SENSOR_CLUSTER_MIX_SQL),
     "band_drift_by_day": (scoring.band_drift_by_day, scoring.BAND_DRIFT_SQL),
     "service_band_ranges": (scoring.service_band_ranges, scoring.SERVICE_BAND_RANGES_SQL),
+    "sensor_distance_drift": (scoring.sensor_distance_drift, scoring.SENSOR_DAILY_DISTANCE_SQL),
 }
 
 
