@@ -394,6 +394,35 @@ def sensor_distance_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def cluster_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For connections delivered in more than one version: earliest versus latest cluster.
+
+    One row per (from_cluster, to_cluster) pair with ``n`` connections, where
+    the earliest and latest versions (by ``ingest_ts``) both have all 37
+    features.  Shows which corrections change a connection's cluster.  Both
+    versions come from one map-side reduction per connection.
+    """
+    centres = model(spark, tables_dir, CONNECTION_MODEL)
+    recs = records(spark, tables_dir).select("conn_id", "ingest_ts", *FEATURES)
+    row = F.struct(*FEATURES)
+    ends = recs.groupBy("conn_id").agg(
+        F.count_distinct("ingest_ts").alias("__versions"),
+        F.min_by(row, F.col("ingest_ts")).alias("__first"),
+        F.max_by(row, F.col("ingest_ts")).alias("__last"),
+    ).where(F.col("__versions") > F.lit(1))
+    first = [f"first_{c}" for c in FEATURES]
+    last = [f"last_{c}" for c in FEATURES]
+    flat = ends.select(
+        *[F.col(f"__first.{c}").alias(f) for c, f in zip(FEATURES, first)],
+        *[F.col(f"__last.{c}").alias(f) for c, f in zip(FEATURES, last)],
+    )
+    scored = flat.where(all_features_present(first) & all_features_present(last)).select(
+        nearest(first, centres).getField("cluster_id").alias("from_cluster"),
+        nearest(last, centres).getField("cluster_id").alias("to_cluster"),
+    )
+    return scored.groupBy("from_cluster", "to_cluster").agg(F.count(F.lit(1)).alias("n"))
+
+
 # Reference queries (DuckDB), used by the test suite to check the jobs above.
 
 def _scorable_rows(source: str = "conn_records") -> str:
@@ -539,3 +568,20 @@ GROUP BY service, cluster_id"""
 SENSOR_DAILY_DISTANCE_SQL = f"""
 SELECT sensor_id, CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS n, avg(sqrt(d2)) AS mean_distance
 FROM ({_SCORED_LATEST}) GROUP BY 1, 2"""
+
+CLUSTER_TRANSITIONS_SQL = f"""
+WITH ends AS (
+  SELECT conn_id,
+         arg_min({_sql.feature_list()}, ingest_ts) AS first_vec,
+         arg_max({_sql.feature_list()}, ingest_ts) AS last_vec
+  FROM conn_records GROUP BY conn_id HAVING count(DISTINCT ingest_ts) > 1
+),
+complete AS (
+  SELECT row_number() OVER () AS rid, first_vec, last_vec FROM ends
+  WHERE list_position(list_transform(first_vec, lambda v: v IS NULL), true) IS NULL
+    AND list_position(list_transform(last_vec, lambda v: v IS NULL), true) IS NULL
+),
+f AS ({_sql.nearest("SELECT rid, first_vec FROM complete", "r.first_vec", CONNECTION_MODEL)}),
+l AS ({_sql.nearest("SELECT rid, last_vec FROM complete", "r.last_vec", CONNECTION_MODEL)})
+SELECT f.cluster_id AS from_cluster, l.cluster_id AS to_cluster, count(*) AS n
+FROM f JOIN l USING (rid) GROUP BY 1, 2"""

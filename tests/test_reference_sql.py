@@ -80,6 +80,7 @@ CASES = {
     "band_drift_by_day": (scoring.band_drift_by_day, scoring.BAND_DRIFT_SQL),
     "service_band_ranges": (scoring.service_band_ranges, scoring.SERVICE_BAND_RANGES_SQL),
     "sensor_distance_drift": (scoring.sensor_distance_drift, scoring.SENSOR_DAILY_DISTANCE_SQL),
+    "cluster_transition_counts": (scoring.cluster_transition_counts, scoring.CLUSTER_TRANSITIONS_SQL),
 }
 
 
