@@ -1,10 +1,10 @@
 """One assign-and-sum step of Lloyd's k-means, for ``mapInPandas``.
 
-Each Arrow batch of training rows is assigned to the nearest centre and
-reduced to at most k rows of per-cluster sums, so a step shuffles k rows
-per batch whatever the data size.  Squared distances add the dimensions
-left to right and ties go to the lowest cluster id, exactly as the
-scoring expressions do.
+Each partition's training rows are assigned, batch by batch, to the
+nearest centre and reduced to at most k rows of per-cluster sums, so a step
+shuffles k rows per partition whatever the data size.  Squared distances
+add the dimensions left to right and ties go to the lowest cluster id,
+exactly as the scoring expressions do.
 
 Iterative fits change the centres every step; compiled JVM expressions
 would be regenerated and recompiled each time, while this step only needs
@@ -23,7 +23,7 @@ def step_schema(features: list[str]) -> str:
 
 def assign_and_sum(batches: Iterator, features: list[str], ids: list[int], centres: list[list[float]],
                    weight: str | None, metric: str = "euclidean") -> Iterator:
-    """Per batch: ``__cid, __n`` (row weight total) and the weighted feature sums per cluster.
+    """Per partition: ``__cid, __n`` (row weight total) and the weighted feature sums per cluster.
 
     ``metric='abs'`` compares absolute differences on the single feature,
     which stays exact where squaring large values would round.
@@ -35,6 +35,9 @@ def assign_and_sum(batches: Iterator, features: list[str], ids: list[int], centr
     c = np.asarray(centres, dtype=np.float64)[order]
     cid = np.asarray(ids, dtype=np.int32)[order]
     k = len(cid)
+    # Sums accumulate over all batches of the partition; one small frame goes out at the end.
+    n = np.zeros(k)
+    sums = np.zeros((k, len(features)))
     for pdf in batches:
         if pdf.empty:
             continue
@@ -48,9 +51,10 @@ def assign_and_sum(batches: Iterator, features: list[str], ids: list[int], centr
                 d += diff * diff
         best = np.argmin(d, axis=1)
         w = pdf[weight].to_numpy(dtype=np.float64) if weight else np.ones(x.shape[0])
-        n = np.bincount(best, weights=w, minlength=k)
-        sums = np.column_stack([np.bincount(best, weights=x[:, j] * w, minlength=k) for j in range(x.shape[1])])
-        out = pd.DataFrame(sums, columns=features)
-        out.insert(0, "__n", n)
-        out.insert(0, "__cid", cid)
-        yield out[out["__n"] > 0]
+        n += np.bincount(best, weights=w, minlength=k)
+        for j in range(x.shape[1]):
+            sums[:, j] += np.bincount(best, weights=x[:, j] * w, minlength=k)
+    out = pd.DataFrame(sums, columns=features)
+    out.insert(0, "__n", n)
+    out.insert(0, "__cid", cid)
+    yield out[out["__n"] > 0]
