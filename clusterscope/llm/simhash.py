@@ -94,9 +94,9 @@ def _linked_runs(starts: np.ndarray, prints: np.ndarray, most_bits: int) -> np.n
         changed, gap, at = False, 1, np.flatnonzero(after >= 1)
         while len(at):
             near = at[np.bitwise_count(prints[at] ^ prints[at + gap]) <= most_bits]
-            low = np.minimum(label[near], label[near + gap])
-            changed |= bool((label[near] != low).any() or (label[near + gap] != low).any())
-            label[near], label[near + gap] = low, low
+            changed |= bool((label[near] != label[near + gap]).any())
+            label[near] = np.minimum(label[near], label[near + gap])
+            label[near + gap] = np.minimum(label[near], label[near + gap])  # a row may be on both sides
             gap += 1
             at = at[after[at] >= gap]
     own = np.flatnonzero(label != np.arange(len(prints)))
