@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +22,12 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from sentencepiece import sentencepiece_model_pb2
 
 from .common import read_table, slices
+from .splitting import splitter
 
 #: The split pattern the rank files were made for.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LETTERS = {byte: 0x100 + byte for byte in range(256)}
-REMEMBERED = 200_000  # pre-tokens a worker keeps before it starts afresh
+REMEMBERED = 400_000  # pre-tokens a worker keeps before it starts afresh
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -57,7 +59,7 @@ class Encoder:
 
     def __init__(self, model: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.split = regex.compile(PATTERN).findall
+        self.split = splitter(PATTERN)
         self.known: dict[str, bytes] = {}
 
     def __call__(self, text: str | None) -> bytes:
@@ -69,10 +71,16 @@ class Encoder:
                 new = list(set(tokens))
             mapped = [token.encode().decode("latin-1").translate(LETTERS) for token in new]
             for token, ids in zip(new, self.model.encode(mapped, num_threads=1), strict=True):
-                self.known[token] = np.array(ids, np.int32).tobytes()
+                self.known[token] = array("i", ids).tobytes()
         return b"".join(map(self.known.__getitem__, tokens))
 
 
+@lru_cache(maxsize=1)
+def encoder(model: bytes) -> Encoder:
+    """One encoder a worker process, so that later tasks know the pre-tokens of earlier ones."""
+    return Encoder(model)
+
+
 def encode(docs: DataFrame, rank_file: str, keep_text: bool = False) -> DataFrame:
     """(doc_id, ids) and, if asked for, text: the token ids of every whole text, without special tokens.
 
@@ -82,10 +90,10 @@ def encode(docs: DataFrame, rank_file: str, keep_text: bool = False) -> DataFram
     model = docs.sparkSession.sparkContext.broadcast(serialise_model(read_ranks(rank_file)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(model.value)
+        encode_text = encoder(model.value)
         for batch in batches:
             for part in slices(batch, 4 << 20):
-                ids = [encoder(text.as_py()) for text in part.column(1)]
+                ids = [encode_text(text.as_py()) for text in part.column(1)]
                 ends = np.cumsum([0, *map(len, ids)]) // 4
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
                 columns = [part.column(0), lists, part.column(1)][: 2 + keep_text]

@@ -15,6 +15,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -22,9 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import read_table, slices
+from .splitting import splitter
 
 WORD_END = "</w>"
-REMEMBERED = 200_000  # words, and transitions, that a worker keeps before it starts afresh
+REMEMBERED = 400_000  # words, and transitions, that a worker keeps before it starts afresh
 
 
 def byte_letters() -> dict[str, int]:
@@ -117,7 +119,7 @@ class Counter:
         special = [regex.escape(x["content"]) for x in settings["added_tokens"]]
         self.special = regex.compile("|".join(special)) if special else None
         pattern = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.split = regex.compile(pattern.replace(r"\s", r"\p{White_Space}")).findall
+        self.split = splitter(pattern)
         self.count = Transducer([tuple(pair) for pair in settings["model"]["merges"]])
         self.known: dict[str, int] = {}
 
@@ -141,6 +143,12 @@ class Counter:
         return total
 
 
+@lru_cache(maxsize=1)
+def counter(settings: str) -> Counter:
+    """One counter a worker process, so that later tasks know the words of earlier ones."""
+    return Counter(json.loads(settings))
+
+
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """(doc_id, n_bytes, n_tokens) of every whole text, without begin and end tokens.
 
@@ -151,10 +159,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     with open(tokenizer_file, encoding="utf-8") as file:
         settings = json.load(file)
     settings["model"].pop("vocab")
-    shared = docs.sparkSession.sparkContext.broadcast(settings)
+    shared = docs.sparkSession.sparkContext.broadcast(json.dumps(settings))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = Counter(shared.value)
+        count = counter(shared.value)
         for batch in batches:
             for part in slices(batch, 4 << 20):
                 counts = [count(text.as_py()) for text in part.column(1)]
