@@ -1,16 +1,15 @@
 """Fitting k-means models.
 
-Two ways to fit, both distributed:
-
-* :func:`lloyd` runs deterministic assign-and-average steps from given
-  centres.  Each step is one Spark job: every batch of training rows is
-  assigned to its nearest centres in a vectorised step, partial sums are
-  combined map-side, and only k rows of sums come back.  Ties go to the lower id, a centre
-  without rows keeps its value, and the loop stops early when no centre
-  moves.
-* :func:`fit_seeded` runs ``pyspark.ml.clustering.KMeans`` (k-means||
-  seeding) with a fixed seed and renumbers the centres in lexicographic
-  order, dropping exact repeats, so equal data and seed give equal models.
+:func:`lloyd` runs deterministic assign-and-average steps from given centres.
+Each step is one Spark job: every batch of training rows is assigned to its
+nearest centres in a vectorised step, each partition sends at most k rows of
+sums, and only k rows come back.  Ties go to the lower id, a centre without
+rows keeps its value, and the loop stops early when no centre moves.
+
+:func:`fit_seeded` chooses its starting centres from a sample drawn by a hash
+of each row's key and the seed, then runs :func:`lloyd` with rounded means.
+Neither depends on how the rows are partitioned, so equal data and seed give
+equal models on any cluster.
 
 Training data should be materialized first
 (:func:`clusterscope.catalog.materialize`), so the iterations re-read a
@@ -19,12 +18,13 @@ short lineage instead of re-parsing the raw input.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clusterscope.operators import lloyd_step
-from clusterscope.operators.assign import Centres, nearest
+from clusterscope.operators.assign import Centres
 
 # The Lloyd step runs in Python workers; ship its module by value.
 cloudpickle.register_pickle_by_value(lloyd_step)
@@ -32,6 +32,8 @@ cloudpickle.register_pickle_by_value(lloyd_step)
 DEFAULT_K = 10
 DEFAULT_MAX_ITER = 20
 DEFAULT_SEED = 42
+SEED_ROWS = 5_000  # rows among which starting centres are chosen
+FIT_DECIMALS = 6  # means are rounded, so the order in which tasks add up does not show
 
 
 def initial_band_centres(lo: float, hi: float, k: int = DEFAULT_K) -> Centres:
@@ -46,18 +48,8 @@ def lloyd(train: DataFrame, features: list[str], init: Centres, max_iter: int =
     ``weight`` names a column of row multiplicities (for pre-aggregated
     training data); ``round_digits`` rounds each new mean half away from zero.
     Means are the sum divided by the count, in double precision.
-
-    On training tables up to :data:`COMPILED_STEP_BYTES`, Euclidean steps run
-    as a vectorised ``mapInPandas`` function
-    (:mod:`clusterscope.operators.lloyd_step`) whose per-batch partial sums
-    Spark adds up: the centres change every step, and a compiled expression
-    over all dimensions would be generated and compiled again for each new
-    set.  Larger tables, and one-dimensional absolute-difference steps, run
-    as compiled expressions, whose faster scans outweigh the compilation.
     """
     centres = init
-    # Expressions are plain SQL text: a step then costs a few calls into the
-    # JVM instead of several per feature.
     means = [f"`{c}` / __n" if round_digits is None else f"round(`{c}` / __n, {round_digits})" for c in features]
     means = [f"{m} AS `{c}`" for m, c in zip(means, features)]
     for _ in range(max_iter):
@@ -75,22 +67,10 @@ def _sums(features: list[str]) -> list[str]:
     return ["sum(__n) AS __n"] + [f"sum(`{c}`) AS `{c}`" for c in features]
 
 
-# Training tables larger than this (the optimizer's size estimate) take the
-# compiled Euclidean step: recompiling the expression for new centres costs
-# about a second per step, which large scans repay many times over.
-COMPILED_STEP_BYTES = 1 << 30
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of a DataFrame, without running it."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size if isinstance(size, int) else size.toString())
-
-
 def _step(train: DataFrame, features: list[str], centres: Centres, weight: str | None, metric: str) -> DataFrame:
     """One assign-and-sum step: ``__cid, __n`` and the summed features per non-empty cluster."""
-    if metric == "abs" or estimated_bytes(train) > COMPILED_STEP_BYTES:
-        return _compiled_step(train, features, centres, weight, metric)
+    if metric == "abs" and len(features) != 1:
+        raise ValueError("the absolute-difference metric is one-dimensional")
     ids, vectors = list(centres.ids), [list(v) for v in centres.vectors]
     cols = [f"CAST(`{c}` AS DOUBLE) AS `{c}`" for c in features] + ([f"`{weight}`"] if weight else [])
     partial = train.selectExpr(*cols).mapInPandas(
@@ -100,33 +80,39 @@ def _step(train: DataFrame, features: list[str], centres: Centres, weight: str |
     return partial.groupBy("__cid").agg(*[F.expr(e) for e in _sums(features)])
 
 
-def _compiled_step(train: DataFrame, features: list[str], centres: Centres, weight: str | None,
-                   metric: str) -> DataFrame:
-    """The step as a compiled expression, for one-dimensional steps and large training tables."""
-    if metric == "abs" and len(features) != 1:
-        raise ValueError("the absolute-difference metric is one-dimensional")
-    w = F.col(weight).cast("double") if weight else F.lit(1.0)
-    cid = nearest(features, centres, metric).getField("cluster_id")
-    cols = [(F.col(c).cast("double") * w).alias(c) for c in features]
-    weighted = train.select(cid.alias("__cid"), *cols, w.alias("__n"))
-    return weighted.groupBy("__cid").agg(*[F.expr(e) for e in _sums(features)])
+def starting_centres(sample: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Up to ``k`` distinct rows of the sample, each drawn with odds by its weight and squared distance to those before."""
+    draw = np.random.default_rng(seed)
+    odds, chosen = weights.astype(float), []
+    nearest = np.full(len(sample), np.inf)
+    while len(chosen) < k and odds.sum() > 0:
+        chosen.append(int(np.searchsorted(np.cumsum(odds), draw.random() * odds.sum(), side="right").clip(0, len(sample) - 1)))
+        nearest = np.minimum(nearest, ((sample - sample[chosen[-1]]) ** 2).sum(axis=1))
+        odds = weights * nearest
+    return sample[chosen]
 
 
 def fit_seeded(train: DataFrame, features: list[str], k: int = DEFAULT_K, max_iter: int = DEFAULT_MAX_ITER,
-               seed: int = DEFAULT_SEED) -> Centres:
-    """Fit Euclidean k-means with ``pyspark.ml`` and a fixed seed.
-
-    Returns at most ``k`` distinct centres numbered 0.. in lexicographic
-    order.  Fewer come back when the data has fewer distinct points.  Raises
-    ``ValueError`` when there is no training row.
+               seed: int = DEFAULT_SEED, key: str | None = None, weight: str | None = None) -> Centres:
+    """Fit Euclidean k-means from a seed, the same on any partitioning.
+
+    ``key`` names a column that tells rows apart (default: the features), by
+    whose hash the sample for the starting centres is drawn; ``weight`` a column of row
+    multiplicities.  Returns at most ``k`` distinct centres numbered 0.. in
+    lexicographic order, within the range of the data.  Fewer come back when
+    the data has fewer distinct points.  Raises ``ValueError`` when there is
+    no training row.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-
-    if train.isEmpty():
+    cols = [F.col(c).cast("double").alias(c) for c in features]
+    order = F.xxhash64(*([key] if key else features), F.lit(seed))
+    rows = train.select(*cols, (F.col(weight) if weight else F.lit(1)).cast("double").alias("__w"), order.alias("__order"))
+    sample = np.array([tuple(r)[:-1] for r in rows.orderBy("__order", *features).limit(SEED_ROWS).collect()], dtype=float)
+    if not len(sample):
         raise ValueError("no training rows remain: cannot fit k-means")
-    vectors = VectorAssembler(inputCols=list(features), outputCol="__features").transform(train.select(*features))
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="__features",
-                   predictionCol="__prediction").fit(vectors.select("__features"))
-    found = sorted({tuple(float(x) for x in c) for c in model.clusterCenters()})
+    start = starting_centres(sample[:, :-1], sample[:, -1], k, seed)
+    init = Centres(tuple(range(len(start))), tuple(map(tuple, start.tolist())))
+    fitted = lloyd(train, features, init, max_iter=max_iter, weight=weight, round_digits=FIT_DECIMALS)
+    ends = train.agg(*[F.min(c).cast("double") for c in features], *[F.max(c).cast("double") for c in features]).first()
+    inside = np.clip(np.array(fitted.vectors), ends[: len(features)], ends[len(features):])
+    found = sorted({tuple(v) for v in inside.tolist()})
     return Centres(tuple(range(len(found))), tuple(found))

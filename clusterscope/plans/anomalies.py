@@ -46,9 +46,9 @@ def detect_anomalies(spark: SparkSession, tables_dir: str, out_dir: str | None =
         F.avg(x).alias("mean"), F.stddev_pop(x).alias("stddev"), F.min(x).alias("min_value"), F.max(x).alias("max_value"),
     ).write.parquet(f"{run}/summary")
 
-    train = rows.where(kept).select(*FEATURES).persist()
+    train = rows.where(kept).select("line_id", *FEATURES).persist()
     try:
-        centres = fit_seeded(train, FEATURES, k=k, max_iter=max_iter, seed=seed)
+        centres = fit_seeded(train, FEATURES, k=k, max_iter=max_iter, seed=seed, key="line_id")
     finally:
         train.unpersist()
     save_model(centres_frame(spark, centres), f"{run}/centres")

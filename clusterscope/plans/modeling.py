@@ -1,6 +1,6 @@
 """Fitting, refining, saving and exporting k-means models.
 
-Fresh fits use ``pyspark.ml`` k-means with a fixed seed (see
+Fresh fits start from a seeded sample (see
 :func:`clusterscope.operators.kmeans.fit_seeded`); refinements of saved
 models use deterministic assign-and-average steps
 (:func:`clusterscope.operators.kmeans.lloyd`).  Training data is written to
@@ -20,13 +20,10 @@ from clusterscope.operators.stats import sigma_filter
 from clusterscope.operators.versions import latest_versions
 from clusterscope.plans.scoring import CONNECTION_MODEL, POINT_MODEL, model, scorable
 from clusterscope.schemas import FEATURES
-from clusterscope.sources.models import (
-    centres_frame, collect_centres, load_mllib_model, load_model, save_mllib_model, save_model, vector_json, vector_text,
-)
+from clusterscope.sources.models import centres_frame, load_model, save_model, vector_json, vector_text
 from clusterscope.sources.points import parse_point_lines
 
 CENTRE_DECIMALS = 6  # refined 37-feature centres are rounded to this many decimals
-MAX_MODELS = 10_000
 
 
 def centres_table(spark: SparkSession, centres: Centres) -> DataFrame:
@@ -43,21 +40,22 @@ def fit_kmeans_connections(spark: SparkSession, tables_dir: str, out_dir: str |
     """
     folder = out_dir or new_run_dir(spark, "fit_kmeans_connections")
     recs = table(spark, tables_dir, "conn_records").select("conn_id", "ingest_ts", *FEATURES)
-    rows = scorable(latest_versions(recs)).select(*FEATURES)
+    rows = scorable(latest_versions(recs)).select("conn_id", *FEATURES)
     train = materialize(spark, sigma_filter(rows, "src_bytes"), "connection-training")
     try:
-        centres = fit_seeded(train, FEATURES, k=k, max_iter=max_iter, seed=seed)
+        centres = fit_seeded(train, FEATURES, k=k, max_iter=max_iter, seed=seed, key="conn_id")
     finally:
         train.unpersist()
     save_model(centres_table(spark, centres), folder)
     return load_model(spark, folder)
 
 
-def usable_point_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Point lines giving exactly two numbers, as ``line_id, x, y`` (others are set aside)."""
+def point_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every point line as ``line_id, usable, x, y``; usable lines give exactly two numbers."""
     pts = parse_point_lines(table(spark, tables_dir, "point_lines").select("line_id", "line"), keep=["line_id"])
     ok = F.col("features").isNotNull() & (F.size("features") == F.lit(2))
-    return pts.where(ok).select("line_id", F.col("features")[0].alias("x"), F.col("features")[1].alias("y"))
+    return pts.select("line_id", ok.alias("usable"), F.when(ok, F.col("features")[0]).alias("x"),
+                      F.when(ok, F.col("features")[1]).alias("y"))
 
 
 def cluster_points(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -68,18 +66,13 @@ def cluster_points(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     number of lines set aside.
     """
     run = out_dir or new_run_dir(spark, "cluster_points")
-    lines = table(spark, tables_dir, "point_lines").select("line_id", "line")
-    pts = parse_point_lines(lines, keep=["line_id"])
-    ok = F.col("features").isNotNull() & (F.size("features") == F.lit(2))
-    flagged = pts.select("line_id", ok.alias("usable"), F.when(ok, F.col("features")[0]).alias("x"),
-                         F.when(ok, F.col("features")[1]).alias("y"))
-    stored = materialize(spark, flagged, "point-training", f"{run}/points")
+    stored = materialize(spark, point_rows(spark, tables_dir), "point-training", f"{run}/points")
     try:
         usable = stored.where("usable").select("line_id", "x", "y")
         top_rows(usable, 10, [F.col("line_id").asc()], rank="position").write.parquet(f"{run}/first_points")
         set_aside = stored.where(~F.col("usable")).count()
         write_text(spark, f"{run}/set_aside_lines.txt", f"{set_aside}\n")
-        centres = fit_seeded(usable.select("x", "y"), ["x", "y"], k=k, max_iter=max_iter, seed=seed)
+        centres = fit_seeded(usable, ["x", "y"], k=k, max_iter=max_iter, seed=seed, key="line_id")
     finally:
         stored.unpersist()
     save_model(centres_table(spark, centres), f"{run}/model")
@@ -105,7 +98,7 @@ def lloyd_from_saved_centres(spark: SparkSession, tables_dir: str, max_iter: int
 def lloyd_points_from_saved(spark: SparkSession, tables_dir: str, max_iter: int = DEFAULT_MAX_ITER) -> DataFrame:
     """Refine the saved two-dimensional point model on usable point lines."""
     init = model(spark, tables_dir, POINT_MODEL)
-    train = materialize(spark, usable_point_rows(spark, tables_dir).select("x", "y"), "lloyd-points")
+    train = materialize(spark, point_rows(spark, tables_dir).where("usable").select("x", "y"), "lloyd-points")
     try:
         centres = lloyd(train, ["x", "y"], init, max_iter=max_iter)
     finally:
@@ -115,7 +108,7 @@ def lloyd_points_from_saved(spark: SparkSession, tables_dir: str, max_iter: int
 
 def saved_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every saved centre, one row per ``(model_id, cluster_id)``."""
-    mc = table(spark, tables_dir, "model_centers", spread_rows=False)
+    mc = table(spark, tables_dir, "model_centers")
     return mc.select(
         "model_id", F.col("cluster_id").cast("int").alias("cluster_id"), F.col("center").cast("array<double>").alias("center")
     ).dropDuplicates(["model_id", "cluster_id"])
@@ -132,23 +125,13 @@ def save_load_model_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str
     """Write each saved model to its own folder and read the centres back.
 
     All models are written in one job, one folder per ``model_id``; the
-    folder set is never overwritten.  Each model also goes through the
-    ``pyspark.mllib`` ``KMeansModel`` layout, which saves one model at a time,
-    and must come back identical.
+    folder set is never overwritten.  Centre ids may have gaps and stay as
+    they are.
     """
     run = out_dir or new_run_dir(spark, "save_load_model_roundtrip")
     centres = saved_centres(spark, tables_dir)
     centres.repartition("model_id").write.mode("errorifexists").partitionBy("model_id").parquet(f"{run}/models")
     back = spark.read.parquet(f"{run}/models")
-    ids = [r[0] for r in back.select("model_id").distinct().limit(MAX_MODELS + 1).collect()]
-    if len(ids) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} models")
-    for model_id in sorted(ids):
-        saved = collect_centres(back.where(F.col("model_id") == F.lit(model_id)))
-        mllib_folder = f"{run}/mllib/model_id={model_id}"
-        save_mllib_model(spark, saved, mllib_folder)
-        if load_mllib_model(spark, mllib_folder).vectors != saved.vectors:
-            raise AssertionError(f"model {model_id} changed in the MLlib layout")
     return back.select(F.col("model_id").cast("long").alias("model_id"), "cluster_id", "center")
 
 

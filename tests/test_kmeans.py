@@ -91,14 +91,23 @@ def test_empty_training_set_fails_clearly(spark):
         fit_seeded(df, ["v"])
 
 
-def test_compiled_and_vectorised_steps_agree(spark, monkeypatch):
-    from clusterscope.operators import kmeans
-
+def test_fit_does_not_depend_on_partitions(spark):
     rng = np.random.default_rng(9)
-    x = rng.integers(0, 100, size=(400, 4)).astype(float)
-    df = spark.createDataFrame([tuple(map(float, r)) for r in x], "a double, b double, c double, d double")
-    init = Centres((0, 1, 2), (tuple(x[0]), tuple(x[1]), tuple(x[2])))
-    vectorised = lloyd(df, ["a", "b", "c", "d"], init, round_digits=6)
-    monkeypatch.setattr(kmeans, "COMPILED_STEP_BYTES", -1)
-    compiled = lloyd(df, ["a", "b", "c", "d"], init, round_digits=6)
-    assert np.allclose(np.array(vectorised.vectors), np.array(compiled.vectors), rtol=0, atol=1e-6)
+    rows = [(i, *map(float, r)) for i, r in enumerate(rng.lognormal(6, 3, size=(900, 3)).round(2))]
+    df = spark.createDataFrame(rows, "id long, a double, b double, c double")
+    two, seven = (fit_seeded(df.repartition(n), ["a", "b", "c"], k=6, seed=3, key="id") for n in (2, 7))
+    assert two == seven and two.k == 6
+
+
+def test_weights_stand_for_repeated_rows(spark):
+    # Two tight groups: wherever the fit starts, it ends at their weighted means.
+    df = spark.createDataFrame([(0.0, 3), (4.0, 1), (100.0, 1), (104.0, 1)], "v double, w long")
+    assert fit_seeded(df, ["v"], k=2, weight="w").vectors == ((1.0,), (102.0,))
+
+
+def test_large_models_are_scored(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(600, 90)).round(3)
+    centres = Centres(tuple(range(600)), tuple(map(tuple, vectors.tolist())))
+    df = spark.createDataFrame([(i, vectors[i].tolist()) for i in (0, 77, 599)], "id int, v array<double>")
+    assert all(r.id == r.cluster_id and r.distance == 0 for r in assign(df, "v", centres).collect())
