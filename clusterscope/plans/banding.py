@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterscope.catalog import materialize, table
-from clusterscope.functions.numbers import round_half_up
+from clusterscope.functions.numbers import jvm_double_text, parse_number, round_half_up
 from clusterscope.operators.assign import Centres, assign
 from clusterscope.operators.kmeans import DEFAULT_K, DEFAULT_MAX_ITER, initial_band_centres, lloyd
 from clusterscope.operators.reports import ordered_by_min, value_ranges
 from clusterscope.operators.stats import sigma_filter
 from clusterscope.plans import reference_sql as _sql
+from clusterscope.sources.connections import BAD_NUMBER, TOO_FEW_FIELDS, field_text
+from clusterscope.sources.members import SEPARATOR
 from clusterscope.sources.values import usable_values
 
 
@@ -36,21 +38,24 @@ def trimmed_rounded(values: DataFrame, value_col: str = "value") -> DataFrame:
     return kept.withColumn(value_col, round_half_up(value_col))
 
 
+def histogram(values: DataFrame, value_col: str = "value") -> DataFrame:
+    """Each distinct value with the number of its rows, ``w``."""
+    return values.groupBy(value_col).agg(F.count(F.lit(1)).alias("w"))
+
+
 def fit_bands(spark: SparkSession, values: DataFrame, value_col: str = "value", k: int = DEFAULT_K,
               max_iter: int = DEFAULT_MAX_ITER) -> Centres:
     """Fit the deterministic one-dimensional band model on trimmed, rounded values."""
     rounded = trimmed_rounded(values.select(value_col).where(F.col(value_col).isNotNull()), value_col)
-    histogram = materialize(
-        spark, rounded.groupBy(F.col(value_col).alias("v")).agg(F.count(F.lit(1)).alias("w")), "band-training"
-    )
+    train = materialize(spark, histogram(rounded, value_col), "band-training")
     try:
-        lo, hi = histogram.agg(F.min("v"), F.max("v")).first()
+        lo, hi = train.agg(F.min(value_col), F.max(value_col)).first()
         if lo is None:
             raise ValueError("no training value remains after the two-sigma trim")
         init = initial_band_centres(float(lo), float(hi), k)
-        return lloyd(histogram, ["v"], init, max_iter=max_iter, metric="abs", weight="w")
+        return lloyd(train, [value_col], init, max_iter=max_iter, metric="abs", weight="w")
     finally:
-        histogram.unpersist()
+        train.unpersist()
 
 
 def band_ranges(values: DataFrame, centres: Centres, value_col: str = "value") -> DataFrame:
@@ -97,6 +102,13 @@ def round_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return values.select("line_id", "value", round_half_up("value").alias("rounded"))
 
 
+def field4_numbers(lines: DataFrame) -> DataFrame:
+    """Every connection line's field 4 as ``text`` and ``value``, or the ``reason`` it gives no number."""
+    fields = field_text(lines, 4, alias="text").withColumn("value", parse_number("text"))
+    reason = F.when(~F.col("has_field"), F.lit(TOO_FEW_FIELDS)).when(F.col("value").isNull(), F.lit(BAD_NUMBER))
+    return fields.select("line_id", "text", "value", reason.alias("reason"), F.when(reason.isNotNull(), F.col("line")).alias("line"))
+
+
 def _split_usable(spark: SparkSession, parsed: DataFrame, usable: str, folder: str, keep: list[str]) -> DataFrame:
     """Write parsed lines once, partitioned into usable rows and a quarantine; return the usable part."""
     from clusterscope.plans.ingest import QUARANTINE, VALID, _read_partition
@@ -133,7 +145,6 @@ def extract_src_bytes_file(spark: SparkSession, tables_dir: str, single_file: bo
     next to the values as ``malformed_lines.txt``.
     """
     from clusterscope.catalog import new_run_dir, write_text
-    from clusterscope.sources.connections import field_text
     from clusterscope.sources.text import write_lines
 
     run = new_run_dir(spark, "extract_src_bytes_file")
@@ -152,20 +163,19 @@ def preprocess_src_bytes(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Both preprocessing stages: extract field 4 as text, then parse, trim and round.
 
     Writes the extracted text (one per line), a quarantine of lines without a
-    parsable field 4, and the trimmed rounded values (one per line), all in a
-    new folder; refuses to overwrite an existing one.
+    parsable field 4 with reason and original text, and the trimmed rounded
+    values (one per line), all in a new folder; refuses to overwrite an
+    existing one.
     """
-    from clusterscope.catalog import new_run_dir
-    from clusterscope.functions.numbers import parse_number
-    from clusterscope.sources.connections import field_text
+    from clusterscope.catalog import new_run_dir, path_exists
     from clusterscope.sources.text import write_lines
 
     run = out_dir or new_run_dir(spark, "preprocess_src_bytes")
-    lines = table(spark, tables_dir, "conn_lines").select("line_id", "line")
-    fields = field_text(lines, 4, alias="text").where("has_field").select("line_id", "text")
-    parsed = fields.select("line_id", "text", parse_number("text").alias("value"))
+    if path_exists(spark, run):
+        raise FileExistsError(run)
+    parsed = field4_numbers(table(spark, tables_dir, "conn_lines").select("line_id", "line"))
     values = _split_usable(spark, parsed, "value", f"{run}/parsed", ["line_id", "value"])
-    write_lines(spark.read.parquet(f"{run}/parsed"), "text", f"{run}/extracted")
+    write_lines(spark.read.parquet(f"{run}/parsed").where("text is not null"), "text", f"{run}/extracted")
     kept = trimmed_rounded(values, "value")
     kept.write.mode("errorifexists").parquet(f"{run}/kept")
     result = spark.read.parquet(f"{run}/kept")
@@ -177,8 +187,8 @@ def build_band_model(spark: SparkSession, tables_dir: str, out_dir: str | None =
                      k: int = DEFAULT_K, max_iter: int = DEFAULT_MAX_ITER) -> DataFrame:
     """Fit and save a ten-band one-dimensional k-means model on trimmed, rounded values.
 
-    The fit is ``pyspark.ml`` k-means with a fixed seed; centres are numbered
-    in ascending order.  The model folder refuses to be overwritten, and an
+    The fit is seeded and reads each distinct value once, weighted by how often
+    it occurs; centres are numbered in ascending order.  The model folder refuses to be overwritten, and an
     empty training set fails with a clear error.
     """
     from clusterscope.catalog import new_run_dir
@@ -187,69 +197,52 @@ def build_band_model(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
     folder = out_dir or new_run_dir(spark, "build_band_model")
     values = usable_values(value_file(spark, tables_dir), keep=["line_id"])
-    train = materialize(spark, trimmed_rounded(values, "value").select(F.col("value").cast("double").alias("value")),
-                        "band-model-training")
+    train = materialize(spark, histogram(trimmed_rounded(values)), "band-model-training")
     try:
-        centres = fit_seeded(train, ["value"], k=k, max_iter=max_iter)
+        centres = fit_seeded(train, ["value"], k=k, max_iter=max_iter, weight="w")
     finally:
         train.unpersist()
     save_model(centres_frame(spark, centres), folder)
     return load_model(spark, folder).select("cluster_id", F.col("center")[0].alias("center"))
 
 
-def members_by_band(values: DataFrame, centres: Centres, value_col: str = "value") -> DataFrame:
-    """One member line per non-empty band: ``cluster_id, n, line``.
+MEMBER_LINE_VALUES = 1_000
+ROWS_TOGETHER = 10_000  # neighbouring rows whose values may share lines
 
-    A member line lists every value of its band in ascending order (-0.0
-    before 0.0), so the line itself is one string.  The sorting is spread
-    out: rows are range-partitioned on (band, value, sign, tiebreak), each
-    range is sorted and printed within its own task, and a band's line
-    only joins its ranges' texts in range order.  A tiebreak per row lets
-    even a band made of one repeated value split over many tasks.
-    """
-    from clusterscope.functions.numbers import jvm_double_text
-    from clusterscope.sources.members import SEPARATOR
 
-    spark = values.sparkSession
+def member_lines(values: DataFrame, centres: Centres, value_col: str = "value", most: int = MEMBER_LINE_VALUES) -> DataFrame:
+    """Member lines of up to ``most`` values each, as many per band as it needs: ``cluster_id, n, line``.
+
+    Lines are made of neighbouring rows, so each is complete before any row
+    moves and a band of any size is never gathered.
+    """
     assigned = assign(values.select(value_col), [value_col], centres, metric="abs", distance=None)
-    x = F.col(value_col)
-    # Sorting compares -0.0 equal to 0.0; a second key puts -0.0 first.
-    negative_zero_first = F.when((x == F.lit(0.0)) & x.cast("string").startswith("-"), F.lit(0)).otherwise(F.lit(1))
-    keyed = assigned.select("cluster_id", x.alias("v"), negative_zero_first.alias("z"),
-                            F.monotonically_increasing_id().alias("tie"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = keyed.repartitionByRange(parts, "cluster_id", "v", "z", "tie").withColumn("chunk", F.spark_partition_id())
-    # Written once, so the chunk numbers stay fixed for both aggregations below.
-    stored = materialize(spark, ranged.drop("tie"), "member-chunks", cache=False)
-    chunks = stored.groupBy("cluster_id", "chunk").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sort_array(F.collect_list(F.struct("v", "z"))).alias("sorted"),
-    ).select(
-        "cluster_id", "chunk", "n",
-        F.array_join(F.transform("sorted", lambda e: jvm_double_text(e["v"])), ",").alias("text"),
+    together = F.floor(F.monotonically_increasing_id() / ROWS_TOGETHER).alias("__rows")
+    lists = assigned.select("cluster_id", F.col(value_col).alias("v"), together).groupBy("cluster_id", "__rows").agg(
+        F.sort_array(F.collect_list("v")).alias("all")
     )
-    lines = chunks.groupBy("cluster_id").agg(
-        F.sum("n").alias("n"), F.sort_array(F.collect_list(F.struct("chunk", "text"))).alias("parts")
-    )
-    text = F.array_join(F.transform("parts", lambda e: e["text"]), ",")
-    return lines.select(
-        "cluster_id", "n", F.concat(F.col("cluster_id").cast("string"), F.lit(SEPARATOR), text).alias("line")
+    parts = lists.select("cluster_id", F.explode(F.expr(
+        f"transform(sequence(0, (size(all) - 1) div {most}), i -> slice(all, cast(i * {most} + 1 as int), {most}))"
+    )).alias("part"))
+    text = F.array_join(F.transform("part", jvm_double_text), ",")
+    return parts.select(
+        "cluster_id", F.size("part").cast("long").alias("n"),
+        F.concat(F.col("cluster_id").cast("string"), F.lit(SEPARATOR), text).alias("line"),
     )
 
 
-def predict_band_members(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Assign every untrimmed value to the saved band model and write one member line per band."""
+def band_member_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Assign every untrimmed value to the saved band model and write each band as several member lines."""
     from clusterscope.catalog import new_run_dir
     from clusterscope.plans.scoring import BAND_MODEL, model
     from clusterscope.sources.text import write_lines
     from clusterscope.sources.values import parse_value_lines
 
-    run = out_dir or new_run_dir(spark, "predict_band_members")
+    run = out_dir or new_run_dir(spark, "band_member_lines")
     centres = model(spark, tables_dir, BAND_MODEL)
     parsed = parse_value_lines(value_file(spark, tables_dir), keep=["line_id", "line"])
     values = _split_usable(spark, parsed, "value", f"{run}/parsed", ["line_id", "value"])
-    members = members_by_band(values, centres)
-    members.write.mode("errorifexists").parquet(f"{run}/members_table")
+    member_lines(values, centres).write.mode("errorifexists").parquet(f"{run}/members_table")
     result = spark.read.parquet(f"{run}/members_table")
     write_lines(result, "line", f"{run}/members")
     return result
@@ -267,8 +260,6 @@ def line_ranges(lines: DataFrame) -> DataFrame:
 
 def report_text():
     """``ID [n] |~|  MIN , MAX`` with values printed the JVM way."""
-    from clusterscope.functions.numbers import jvm_double_text
-
     return F.concat(
         F.col("cluster_id").cast("string"), F.lit(" ["), F.col("n").cast("string"), F.lit("] |~|  "),
         jvm_double_text("min_value"), F.lit(" , "), jvm_double_text("max_value"),
@@ -302,12 +293,16 @@ def member_ranges_by_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
     from clusterscope.sources.members import valid_member_lines
 
     lines = valid_member_lines(table(spark, tables_dir, "member_lines").select("line_id", "line"), keep=["line_id"])
-    per_line = line_ranges(lines)
-    merged = per_line.groupBy("cluster_id").agg(
+    return merged_ranges(lines).select("cluster_id", "lines", "n", "min_value", "max_value", "position")
+
+
+def merged_ranges(lines: DataFrame) -> DataFrame:
+    """Valid member lines merged by cluster id: lines, values, minimum, maximum and rank by minimum."""
+    merged = line_ranges(lines).groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("n").alias("n"),
         F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"),
     )
-    return ordered_by_min(merged).select("cluster_id", "lines", "n", "min_value", "max_value", "position")
+    return ordered_by_min(merged)
 
 
 # Reference queries (DuckDB), used by the test suite to check the jobs above.
@@ -393,12 +388,11 @@ def _jvm_double_sql(x: str) -> str:
     )
 
 
-BAND_MEMBER_LINES_SQL = f"""
+BAND_VALUE_COUNTS_SQL = f"""
 WITH u AS (SELECT row_number() OVER () AS rid, value FROM ({_USABLE_VALUES})),
      a AS ({_sql.nearest_band('SELECT * FROM u', 'r.value', 501)})
-SELECT cluster_id, count(*) AS n,
-       CAST(cluster_id AS VARCHAR) || '|~|' || string_agg({_jvm_double_sql('value')}, ',' ORDER BY value, CAST(value AS VARCHAR) <> '-0.0') AS line
-FROM a GROUP BY cluster_id"""
+SELECT cluster_id, value, count(*) AS n FROM a GROUP BY cluster_id, value"""
+
 
 def _member_line_ranges() -> str:
     from clusterscope.plans.ingest import MEMBER_LINES_SQL

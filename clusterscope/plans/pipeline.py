@@ -7,9 +7,9 @@ Stages, each writing its own folder before the next one starts:
 2. ``model``: a one-dimensional k-means fit on the training values, saved
    with centre ids.
 3. ``members``: every untrimmed number from stage 1 assigned to its nearest
-   centre, one member line per non-empty band.
-4. ``report``: per member line, the band's count, minimum and maximum,
-   ranked by minimum.
+   centre, as member lines of limited length.
+4. ``report``: the lines merged by id: each band's count, minimum and
+   maximum, ranked by minimum.
 
 Every attempt at a stage writes into its own new attempt folder, and the
 stage is complete only once a ``_COMPLETE`` marker naming that attempt has
@@ -28,8 +28,7 @@ from pyspark.sql import functions as F
 from clusterscope.catalog import materialize, new_run_dir, path_exists, read_text, write_text
 from clusterscope.functions.numbers import parse_number
 from clusterscope.operators.kmeans import DEFAULT_K, DEFAULT_MAX_ITER, fit_seeded
-from clusterscope.operators.reports import ordered_by_min
-from clusterscope.plans.banding import line_ranges, members_by_band, preprocess_src_bytes
+from clusterscope.plans.banding import histogram, member_lines, merged_ranges, preprocess_src_bytes
 from clusterscope.sources.members import valid_member_lines
 from clusterscope.sources.models import centres_frame, collect_centres, load_model, save_model
 from clusterscope.sources.text import read_lines, write_lines
@@ -59,9 +58,9 @@ def _stage_preprocess(spark, tables_dir, attempt, **_):
 
 def _stage_model(spark, tables_dir, attempt, inputs, k, max_iter, seed):
     trimmed = read_lines(spark, f"{inputs['preprocess']}/trimmed").select(F.col("line").cast("double").alias("value"))
-    train = materialize(spark, trimmed, "pipeline-training", f"{attempt}/training")
+    train = materialize(spark, histogram(trimmed), "pipeline-training", f"{attempt}/training")
     try:
-        centres = fit_seeded(train, ["value"], k=k, max_iter=max_iter, seed=seed)
+        centres = fit_seeded(train, ["value"], k=k, max_iter=max_iter, seed=seed, weight="w")
     finally:
         train.unpersist()
     save_model(centres_frame(spark, centres), f"{attempt}/model")
@@ -70,14 +69,13 @@ def _stage_model(spark, tables_dir, attempt, inputs, k, max_iter, seed):
 def _stage_members(spark, tables_dir, attempt, inputs, **_):
     centres = collect_centres(load_model(spark, f"{inputs['model']}/model"))
     numbers = read_lines(spark, f"{inputs['preprocess']}/extracted").select(parse_number("line").alias("value"))
-    members = members_by_band(numbers.where(F.col("value").isNotNull()), centres)
+    members = member_lines(numbers.where(F.col("value").isNotNull()), centres)
     write_lines(members, "line", f"{attempt}/lines")
 
 
 def _stage_report(spark, tables_dir, attempt, inputs, **_):
     lines = read_lines(spark, f"{inputs['members']}/lines", with_id=True)
-    ranges = line_ranges(valid_member_lines(lines, keep=["line_id"]))
-    ordered_by_min(ranges, tie="line_id").write.mode("errorifexists").parquet(f"{attempt}/ranges")
+    merged_ranges(valid_member_lines(lines, keep=["line_id"])).write.mode("errorifexists").parquet(f"{attempt}/ranges")
 
 
 _RUNNERS = {
@@ -110,7 +108,7 @@ def run_band_stages(spark: SparkSession, tables_dir: str, pipeline_dir: str, k:
     return report.select("cluster_id", "n", "min_value", "max_value", "position").orderBy("position")
 
 
-def band_stages_via_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def value_banding_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All four banding stages through files, in a new pipeline folder."""
     return run_band_stages(spark, tables_dir, new_run_dir(spark, "band_stages"))
 

@@ -51,15 +51,19 @@ def test_points_split_on_spaces_only(spark):
     assert rows[8] == [1.0, 2.0, 3.0] and rows[10] == [1.5, 2.0]
 
 
-def test_member_lines_of_a_hot_band_split_over_tasks(spark):
+def test_member_lines_hold_every_value_once(spark):
+    from collections import Counter
+
     from clusterscope.operators.assign import Centres
-    from clusterscope.plans.banding import members_by_band
+    from clusterscope.plans.banding import member_lines
 
     values = [0.0] * 3000 + [-0.0] * 5 + [1.5, 2.0, 1.0e7, 3.0] + [100.0] * 20 + [99.5]
-    df = spark.createDataFrame([(v,) for v in values], "value double").repartition(6)
-    centres = Centres((0, 1), ((0.0,), (100.0,)))
-    got = {r.cluster_id: (r.n, r.line) for r in members_by_band(df, centres).collect()}
-    low = ["-0.0"] * 5 + ["0.0"] * 3000 + ["1.5", "2.0", "3.0"]
-    high = ["99.5"] + ["100.0"] * 20 + ["1.0E7"]
-    assert got[0] == (len(low), "0|~|" + ",".join(low))
-    assert got[1] == (len(high), "1|~|" + ",".join(high))
+    df = spark.createDataFrame([(v,) for v in values], "value double").repartition(2)
+    rows = member_lines(df, Centres((0, 1), ((0.0,), (100.0,)))).collect()
+    held: dict[int, Counter] = {0: Counter(), 1: Counter()}
+    for r in rows:
+        head, body = r.line.split("|~|")
+        assert head == str(r.cluster_id) and 1 <= r.n == len(body.split(",")) <= 1000
+        held[r.cluster_id].update(body.split(","))
+    assert held[0] == {"0.0": 3000, "-0.0": 5, "1.5": 1, "2.0": 1, "3.0": 1}
+    assert held[1] == {"99.5": 1, "100.0": 20, "1.0E7": 1}
