@@ -71,15 +71,17 @@ def jvm_double_text(x: Column | str) -> Column:
 
     Shortest round-trip digits with at least one fractional digit (``181.0``),
     and ``d.dddEn`` for magnitudes of at least 1e7 or below 1e-3 (``1.0E7``).
-    Spark's cast to string follows ``Double.toString``; on JDK 17 that can add
-    a 17th digit for magnitudes of 1e16 and above, so there a 16-digit form is
-    used whenever it reads back as the same double.
+    Spark's cast to string follows ``Double.toString``; JDK 17 can print more
+    digits than needed from 1e16 on, so there the first of 1 to 17 digits that
+    reads back as the same double is used.
     """
     x = _col(x)
-    plain = x.cast("string")
-    sci16 = F.format_string("%.15e", x)
-    mantissa = F.regexp_replace(F.regexp_extract(sci16, r"^(-?[0-9]\.[0-9]*?)0*e", 1), r"\.$", ".0")
-    exponent = F.regexp_extract(sci16, r"e([+-][0-9]+)$", 1).cast("int").cast("string")
-    short16 = F.concat(mantissa, F.lit("E"), exponent)
-    use16 = (F.abs(x) >= F.lit(1e16)) & (sci16.try_cast("double") == x) & (F.length(short16) < F.length(plain))
-    return F.when(use16, short16).otherwise(plain)
+
+    def scientific(digits: int) -> Column:
+        text = F.format_string(f"%.{digits - 1}e", x)
+        mantissa = F.substring_index(text, "e", 1) if digits > 1 else F.concat(F.substring_index(text, "e", 1), F.lit(".0"))
+        exponent = F.substring_index(text, "e", -1).cast("int").cast("string")
+        return F.when(text.try_cast("double") == x, F.concat(mantissa, F.lit("E"), exponent))
+
+    large = (F.abs(x) >= F.lit(1e16)) & (F.abs(x) < F.lit(float("inf")))
+    return F.when(large, F.coalesce(*[scientific(digits) for digits in range(1, 18)])).otherwise(x.cast("string"))

@@ -77,3 +77,18 @@ def test_jvm_double_text(spark):
 def test_number_rule_ignores_lines_it_cannot_parse(spark):
     df = spark.createDataFrame([(None,)], "t string")
     assert df.select(parse_number(F.col("t"))).first()[0] is None
+
+
+def test_large_doubles_print_the_fewest_digits(spark):
+    import random
+
+    draw = random.Random(4)
+    values = [8.624e22, 1e16, 1e23, 5.9e20, 1.7976931348623157e308, 2e9] + [
+        float(f"{draw.choice(['', '-'])}{draw.uniform(1, 10):.{draw.randint(0, 16)}f}e{draw.randint(16, 299)}") for _ in range(400)
+    ]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", jvm_double_text("v").alias("t")).collect()
+    for row in rows:
+        digits, exponent = f"{row.v!r}".replace("e+", "e").split("e") if "e" in f"{row.v!r}" else (None, None)
+        assert float(row.t) == row.v
+        if digits:
+            assert row.t == f"{digits if '.' in digits else digits + '.0'}E{int(exponent)}"
