@@ -15,27 +15,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def table(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
-    """Read table ``name`` from a folder of ``<name>.parquet`` data sets.
-
-    ``spread_rows=False`` is for small lookup tables (sensors, saved models)
-    that are broadcast or collected and gain nothing from more partitions.
-    """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if spread_rows else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan with fewer splits than the cluster has cores one partition per core.
-
-    A table stored as a few large, unsplittable files reads as a few
-    partitions, which would leave most cores idle during parsing and
-    scoring.  Large tables have many splits already and pass unchanged.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` from a folder of ``<name>.parquet`` data sets."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -118,5 +100,5 @@ def materialize(spark: SparkSession, df: DataFrame, job: str, folder: str | None
     """
     folder = folder or new_run_dir(spark, job)
     df.write.mode("errorifexists").parquet(folder)
-    stored = spread(spark.read.parquet(folder))
+    stored = spark.read.parquet(folder)
     return stored.persist(StorageLevel.MEMORY_AND_DISK) if cache else stored

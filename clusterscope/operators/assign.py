@@ -20,9 +20,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest model, in centres x dimensions, compiled into one expression.
-MAX_INLINE_CELLS = 50_000
-
 
 @dataclass(frozen=True)
 class Centres:
@@ -39,10 +36,6 @@ class Centres:
         widths = {len(v) for v in self.vectors}
         if len(widths) != 1:
             raise ValueError(f"centres differ in dimension: {sorted(widths)}")
-        if len(self.ids) * self.dims > MAX_INLINE_CELLS:
-            raise ValueError(
-                f"model of {len(self.ids)} x {self.dims} values exceeds {MAX_INLINE_CELLS} cells"
-            )
 
     @property
     def dims(self) -> int:
@@ -172,28 +165,22 @@ def assign(df: DataFrame, features, centres: Centres, metric: str = "euclidean",
     return out.select(*cols, *extra)
 
 
-def last_feature_gap(features, centres: Centres) -> Column:
-    """Absolute gap on the last feature between a row and its nearest centre.
+def last_feature_gap(last_feature: str, cluster: str, centres: Centres) -> Column:
+    """Absolute gap between a row's last feature and that of its assigned centre.
 
-    The centre is still chosen on all dimensions; only the reported score
-    looks at the last one.
+    The centre is chosen on all dimensions; only the reported score looks at
+    the last one.
     """
-    cols = _cols(features)
-    cid = nearest(cols, centres).getField("cluster_id")
-    last_of = reduce(
-        lambda acc, pair: acc.when(cid == F.lit(int(pair[0])), F.lit(float(pair[1][-1]))),
-        zip(centres.ids[1:], centres.vectors[1:]),
-        F.when(cid == F.lit(int(centres.ids[0])), F.lit(float(centres.vectors[0][-1]))),
-    )
-    return F.abs(cols[-1] - last_of)
+    lasts = F.create_map(*[F.lit(x) for cid, vec in zip(centres.ids, centres.vectors) for x in (int(cid), float(vec[-1]))])
+    return F.abs(F.col(last_feature) - lasts[F.col(cluster)])
 
 
 def write_partitioned_by_cluster(scored: DataFrame, folder: str, spare_bucket: int, cluster: str = "cluster_id") -> None:
     """Write rows laid out by cluster: one folder per cluster id, rows without one in ``spare_bucket``.
 
-    A reader of one cluster then opens only that cluster's files.  The write
-    keeps the rows' existing partitioning, so a large cluster is written by
-    many tasks instead of being gathered into one.
+    A reader of one cluster then opens only that cluster's files.  Rows are
+    rebalanced by bucket first: small buckets end in one file, and adaptive
+    execution splits a large one over many tasks.
     """
     bucket = F.coalesce(F.col(cluster), F.lit(spare_bucket)).cast("int")
-    scored.withColumn("bucket", bucket).write.mode("errorifexists").partitionBy("bucket").parquet(folder)
+    scored.withColumn("bucket", bucket).hint("rebalance", "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(folder)

@@ -59,13 +59,15 @@ def sigma_filter(df: DataFrame, col: str, sigmas: float = SIGMAS, basis: DataFra
 def grouped_sigma_filter(df: DataFrame, group: str, col: str, sigmas: float = SIGMAS) -> DataFrame:
     """The two-sigma trim applied within each group instead of over the table.
 
-    The per-group statistics are one row per group, pre-aggregated map-side,
-    and joined back on the group key.  That side is small, so adaptive
-    execution broadcasts it once its real size is known, and a hot group
-    never lands in a single task.
+    The per-group statistics are one row per group, pre-aggregated map-side
+    and written first, so Spark knows their real size when it plans the join
+    back: it broadcasts a small table, and otherwise splits hot groups.
     """
+    from clusterscope.catalog import materialize
+
     x = F.col(col)
     stats = df.groupBy(group).agg(F.avg(x).alias("__m"), F.stddev_pop(x).alias("__s"))
+    stats = materialize(df.sparkSession, stats, "group-statistics", cache=False)
     lo = F.col("__m") - F.lit(sigmas) * F.col("__s")
     hi = F.col("__m") + F.lit(sigmas) * F.col("__s")
     return (

@@ -44,7 +44,7 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model(spark: SparkSession, tables_dir: str, model_id: int) -> Centres:
-    return load_saved_model(table(spark, tables_dir, "model_centers", spread_rows=False), model_id)
+    return load_saved_model(table(spark, tables_dir, "model_centers"), model_id)
 
 
 def scorable(recs: DataFrame) -> DataFrame:
@@ -52,21 +52,36 @@ def scorable(recs: DataFrame) -> DataFrame:
     return recs.where(all_features_present())
 
 
-# Columns the latest-version jobs use besides the features.
+# Columns the latest-version jobs use besides the score.
 LATEST_KEEP = ["conn_id", "ingest_ts", "sensor_id", "ts", "service"]
 
 
+def score_present(recs: DataFrame, centres: Centres) -> DataFrame:
+    """Add ``cluster_id`` and ``distance``, both null where a feature is null; no row is dropped."""
+    present = all_features_present()
+    best = recs.select("*", nearest(FEATURES, centres).alias("__best"), present.alias("__present"))
+    return best.select(
+        *recs.columns,
+        F.when(F.col("__present"), F.col("__best.cluster_id")).alias("cluster_id"),
+        F.when(F.col("__present"), F.sqrt(F.col("__best.d"))).alias("distance"),
+    )
+
+
 def scored_records(spark: SparkSession, tables_dir: str, model_id: int = CONNECTION_MODEL,
                    latest: bool = False) -> DataFrame:
     """Typed records with ``cluster_id`` and ``distance`` under a saved model.
 
-    With ``latest``, each connection's latest version only; the columns are
-    cut down first, so the reduction shuffles no more than the jobs use.
+    With ``latest``, each connection's latest version only.  Rows are scored
+    as they are read, so the reduction shuffles the score and the few columns
+    the jobs use, never the features; a latest version that lacks a feature
+    is dropped after it has replaced the earlier ones.
     """
     recs = records(spark, tables_dir)
+    centres = model(spark, tables_dir, model_id)
     if latest:
-        recs = latest_versions(recs.select(*LATEST_KEEP, *FEATURES))
-    return assign(scorable(recs), FEATURES, model(spark, tables_dir, model_id))
+        scored = score_present(recs.select(*LATEST_KEEP, *FEATURES), centres)
+        return latest_versions(scored.select(*LATEST_KEEP, "cluster_id", "distance")).where("cluster_id is not null")
+    return assign(scorable(recs), FEATURES, centres)
 
 
 def assign_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,12 +97,9 @@ def centroid_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def last_feature_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The score as first computed: the gap on the last feature to the nearest centre."""
     centres = model(spark, tables_dir, CONNECTION_MODEL)
-    recs = scorable(records(spark, tables_dir))
-    return recs.select(
-        "conn_id", "ingest_ts",
-        nearest(FEATURES, centres).getField("cluster_id").alias("cluster_id"),
-        last_feature_gap(FEATURES, centres).alias("distance"),
-    )
+    assigned = assign(scorable(records(spark, tables_dir)), FEATURES, centres, distance=None)
+    gap = last_feature_gap(FEATURES[-1], "cluster_id", centres)
+    return assigned.select("conn_id", "ingest_ts", "cluster_id", gap.alias("distance"))
 
 
 def cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,29 +169,32 @@ def cluster_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return value_ranges(assigned, "value")
 
 
-def score_connections_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every valid connection line against the 37-feature model.
-
-    One pass writes the scores and the quarantined lines, as two partitions
-    of one folder.
-    """
-    centres = model(spark, tables_dir, CONNECTION_MODEL)
-    lines = table(spark, tables_dir, "conn_lines").select("line_id", "line")
+def scored_lines(lines: DataFrame, centres: Centres) -> DataFrame:
+    """Parsed lines with ``cluster_id`` and ``distance``, or the reason and text of an invalid one, by ``outcome``."""
     parsed = parse_lines(lines, keep=["line_id"])
     # The nearest centre is computed once per line as its own column; its two
     # fields are read in the next projection, so the distance code is
     # generated once rather than once per field.
     parsed = parsed.withColumn("__best", nearest(FEATURES, centres))
     valid = F.col("is_valid")
-    out = parsed.select(
+    return parsed.select(
         "line_id",
         F.when(valid, F.col("__best.cluster_id")).alias("cluster_id"),
         F.when(valid, F.sqrt(F.col("__best.d"))).alias("distance"),
-        "reason",
-        "field_index",
-        F.when(~F.col("is_valid"), F.col("__line")).alias("line"),
-        F.when(F.col("is_valid"), F.lit(VALID)).otherwise(F.lit(QUARANTINE)).alias("outcome"),
+        "reason", "field_index",
+        F.when(~valid, F.col("__line")).alias("line"),
+        F.when(valid, F.lit(VALID)).otherwise(F.lit(QUARANTINE)).alias("outcome"),
     )
+
+
+def score_connections_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every valid connection line against the 37-feature model.
+
+    One pass writes the scores and the quarantined lines, as two partitions
+    of one folder.
+    """
+    centres = model(spark, tables_dir, CONNECTION_MODEL)
+    out = scored_lines(table(spark, tables_dir, "conn_lines").select("line_id", "line"), centres)
     folder = new_run_dir(spark, "score_connections_saved_model")
     out.write.mode("errorifexists").partitionBy("outcome").parquet(folder)
     return spark.read.parquet(folder).where(F.col("outcome") == F.lit(VALID)).select("line_id", "cluster_id", "distance")
@@ -199,8 +214,7 @@ def score_embeddings_fixed_centres(spark: SparkSession, tables_dir: str, k: int
         & (F.size("embedding") == F.lit(centres.dims))
         & F.forall("embedding", lambda v: v.isNotNull())
     )
-    rows = emb.where(ok)
-    return assign(rows, "embedding", centres).select("vec_id", "cluster_id", "distance")
+    return assign(emb.where(ok), array_items("embedding", centres.dims), centres).select("vec_id", "cluster_id", "distance")
 
 
 def assign_points_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,7 +235,7 @@ def sensor_anomaly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_sensor = latest_scored(spark, tables_dir).groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("n"), F.avg("distance").alias("mean_distance"), F.max("distance").alias("max_distance")
     )
-    sensors = table(spark, tables_dir, "sensors", spread_rows=False).select("sensor_id", "site")
+    sensors = table(spark, tables_dir, "sensors").select("sensor_id", "site")
     return per_sensor.join(sensors, on="sensor_id", how="left").select(
         "sensor_id", "site", "n", "mean_distance", "max_distance"
     )
@@ -276,7 +290,7 @@ def sensor_src_bytes_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_pop(x).alias("stddev"),
         F.min(x).alias("min_value"), F.max(x).alias("max_value"),
     )
-    sensors = table(spark, tables_dir, "sensors", spread_rows=False).select("sensor_id", "site")
+    sensors = table(spark, tables_dir, "sensors").select("sensor_id", "site")
     return per_sensor.join(sensors, on="sensor_id", how="left").select(
         "sensor_id", "site", "n", "mean", "stddev", "min_value", "max_value"
     )
@@ -320,7 +334,7 @@ def anomaly_alerts(spark: SparkSession, tables_dir: str, p: float = 0.999) -> Da
         cache=False,
     )
     threshold = scored.select(F.percentile_approx("distance", p, QUANTILE_ACCURACY)).scalar()
-    sensors = table(spark, tables_dir, "sensors", spread_rows=False).select("sensor_id", "site")
+    sensors = table(spark, tables_dir, "sensors").select("sensor_id", "site")
     alerts = scored.where(F.col("distance") > threshold).withColumn("threshold", threshold)
     return alerts.join(sensors, on="sensor_id", how="left").select(
         "conn_id", "sensor_id", "site", "ts", "cluster_id", "distance", "threshold"
@@ -399,27 +413,18 @@ def cluster_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 
     One row per (from_cluster, to_cluster) pair with ``n`` connections, where
     the earliest and latest versions (by ``ingest_ts``) both have all 37
-    features.  Shows which corrections change a connection's cluster.  Both
-    versions come from one map-side reduction per connection.
+    features.  Shows which corrections change a connection's cluster.  Rows
+    are scored as they are read; the reduction carries cluster ids only.
     """
     centres = model(spark, tables_dir, CONNECTION_MODEL)
-    recs = records(spark, tables_dir).select("conn_id", "ingest_ts", *FEATURES)
-    row = F.struct(*FEATURES)
+    recs = score_present(records(spark, tables_dir).select("conn_id", "ingest_ts", *FEATURES), centres)
     ends = recs.groupBy("conn_id").agg(
-        F.count_distinct("ingest_ts").alias("__versions"),
-        F.min_by(row, F.col("ingest_ts")).alias("__first"),
-        F.max_by(row, F.col("ingest_ts")).alias("__last"),
-    ).where(F.col("__versions") > F.lit(1))
-    first = [f"first_{c}" for c in FEATURES]
-    last = [f"last_{c}" for c in FEATURES]
-    flat = ends.select(
-        *[F.col(f"__first.{c}").alias(f) for c, f in zip(FEATURES, first)],
-        *[F.col(f"__last.{c}").alias(f) for c, f in zip(FEATURES, last)],
-    )
-    scored = flat.where(all_features_present(first) & all_features_present(last)).select(
-        nearest(first, centres).getField("cluster_id").alias("from_cluster"),
-        nearest(last, centres).getField("cluster_id").alias("to_cluster"),
+        F.min("ingest_ts").alias("first"), F.max("ingest_ts").alias("last"),
+        # Structs, as min_by and max_by skip null values.
+        F.min_by(F.struct("cluster_id"), F.col("ingest_ts")).getField("cluster_id").alias("from_cluster"),
+        F.max_by(F.struct("cluster_id"), F.col("ingest_ts")).getField("cluster_id").alias("to_cluster"),
     )
+    scored = ends.where("first < last and from_cluster is not null and to_cluster is not null")
     return scored.groupBy("from_cluster", "to_cluster").agg(F.count(F.lit(1)).alias("n"))
 
 

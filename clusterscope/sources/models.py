@@ -5,7 +5,7 @@ models live in a table of many models keyed by ``model_id``; a model folder
 holds one model as Parquet.  Models can also be exported to and imported
 from the layout of ``pyspark.mllib.clustering.KMeansModel``.
 
-Only centres ever reach the Spark driver, and only after a size check.
+Only centres ever reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 
 from clusterscope.catalog import path_exists
 from clusterscope.functions.numbers import jvm_double_text
-from clusterscope.operators.assign import MAX_INLINE_CELLS, Centres
-
-MAX_CENTRES = 10_000
+from clusterscope.operators.assign import Centres
 
 
 def centres_from_rows(rows) -> Centres:
@@ -26,17 +24,12 @@ def centres_from_rows(rows) -> Centres:
 
 
 def collect_centres(model: DataFrame, id_col: str = "cluster_id", center_col: str = "center") -> Centres:
-    """Bring a model's centres to the driver, refusing oversized models."""
-    rows = model.select(id_col, center_col).limit(MAX_CENTRES + 1).collect()
-    if len(rows) > MAX_CENTRES:
-        raise ValueError(f"model has more than {MAX_CENTRES} centres")
+    """Bring a model's centres to the driver."""
+    rows = model.select(id_col, center_col).collect()
     if not rows:
         raise ValueError("model has no centres")
     if any(r[1] is None for r in rows):
         raise ValueError("model has a null centre")
-    cells = len(rows) * max(len(r[1]) for r in rows)
-    if cells > MAX_INLINE_CELLS:
-        raise ValueError(f"model of {cells} values is too large to inline")
     return centres_from_rows([(r[0], r[1]) for r in rows])
 
 

@@ -12,10 +12,8 @@ restarts where it left off without losing or repeating rows.
   the checkpoint; after each batch the full counts are committed as a new
   snapshot of the counts table.
 * Hourly counts must replace a connection's earlier version when a later
-  one arrives, possibly days late.  A streaming aggregation keyed by
-  connection keeps each one's latest version in the checkpointed state and
-  appends the versions each batch changed to a log; the counts keep each
-  connection's newest logged version.
+  one arrives, possibly days late.  Each batch appends its scored versions to
+  a log; the counts keep each connection's newest logged version.
 """
 
 from __future__ import annotations
@@ -28,6 +26,7 @@ from pyspark.sql import functions as F
 from clusterscope.catalog import new_run_dir
 from clusterscope.operators.assign import Centres, nearest
 from clusterscope.plans.ingest import QUARANTINE, VALID
+from clusterscope.plans.scoring import scored_lines
 from clusterscope.schemas import FEATURES, RECORD_FIELDS
 from clusterscope.sources.connections import all_features_present, parse_lines
 from clusterscope.sources.models import load_saved_model
@@ -47,22 +46,13 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def _source(spark: SparkSession, path: str, files_per_batch: int | None, spread: bool = False) -> DataFrame:
-    """A streaming read of Parquet files under ``path``.
-
-    A source that is a single file cannot be split by the reader; with
-    ``spread`` (for row-heavy work such as parsing) its rows are spread over
-    the cores.  Folders of many files are read as they come.
-    """
+def _source(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
+    """A streaming read of Parquet files under ``path``."""
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).format("parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    location = stream_path(spark, path)
-    stream = reader.load(location)
-    if spread and location != path:
-        stream = stream.repartition(spark.sparkContext.defaultParallelism)
-    return stream
+    return reader.load(stream_path(spark, path))
 
 
 def _run_available(query_writer, checkpoint: str):
@@ -80,7 +70,7 @@ def ingest_lines_stream(spark: SparkSession, source: str, sink: str, checkpoint:
 
     Returns the typed valid rows from the sink folder.
     """
-    lines = _source(spark, source, files_per_batch, spread=True).select("line_id", "line")
+    lines = _source(spark, source, files_per_batch).select("line_id", "line")
     parsed = parse_lines(lines, keep=["line_id"])
     out = parsed.select(
         "line_id",
@@ -96,25 +86,22 @@ def ingest_lines_stream(spark: SparkSession, source: str, sink: str, checkpoint:
 def score_lines_stream(spark: SparkSession, source: str, centres: Centres, sink: str, checkpoint: str,
                        files_per_batch: int | None = None) -> DataFrame:
     """Score connection lines arriving in ``source`` against ``centres`` (loaded once)."""
-    lines = _source(spark, source, files_per_batch, spread=True).select("line_id", "line")
-    parsed = parse_lines(lines, keep=["line_id"])
-    # The nearest centre is computed once per line as its own column; its two
-    # fields are read in the next projection, so the distance code is
-    # generated once rather than once per field.
-    parsed = parsed.withColumn("__best", nearest(FEATURES, centres))
-    valid = F.col("is_valid")
-    out = parsed.select(
-        "line_id",
-        F.when(valid, F.col("__best.cluster_id")).alias("cluster_id"),
-        F.when(valid, F.sqrt(F.col("__best.d"))).alias("distance"),
-        "reason", "field_index",
-        F.when(~F.col("is_valid"), F.col("__line")).alias("line"),
-        F.when(F.col("is_valid"), F.lit(VALID)).otherwise(F.lit(QUARANTINE)).alias("outcome"),
-    )
+    lines = _source(spark, source, files_per_batch).select("line_id", "line")
+    out = scored_lines(lines, centres)
     _run_available(out.writeStream.format("parquet").partitionBy("outcome").option("path", sink), checkpoint)
     return spark.read.parquet(sink).where(F.col("outcome") == F.lit(VALID)).select("line_id", "cluster_id", "distance")
 
 
+def _committed(spark: SparkSession, folder: str, batch_id: int) -> bool:
+    """Whether one batch's snapshot finished writing; looks at that batch's folder alone."""
+    jvm = spark.sparkContext._jvm
+    batch_dir = jvm.org.apache.hadoop.fs.Path(f"{folder}/batch={batch_id}")
+    fs = batch_dir.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(batch_dir) and any(
+        fs.exists(jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")) for attempt in fs.listStatus(batch_dir)
+    )
+
+
 def _committed_snapshots(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
     """``(batch, path)`` of snapshot folders that finished writing, ascending by batch."""
     jvm = spark.sparkContext._jvm
@@ -143,8 +130,7 @@ def _commit_snapshot(folder: str):
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if any(b == batch_id for b, _ in _committed_snapshots(spark, folder)):
+        if _committed(batch.sparkSession, folder, batch_id):
             return
         batch.write.mode("errorifexists").parquet(f"{folder}/batch={batch_id}/attempt-{uuid.uuid4().hex}")
 
@@ -181,11 +167,9 @@ def hourly_cluster_counts_stream(spark: SparkSession, source: str, centres: Cent
                                  checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Latest-version connections per event-time hour and nearest centre, from a stream.
 
-    A streaming aggregation keyed by ``conn_id`` keeps each connection's
-    latest version (greatest ``ingest_ts``) in the checkpointed state and, in
-    update mode, emits the connections a batch touched with their current
-    latest version.  Those rows are appended to the ``latest`` log; the
-    counts read the log, keep each connection's newest entry and count it
+    Each batch scores its own rows and appends them, four columns wide, to
+    the ``latest`` log, so a batch costs what it brings and no state grows.
+    The counts read the log, keep each connection's newest entry and count it
     once, so a correction that arrives days later replaces the version it
     corrects, and an older or repeated delivery changes nothing.
     """
@@ -193,14 +177,11 @@ def hourly_cluster_counts_stream(spark: SparkSession, source: str, centres: Cent
     hour = F.floor(F.unix_micros("ts") / F.lit(3_600_000_000)) * F.lit(3_600_000_000)
     versions = recs.select(
         "conn_id",
-        F.struct(
-            F.unix_micros("ingest_ts").alias("ingest_us"),
-            hour.cast("long").alias("hour_us"),
-            F.when(all_features_present(), nearest(FEATURES, centres).getField("cluster_id")).alias("cluster_id"),
-        ).alias("v"),
+        F.unix_micros("ingest_ts").alias("ingest_us"),
+        hour.cast("long").alias("hour_us"),
+        F.when(all_features_present(), nearest(FEATURES, centres).getField("cluster_id")).alias("cluster_id"),
     )
-    newest = versions.groupBy("conn_id").agg(F.max_by("v", F.col("v.ingest_us")).alias("v"))
-    writer = newest.select("conn_id", "v.*").writeStream.outputMode("update").foreachBatch(_commit_snapshot(latest))
+    writer = versions.writeStream.outputMode("append").foreachBatch(_commit_snapshot(latest))
     _run_available(writer, checkpoint)
     log = all_snapshots(spark, latest, "conn_id long, ingest_us long, hour_us long, cluster_id int")
     current = log.groupBy("conn_id").agg(F.max_by(F.struct("hour_us", "cluster_id"), F.col("ingest_us")).alias("v"))

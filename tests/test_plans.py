@@ -13,7 +13,7 @@ def plan(df) -> str:
 def test_scoring_stays_in_the_jvm(spark, tables):
     text = plan(scoring.centroid_distance(spark, tables))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
-    # Scoring adds no keyed shuffle; at most the scan is spread over the cores.
+    # Scoring adds no shuffle.
     assert "hashpartitioning" not in text and "rangepartitioning" not in text
 
 
@@ -46,3 +46,16 @@ def test_band_ranges_have_no_python(spark, tables):
 def test_flagship_band_report_gathers_no_lists_and_runs_no_python(spark, tables):
     text = plan(banding.band_report_fused(spark, tables))
     assert "collect_list" not in text and "Python" not in text
+
+
+def test_latest_version_jobs_shuffle_scores_not_features(spark, tables):
+    jobs = [scoring.sensor_anomaly_summary, scoring.daily_cluster_mix, scoring.cluster_transition_counts]
+    for job in jobs:
+        text = plan(job(spark, tables))
+        above = text[: text.index("hashpartitioning(conn_id")]
+        assert "dst_host_count" not in above and "partial_" in text
+
+
+def test_last_feature_score_computes_distances_once(spark, tables):
+    text = plan(scoring.last_feature_distance(spark, tables))
+    assert text.count("least(") == 1

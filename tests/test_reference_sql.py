@@ -38,7 +38,6 @@ CASES = {
     "trim_round_value_file": (banding.trim_round_value_file, banding.TRIMMED_ROUNDED_VALUES_SQL),
     "sigma_filter_values": (banding.sigma_filter_values, banding.TRIMMED_VALUES_SQL),
     "round_values": (banding.round_values, banding.ROUNDED_VALUES_SQL),
-    "predict_band_members": (banding.predict_band_members, banding.BAND_MEMBER_LINES_SQL),
     "range_report": (banding.range_report, banding.LINE_RANGE_REPORT_SQL),
     "member_ranges_by_cluster": (banding.member_ranges_by_cluster, banding.CLUSTER_MEMBER_RANGES_SQL),
     "export_model_centers": (modeling.export_model_centers, modeling.CENTRE_EXPORT_SQL),
@@ -71,6 +70,7 @@ CASES = {
     "point_counts_events": (profiling.point_counts_events, profiling.EVENT_POINT_COUNTS_SQL),
     "geo_distance": (geo.geo_distance, geo.ENDPOINT_DISTANCES_SQL),
     "sensor_pair_distances": (geo.sensor_pair_distances, geo.SENSOR_PAIR_METRES_SQL),
+    "sensors_within_radius": (geo.sensors_within_radius, geo.SENSORS_NEAR_ENDS_SQL),
     "stream_ingest_connection_lines": (streaming.stream_ingest_connection_lines, ingest.VALID_LINES_SQL),
     "stream_score_connections": (streaming.stream_score_connections, scoring.LINE_SCORES_SQL),
     "stream_cluster_sizes": (streaming.stream_cluster_sizes, streaming.STREAMED_CLUSTER_SIZES_SQL),

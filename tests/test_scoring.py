@@ -19,7 +19,7 @@ def points(spark):
 
 
 def test_assignment_and_scores(points):
-    scored = assign(points, ["x", "y"], CENTRES).withColumn("gap", last_feature_gap(["x", "y"], CENTRES))
+    scored = assign(points, ["x", "y"], CENTRES).withColumn("gap", last_feature_gap("y", "cluster_id", CENTRES))
     got = {r.id: (r.cluster_id, r.distance, r.gap) for r in scored.collect()}
     assert got == {1: (0, 5.0, 4.0), 2: (0, 5.0, 4.0), 3: (0, 5.0, 0.0), 4: (1, 1.0, 1.0), 5: (1, 100.0, 0.0)}
 
