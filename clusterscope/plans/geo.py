@@ -64,7 +64,7 @@ def sensors_within_radius(spark: SparkSession, tables_dir: str, metres: float =
     located = "lon between -180 and 180 and lat between -90 and 90"
     across = 360 // CELL_DEGREES
     ends = table(spark, tables_dir, "endpoint_pairs").selectExpr(
-        "pair_id", "inline(array(struct('src' as side, src_lon as lon, src_lat as lat), struct('dst', dst_lon, dst_lat)))"
+        "pair_id", "inline(array(struct('src' as side, src_lon as lon, src_lat as lat), struct('dst' as side, dst_lon as lon, dst_lat as lat)))"
     ).where(located)
     ends = ends.selectExpr("*", f"cast(floor((lat + 90) / {CELL_DEGREES}) as int) * {across} + "
                                 f"pmod(cast(floor((lon + 180) / {CELL_DEGREES}) as int), {across}) as cell")

@@ -18,7 +18,9 @@ from clusterscope.operators.reports import top_rows, vector_counts
 from clusterscope.operators.stats import inside_sigma
 from clusterscope.plans import reference_sql as _sql
 from clusterscope.schemas import FEATURES, RECORD_FIELDS
-from clusterscope.sources.connections import parse_lines, parsed_feature_vector, quarantine, rows_where, typed_records
+from clusterscope.sources.connections import (
+    parse_lines, parsed_feature_vector, quarantine, rows_where, typed_records, valid_or_fail,
+)
 from clusterscope.sources.members import parse_member_lines
 from clusterscope.sources.points import parse_point_lines
 from clusterscope.sources.values import parse_value_lines
@@ -190,6 +192,39 @@ def parse_member_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_partition(spark, f"{folder}/outcome={VALID}", parsed).select("line_id", "cluster_id", "members")
 
 
+def load_connection_files(lines: DataFrame, folder: str, strict: bool = False) -> DataFrame:
+    """Load connection lines (``file_name, line_no, line_id, line``) all or nothing for each file.
+
+    Lines of files without a bad line go to a typed table at
+    ``folder/records``; a refused file leaves none there.  Returns one row
+    per file with its first bad line.  ``strict`` fails at a bad line, naming
+    file and line, and then no table is written at all.
+    """
+    keep = ["file_name", "line_no", "line_id"]
+    parsed = parse_lines(lines.select(*keep, "line"), keep=keep)
+    if strict:
+        rows_where(parsed, valid_or_fail("file_name", "line_no"), [*keep, *RECORD_FIELDS]) \
+            .write.mode("errorifexists").parquet(f"{folder}/records")
+        files = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
+        return files.selectExpr("file_name", "lines", "true as accepted", "cast(null as int) as first_bad_line", "cast(null as string) as reason")
+    parsed.drop("__line", "__features").write.mode("errorifexists").parquet(f"{folder}/parsed")
+    stored = lines.sparkSession.read.parquet(f"{folder}/parsed")
+    files = stored.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.min(F.when(~F.col("is_valid"), F.struct("line_no", "line_id", "reason"))).alias("bad")
+    )
+    files.selectExpr("file_name", "lines", "bad is null as accepted", "bad.line_no as first_bad_line", "bad.reason as reason") \
+        .write.mode("errorifexists").parquet(f"{folder}/files")
+    files = lines.sparkSession.read.parquet(f"{folder}/files")
+    stored.join(files.where("accepted").select("file_name"), "file_name", "left_semi").select(*keep, *RECORD_FIELDS) \
+        .write.mode("errorifexists").parquet(f"{folder}/records")
+    return files
+
+
+def strict_file_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load each connection file only if all its lines are valid; name the first bad line of the others."""
+    return load_connection_files(connection_lines(spark, tables_dir), out_dir or new_run_dir(spark, "strict_file_load"))
+
+
 # Reference queries (DuckDB), used by the test suite to check the jobs above.
 
 VALID_LINES_SQL = f"SELECT line_id, {_sql.typed_columns()} FROM ({_sql.parsed_lines()}) WHERE valid"
@@ -242,3 +277,12 @@ SELECT line_id, CAST(id_text AS INTEGER) AS cluster_id, members FROM (
   FROM member_lines
 ) WHERE has_sep AND regexp_full_match(id_text, '-?[0-9]+') AND TRY_CAST(id_text AS INTEGER) IS NOT NULL
   AND list_position(list_transform(members, lambda v: v IS NULL), true) IS NULL"""
+
+STRICT_FILES_SQL = f"""
+WITH p AS (SELECT c.file_name, c.line_no, c.line_id, l.valid, len(string_split(c.line, ',')) AS fields
+           FROM conn_lines c JOIN ({_sql.parsed_lines()}) l ON l.line_id = c.line_id),
+     b AS (SELECT file_name, line_no, fields FROM p WHERE NOT valid
+           QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY line_no, line_id) = 1)
+SELECT p.file_name, count(*) AS lines, any_value(b.line_no) IS NULL AS accepted, any_value(b.line_no) AS first_bad_line,
+       CASE WHEN any_value(b.fields) < 41 THEN 'too_few_fields' WHEN any_value(b.fields) >= 41 THEN 'bad_number' END AS reason
+FROM p LEFT JOIN b ON b.file_name = p.file_name GROUP BY p.file_name"""

@@ -89,6 +89,12 @@ def rows_where(parsed: DataFrame, condition: Column, columns: list) -> DataFrame
     return parsed.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))
 
 
+def valid_or_fail(*place: str) -> Column:
+    """True for a valid line of :func:`parse_lines`; an invalid one fails the job, naming its ``place`` columns."""
+    where = F.concat_ws(", ", *[F.concat(F.lit(f"{c} "), F.col(c).cast("string")) for c in place])
+    return F.when(F.col("is_valid"), F.lit(True)).otherwise(F.raise_error(F.concat(F.lit("bad connection line: "), where, F.lit(": "), F.col("reason"))))
+
+
 def typed_records(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """The valid lines of :func:`parse_lines` as typed records."""
     return rows_where(parsed, F.col("is_valid"), [*keep, *RECORD_FIELDS])
@@ -129,14 +135,18 @@ def extract_field(lines: DataFrame, index: int = 4, line_col: str = "line") -> D
     return field_text(lines, index, line_col, alias="field").where("has_field").drop("has_field")
 
 
-def read_connections(spark, path: str) -> tuple[DataFrame, DataFrame]:
+def read_connections(spark, path: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """Read headerless comma-separated connection files into typed records and a quarantine.
 
+    With ``strict``, reading the records fails at a bad line instead.
+
     Returns ``(records, rejected)``: records carry ``line_id`` and the 42
     named columns; rejected lines carry ``line_id``, ``reason``,
     ``field_index`` and the original ``line``.
     """
     from clusterscope.sources.text import read_lines
 
-    parsed = parse_lines(read_lines(spark, path, with_id=True), keep=["line_id"])
-    return typed_records(parsed, ["line_id"]), quarantine(parsed, ["line_id"])
+    lines = read_lines(spark, path, with_id=True).withColumn("file_name", F.input_file_name())
+    parsed = parse_lines(lines, keep=["line_id", "file_name"])
+    valid = valid_or_fail("file_name", "line_id") if strict else F.col("is_valid")
+    return rows_where(parsed, valid, ["line_id", *RECORD_FIELDS]), quarantine(parsed, ["line_id"])

@@ -13,7 +13,7 @@ import math
 import duckdb
 import pytest
 
-from clusterscope.plans import banding, geo, ingest, modeling, profiling, scoring
+from clusterscope.plans import banding, geo, ingest, investigation, modeling, profiling, scoring
 from clusterscope.streaming import jobs as streaming
 from tests.conftest import data_dir
 
@@ -70,6 +70,10 @@ CASES = {
     "point_counts_events": (profiling.point_counts_events, profiling.EVENT_POINT_COUNTS_SQL),
     "geo_distance": (geo.geo_distance, geo.ENDPOINT_DISTANCES_SQL),
     "sensor_pair_distances": (geo.sensor_pair_distances, geo.SENSOR_PAIR_METRES_SQL),
+    "strict_file_load": (ingest.strict_file_load, ingest.STRICT_FILES_SQL),
+    "anomaly_incidents": (investigation.anomaly_incidents, investigation.INCIDENTS_SQL),
+    "infer_missing_status": (investigation.infer_missing_status, investigation.INFERRED_STATUS_SQL),
+    "explain_anomaly_scores": (investigation.explain_anomaly_scores, investigation.TOP_FEATURES_SQL),
     "sensors_within_radius": (geo.sensors_within_radius, geo.SENSORS_NEAR_ENDS_SQL),
     "stream_ingest_connection_lines": (streaming.stream_ingest_connection_lines, ingest.VALID_LINES_SQL),
     "stream_score_connections": (streaming.stream_score_connections, scoring.LINE_SCORES_SQL),
