@@ -11,16 +11,18 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import read_table
+from .common import read_table, slices
 
 SPACES = bytes(32 if chr(i) in string.punctuation else i for i in range(256))
 STEP = 16  # words from one window to the next
+WIDTHS = (2, 5)  # steps in a window, for short and for long items
 BLOCK = 2_000  # benchmark items that are searched for at once
 
 
@@ -56,39 +58,48 @@ class Index:
         self.lengths = np.linalg.norm(points, axis=1)
         self.points = (points / np.maximum(self.lengths, 1e-9)[:, None]).T
 
-    def leaks(self, text: str | None, least_cosine: float, least_share: float) -> Iterator[tuple[int, float, int, int]]:
-        """(item, share of its words found in order, first and last word of the window) for each leaked item."""
-        numbers = np.fromiter((self.vocabulary.get(word, -1) for word in words_of(text)), np.int32)
-        place = np.flatnonzero(numbers >= 0)
-        place = place[self.weights[numbers[place]] > 0]
+    def leaks(self, texts: list[str | None], least_cosine: float, least_share: float) -> Iterator[tuple[int, int, float, int, int]]:
+        """(row, item, share of its words found in order, first and last word of the window) for each leaked item.
+
+        The texts are laid end to end, each from a full step on and with room between them, so that all their
+        windows are projected and compared at once.
+        """
+        get = self.vocabulary.get
+        numbers = [np.fromiter(map(get, words, repeat(-1)), np.int32, len(words)) for words in map(words_of, texts)]
+        steps_each = np.array([-(-len(own) // STEP) + max(WIDTHS) for own in numbers])
+        first_step = np.cumsum(steps_each) - steps_each
+        known = [np.flatnonzero(own >= 0) for own in numbers]
+        place = np.concatenate([at + start * STEP for at, start in zip(known, first_step, strict=True)])
+        word = np.concatenate([own[at] for own, at in zip(numbers, known, strict=True)])
+        telling = self.weights[word] > 0
+        place, word = place[telling], word[telling]
         if not len(place):
             return
         steps, starts = np.unique(place // STEP, return_index=True)
-        parts = np.add.reduceat(self.projection[numbers[place]], starts, axis=0)
-        best: dict[int, tuple[float, int, int]] = {}
-        tried: set[tuple[int, int]] = set()
-        for width in (2, 4, 8):  # steps in a window
-            first = np.unique(np.concatenate([steps - k for k in range(width)]))
-            points = np.zeros((len(first), parts.shape[1]), np.float32)
-            for k in range(width):
-                at = np.searchsorted(steps, first + k)
-                held = (at < len(steps)) & (steps[np.minimum(at, len(steps) - 1)] == first + k)
-                points[held] += parts[at[held]]
-            sizes = np.linalg.norm(points, axis=1)
-            along = points @ self.points
-            rows, found = np.nonzero((along >= least_cosine * sizes[:, None]) & (along >= least_share * self.lengths / 2))
-            for row, item in zip(rows.tolist(), found.tolist(), strict=True):
-                start, stop = max(0, int(first[row]) * STEP - STEP), int(first[row] + width) * STEP + STEP
-                if (item, start) in tried or best.get(item, (0,))[0] == 1:
+        sums = np.zeros((int(steps_each.sum()) + 1, self.projection.shape[1]), np.float32)
+        sums[steps] = np.add.reduceat(self.projection[word], starts, axis=0)
+        best: dict[tuple[int, int], tuple[float, int, int]] = {}
+        for width in WIDTHS:
+            points = sum(sums[k : len(sums) - width + k] for k in range(width))
+            sizes = np.sqrt(np.einsum("ij,ij->i", points, points))
+            some = np.flatnonzero(sizes >= least_share / 2 * self.lengths.min())
+            along = points[some] @ self.points
+            rows, found = np.nonzero((along >= least_cosine * sizes[some, None]) & (along >= least_share / 2 * self.lengths))
+            for step, item in zip(some[rows].tolist(), found.tolist(), strict=True):
+                row = int(np.searchsorted(first_step, step, "right")) - 1
+                if best.get((row, item), (0,))[0] == 1:
                     continue
-                tried.add((item, start))
-                own = self.words[item]
-                kept = common_subsequence(own, numbers[start:stop].tolist())
+                start = max(0, (step - int(first_step[row]) - 1) * STEP)
+                stop = start + (width + 2) * STEP
+                own, window = self.words[item], numbers[row][start:stop].tolist()
+                if sum(map(set(window).__contains__, own)) < least_share * len(own):
+                    continue  # in whatever order, too few of its words
+                kept = common_subsequence(own, window)
                 share, answer = kept.mean(), kept[-max(1, len(own) // 4) :].mean()
-                if share >= least_share and answer >= least_share / 2 and share > best.get(item, (0,))[0]:
-                    best[item] = float(share), start, min(stop, len(numbers)) - 1
-        for item, match in best.items():
-            yield self.ids[item], *match
+                if share >= least_share and answer >= least_share / 2 and share > best.get((row, item), (0,))[0]:
+                    best[row, item] = float(share), start, min(stop, len(numbers[row])) - 1
+        for (row, item), match in best.items():
+            yield row, self.ids[item], *match
 
 
 def latent_axes(rows: DataFrame, columns: int, rank: int, rounds: int = 2) -> np.ndarray:
@@ -136,7 +147,20 @@ def document_frequencies(docs: DataFrame, vocabulary: dict[bytes, int]) -> tuple
     return counts[:-1], int(counts[-1])
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 256, least_cosine: float = 0.45,
+def word_weights(found: np.ndarray, total: int, items: list[list[int]]) -> np.ndarray:
+    """Inverse document frequencies of the words that tell items apart; zero for the others.
+
+    Those are words in up to a thirtieth of all texts and, so that every item can be found, the eight rarest
+    of each item.
+    """
+    telling = found * 30 <= total
+    for words in items:
+        own = np.unique(words)
+        telling[own[np.argsort(found[own], kind="stable")[:8]]] = True
+    return np.where(telling, np.log((total + 1) / (found + 1)) + 0.1, 0.0)
+
+
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 256, least_cosine: float = 0.4,
                     least_share: float = 0.6) -> DataFrame:
     """(doc_id, item_id, share, first_word, last_word) for every benchmark item a document holds.
 
@@ -153,21 +177,20 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 256, leas
     def search() -> DataFrame:
         vocabulary = {word: i for i, word in enumerate(sorted({word for _, words in block for word in words}))}
         found, total = document_frequencies(docs, vocabulary)
-        weights = np.maximum(np.log((total + 1) / (found + 1)) - np.log(10), 0)  # words of a tenth of all texts tell nothing
-        if not weights.any():
-            weights = np.ones(len(vocabulary))
+        weights = word_weights(found, total, [[vocabulary[word] for word in words] for _, words in block])
         rows = [(own.tolist(), (weights[own] * times).tolist()) for own, times in (np.unique([vocabulary[w] for w in words], return_counts=True) for _, words in block)]
         matrix = spark.createDataFrame(rows, "places array<long>, values array<double>")
         index = spark.sparkContext.broadcast(Index(block, vocabulary, weights, latent_axes(matrix, len(vocabulary), min(rank, len(vocabulary)))))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            names = ["doc_id", "item_id", "share", "first_word", "last_word"]
             for batch in batches:
-                rows = [(i, *leak) for i, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True)
-                        for leak in index.value.leaks(text.as_py(), least_cosine, least_share)]
-                if rows:
-                    names = ["doc_id", "item_id", "share", "first_word", "last_word"]
-                    kinds = [batch.schema.field(0).type, None, pa.float64(), pa.int32(), pa.int32()]
-                    yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
+                for part in slices(batch, 1 << 20):
+                    found = list(index.value.leaks(part.column(1).to_pylist(), least_cosine, least_share))
+                    if found:
+                        rows, items, shares, first, last = zip(*found, strict=True)
+                        columns = [part.column(0).take(pa.array(rows)), pa.array(items), pa.array(shares), pa.array(first, pa.int32()), pa.array(last, pa.int32())]
+                        yield pa.RecordBatch.from_arrays(columns, names)
 
         return docs.select("doc_id", "text").mapInArrow(run, schema)
 
