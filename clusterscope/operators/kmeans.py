@@ -80,25 +80,34 @@ def _step(train: DataFrame, features: list[str], centres: Centres, weight: str |
     return partial.groupBy("__cid").agg(*[F.expr(e) for e in _sums(features)])
 
 
-def starting_centres(sample: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Up to ``k`` distinct rows of the sample, each drawn with odds by its weight and squared distance to those before."""
+def starting_centres(sample: np.ndarray, weights: np.ndarray, k: int, seed: int, given: np.ndarray) -> np.ndarray:
+    """The given centres and further rows of the sample, up to ``k`` in all.
+
+    Each row is drawn with odds by its weight and its squared distance to the centres before it.
+    """
     draw = np.random.default_rng(seed)
-    odds, chosen = weights.astype(float), []
-    nearest = np.full(len(sample), np.inf)
+    chosen = list(given)
+    odds, nearest = weights.astype(float), np.full(len(sample), np.inf)
+    for centre in chosen:
+        nearest = np.minimum(nearest, ((sample - centre) ** 2).sum(axis=1))
+        odds = weights * nearest
     while len(chosen) < k and odds.sum() > 0:
-        chosen.append(int(np.searchsorted(np.cumsum(odds), draw.random() * odds.sum(), side="right").clip(0, len(sample) - 1)))
-        nearest = np.minimum(nearest, ((sample - sample[chosen[-1]]) ** 2).sum(axis=1))
+        at = np.searchsorted(np.cumsum(odds), draw.random() * odds.sum(), side="right").clip(0, len(sample) - 1)
+        chosen.append(sample[at])
+        nearest = np.minimum(nearest, ((sample - sample[at]) ** 2).sum(axis=1))
         odds = weights * nearest
-    return sample[chosen]
+    return np.array(chosen)
 
 
 def fit_seeded(train: DataFrame, features: list[str], k: int = DEFAULT_K, max_iter: int = DEFAULT_MAX_ITER,
-               seed: int = DEFAULT_SEED, key: str | None = None, weight: str | None = None) -> Centres:
+               seed: int = DEFAULT_SEED, key: str | None = None, weight: str | None = None,
+               given: Centres | None = None) -> Centres:
     """Fit Euclidean k-means from a seed, the same on any partitioning.
 
     ``key`` names a column that tells rows apart (default: the features), by
     whose hash the sample for the starting centres is drawn; ``weight`` a column of row
-    multiplicities.  Returns at most ``k`` distinct centres numbered 0.. in
+    multiplicities.  The fit starts from the ``given`` centres, if any, and
+    draws only the others, so it is no worse than they are.  Returns at most ``k`` distinct centres numbered 0.. in
     lexicographic order, within the range of the data.  Fewer come back when
     the data has fewer distinct points.  Raises ``ValueError`` when there is
     no training row.
@@ -109,7 +118,7 @@ def fit_seeded(train: DataFrame, features: list[str], k: int = DEFAULT_K, max_it
     sample = np.array([tuple(r)[:-1] for r in rows.orderBy("__order", *features).limit(SEED_ROWS).collect()], dtype=float)
     if not len(sample):
         raise ValueError("no training rows remain: cannot fit k-means")
-    start = starting_centres(sample[:, :-1], sample[:, -1], k, seed)
+    start = starting_centres(sample[:, :-1], sample[:, -1], k, seed, np.array(given.vectors if given else []))
     init = Centres(tuple(range(len(start))), tuple(map(tuple, start.tolist())))
     fitted = lloyd(train, features, init, max_iter=max_iter, weight=weight, round_digits=FIT_DECIMALS)
     ends = train.agg(*[F.min(c).cast("double") for c in features], *[F.max(c).cast("double") for c in features]).first()
