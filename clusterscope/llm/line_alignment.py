@@ -131,7 +131,8 @@ def shared_line_blocks(docs: DataFrame, least_words: int = 10, id_col: str = "do
     first = lines.groupBy("hash").agg(
         F.min(F.struct("doc_id", "line", "once")).alias("first"), F.max("doc_id").alias("last")
     ).where("first.doc_id < last")
-    first = first.selectExpr("hash", "first.doc_id as earlier", "first.line as earlier_line", "first.once as earlier_once")
+    # Written, so that the join deals both sides anew and can split a line that many documents have.
+    first = scratch.write(first.selectExpr("hash", "first.doc_id as earlier", "first.line as earlier_line", "first.once as earlier_once"))
     shared = lines.join(first, "hash").where("earlier < doc_id").select(
         "doc_id", "earlier", "line", "earlier_line", "words", F.expr("once and earlier_once").alias("once")
     )
