@@ -46,10 +46,13 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[int, np.ndarray] = {}
     for batch in batches:
         for kind, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            own = counts.setdefault(kind, np.zeros(1 << SLOT_BITS, np.int32))
+            if kind not in counts:
+                counts[kind] = np.zeros(1 << SLOT_BITS, np.int32)
+            own = counts[kind]
             pieces = list(expression_slots(text.as_py()))
             if pieces:
-                own[np.unique(np.concatenate(pieces))] += 1
+                slots = np.sort(np.concatenate(pieces))
+                own[slots[np.r_[True, slots[1:] != slots[:-1]]]] += 1  # once a text
     for kind, own in counts.items():
         yield _blocks({(kind, i): part for i, part in enumerate(own.reshape(BLOCKS, -1)) if part.any()})
 
