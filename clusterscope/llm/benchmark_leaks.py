@@ -122,8 +122,10 @@ def latent_axes(rows: DataFrame, columns: int, rank: int, rounds: int = 2) -> np
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(list(total[used]), pa.list_(pa.float64()))], ["place", "part"])
 
         directions = np.zeros((columns, rank))
-        for row in rows.mapInArrow(multiply, "place long, part array<double>").toLocalIterator():
-            directions[row["place"]] += row["part"]
+        parts = rows.mapInArrow(multiply, "place long, part array<double>").toArrow().combine_chunks()
+        if len(parts):
+            sums = parts["part"].combine_chunks().flatten().to_numpy().reshape(-1, rank)
+            np.add.at(directions, parts["place"].to_numpy(), sums)
     return np.linalg.qr(directions)[0]
 
 

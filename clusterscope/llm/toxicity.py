@@ -70,7 +70,7 @@ def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for kind, block, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             total[kind, block] += np.frombuffer(counts, np.int32)
-    yield _blocks(total)
+    yield _blocks({key: counts.astype(np.float32) for key, counts in total.items()})
 
 
 def likelihood_ratios(counts: np.ndarray) -> np.ndarray:
@@ -119,8 +119,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, label_col: str = "toxic"
     counted = docs.select(F.lit(CORPUS).alias("kind"), "text").unionAll(sample.where("not calibrates").select("label", "text"))
     blocks = counted.mapInArrow(_count, "kind int, block int, counts binary").repartition("kind", "block")
     counts = np.zeros((3, BLOCKS, (1 << SLOT_BITS) // BLOCKS))
-    for row in blocks.mapInArrow(_add, "kind int, block int, counts binary").toLocalIterator():
-        counts[row["kind"], row["block"]] = np.frombuffer(row["counts"], np.int64)
+    for batch in blocks.mapInArrow(_add, "kind int, block int, counts binary").toArrow().to_batches():
+        for kind, block, total in zip(*batch.columns, strict=True):
+            counts[kind.as_py(), block.as_py()] = np.frombuffer(total.as_py(), np.float32)
     ratios = likelihood_ratios(counts.reshape(3, -1))
     known = _mean_ratios(sample.where("calibrates").select("label", "text"), context.broadcast((ratios, None)), "label int, score double").toArrow()
     calibration = Calibration(known["score"].to_numpy(), known["label"].to_numpy())
