@@ -85,6 +85,23 @@ def test_repeated_blocks_leave_the_later_document(spark):
     assert got == {1: texts[1], 2: "Own words of two.\nShort", 3: "Short\nOwn words of three.\n\n"}
 
 
+def test_runs_of_short_lines_are_found_wherever_their_lines_stood_first(spark):
+    short = [f"short line {i}" for i in range(6)]
+    common = ["else", "end", "begin", "return it", "for all", "do", "loop", "if so", "or not"]
+    texts = {i: f"{line}\nown words of {i}" for i, line in enumerate(short)}
+    texts |= {10 + i: f"{line}\nown words of {10 + i}" for i, line in enumerate(common * 20)}
+    texts[300] = "\n".join(["Start of it", *short, "End of it"])
+    texts[301] = "\n".join(["Another start", *short, "Another end"])
+    texts[302] = "\n".join(common)
+    texts[303] = "\n".join(["Begins anew", *common[:5], "", *common[5:], "ends anew"])
+    texts[304] = "\n".join(["one rare line", "two rare lines", "changed here", "three rare lines", "four rare lines"])
+    texts[305] = "\n".join(["one rare line", "two rare lines", "and changed there", "three rare lines", "four rare lines"])
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_alignment.remove_shared_lines(table).collect()}
+    cut = {301: "Another start\nAnother end", 303: "Begins anew\nends anew", 305: "and changed there"}
+    assert got == texts | cut
+
+
 def test_code_lengths_follow_the_definition():
     """Escapes from context to context, byte by byte, as a plain loop."""
     samples = {"a": ["abracadabra", "abba"], "b": ["bobobo", "cab"]}
