@@ -2,9 +2,9 @@
 
 Passages are compared by the TF-IDF weights of their words in the leading directions of the benchmark's own
 passages, found by a distributed randomised singular value decomposition.  A document's windows are
-projected and compared by cosine, so reworded and reordered passages are found as well.  A candidate
-counts as a leak if enough of the item's words follow each other in the document, its end included,
-where an answer stands.
+projected and compared by cosine, so reworded and reordered passages are found as well.  A long item is
+searched for by its passages; each one found tells where the whole item would stand.  A candidate counts as a
+leak if enough of the whole item's words follow each other there, its end included, where an answer stands.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ from .common import read_table, slices
 SPACES = bytes(32 if chr(i) in string.punctuation else i for i in range(256))
 STEP = 16  # words from one window to the next
 WIDTHS = (2, 5)  # steps in a window, for short and for long items
-BLOCK = 2_000  # benchmark items that are searched for at once
+LONG = 80  # words from which on an item is searched for by passages
+PASSAGE = 64  # most words in such a passage
+BLOCK = 2_000  # passages of benchmark items that are searched for at once
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -31,18 +33,29 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().translate(SPACES).split()
 
 
+def passages(words: list) -> list[tuple[int, list]]:
+    """(first word, words) of the parts by which an item is searched for: the whole item unless it is long."""
+    count = 1 if len(words) <= LONG else -(-len(words) // PASSAGE)
+    ends = [i * len(words) // count for i in range(count + 1)]
+    return [(start, words[start:stop]) for start, stop in zip(ends, ends[1:])]
+
+
 def common_subsequence(item: list, text: list) -> np.ndarray:
     """For each word of ``item``, whether it belongs to its longest common subsequence with ``text``."""
-    best = np.zeros((len(item) + 1, len(text) + 1), np.int16)
     codes = np.array(text)
-    for i, word in enumerate(item):
-        best[i + 1, 1:] = np.maximum.accumulate(np.where(codes == word, best[i, :-1] + 1, best[i, 1:]))
+    best = np.zeros(len(text) + 1, np.int32)
+    longer, rises = [], []  # for each word, as bits: where it lengthens the subsequence, and where that grows along the text
+    for word in item:
+        before, best = best, np.zeros_like(best)
+        best[1:] = np.maximum.accumulate(np.where(codes == word, before[:-1] + 1, before[1:]))
+        longer.append(np.packbits(best > before))
+        rises.append(np.packbits(best[1:] > best[:-1]))
     kept = np.zeros(len(item), bool)
     at = len(text)
-    for i in range(len(item), 0, -1):
-        if best[i, at] > best[i - 1, at]:
-            kept[i - 1] = True
-            at = int(np.argmax(best[i, : at + 1] == best[i, at])) - 1
+    for i in range(len(item) - 1, -1, -1):
+        if longer[i][at >> 3] >> (7 - (at & 7)) & 1:
+            kept[i] = True
+            at = int(np.flatnonzero(np.unpackbits(rises[i], count=at))[-1])
     return kept
 
 
@@ -54,7 +67,9 @@ class Index:
         self.words = [[vocabulary[word] for word in words] for _, words in items]
         self.vocabulary, self.weights = vocabulary, weights
         self.projection = (axes * weights[:, None]).astype(np.float32)
-        points = np.stack([self.projection[words].sum(axis=0) for words in self.words])
+        parts = [(item, start, part) for item, words in enumerate(self.words) for start, part in passages(words)]
+        self.places = [(item, start) for item, start, _ in parts]
+        points = np.stack([self.projection[part].sum(axis=0) for _, _, part in parts])
         self.lengths = np.linalg.norm(points, axis=1)
         self.points = (points / np.maximum(self.lengths, 1e-9)[:, None]).T
 
@@ -79,19 +94,29 @@ class Index:
         sums = np.zeros((int(steps_each.sum()) + 1, self.projection.shape[1]), np.float32)
         sums[steps] = np.add.reduceat(self.projection[word], starts, axis=0)
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
+        compared: set[tuple[int, int, int]] = set()
         for width in WIDTHS:
             points = sum(sums[k : len(sums) - width + k] for k in range(width))
             sizes = np.sqrt(np.einsum("ij,ij->i", points, points))
             some = np.flatnonzero(sizes >= least_share / 2 * self.lengths.min())
             along = points[some] @ self.points
             rows, found = np.nonzero((along >= least_cosine * sizes[some, None]) & (along >= least_share / 2 * self.lengths))
-            for step, item in zip(some[rows].tolist(), found.tolist(), strict=True):
+            for step, place in zip(some[rows].tolist(), found.tolist(), strict=True):
                 row = int(np.searchsorted(first_step, step, "right")) - 1
+                item, offset = self.places[place]
                 if best.get((row, item), (0,))[0] == 1:
                     continue
                 start = max(0, (step - int(first_step[row]) - 1) * STEP)
                 stop = start + (width + 2) * STEP
-                own, window = self.words[item], numbers[row][start:stop].tolist()
+                own = self.words[item]
+                if len(own) > LONG:  # its passages point to about the same start, which is compared once
+                    grid, room = len(own) // 8, len(own) // 4 + PASSAGE
+                    origin = ((step - int(first_step[row])) * STEP - offset) // grid * grid
+                    if (row, item, origin) in compared:
+                        continue
+                    compared.add((row, item, origin))
+                    start, stop = max(0, origin - room), origin + grid + len(own) + room
+                window = numbers[row][start:stop].tolist()
                 if sum(map(set(window).__contains__, own)) < least_share * len(own):
                     continue  # in whatever order, too few of its words
                 kept = common_subsequence(own, window)
@@ -149,14 +174,14 @@ def document_frequencies(docs: DataFrame, vocabulary: dict[bytes, int]) -> tuple
     return counts[:-1], int(counts[-1])
 
 
-def word_weights(found: np.ndarray, total: int, items: list[list[int]]) -> np.ndarray:
+def word_weights(found: np.ndarray, total: int, parts: list[list[int]]) -> np.ndarray:
     """Inverse document frequencies of the words that tell items apart; zero for the others.
 
-    Those are words in up to a thirtieth of all texts and, so that every item can be found, the eight rarest
-    of each item.
+    Those are words in up to a thirtieth of all texts and, so that every passage can be found, the eight rarest
+    of each.
     """
     telling = found * 30 <= total
-    for words in items:
+    for words in parts:
         own = np.unique(words)
         telling[own[np.argsort(found[own], kind="stable")[:8]]] = True
     return np.where(telling, np.log((total + 1) / (found + 1)) + 0.1, 0.0)
@@ -175,12 +200,14 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 256, leas
     schema = f"doc_id {kind}, item_id {item_kind}, share double, first_word int, last_word int"
     result = spark.createDataFrame([], schema)
     block: list[tuple[int, list[bytes]]] = []
+    size = 0
 
     def search() -> DataFrame:
         vocabulary = {word: i for i, word in enumerate(sorted({word for _, words in block for word in words}))}
         found, total = document_frequencies(docs, vocabulary)
-        weights = word_weights(found, total, [[vocabulary[word] for word in words] for _, words in block])
-        rows = [(own.tolist(), (weights[own] * times).tolist()) for own, times in (np.unique([vocabulary[w] for w in words], return_counts=True) for _, words in block)]
+        parts = [[vocabulary[word] for word in part] for _, words in block for _, part in passages(words)]
+        weights = word_weights(found, total, parts)
+        rows = [(own.tolist(), (weights[own] * times).tolist()) for own, times in (np.unique(part, return_counts=True) for part in parts)]
         matrix = spark.createDataFrame(rows, "places array<long>, values array<double>")
         index = spark.sparkContext.broadcast(Index(block, vocabulary, weights, latent_axes(matrix, len(vocabulary), min(rank, len(vocabulary)))))
 
@@ -199,8 +226,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 256, leas
     for row in benchmark.select("item_id", "text").toLocalIterator():
         if words := words_of(row["text"]):
             block.append((row["item_id"], words))
-        if len(block) == BLOCK:
-            result, block = result.unionAll(search()), []
+            size += len(passages(words))
+        if size >= BLOCK:
+            result, block, size = result.unionAll(search()), [], 0
     return result.unionAll(search()) if block else result
 
 

@@ -165,6 +165,21 @@ def test_leaks_are_found_reworded_and_clean_texts_are_not(spark):
     assert got == {(i, i) for i in range(20)}
 
 
+def test_long_items_are_compared_as_a_whole(spark):
+    draw = random.Random(12)
+    vocabulary = [f"w{draw.getrandbits(20):x}" for _ in range(3_000)]
+    items = [draw.choices(vocabulary, k=size) for size in (85, 190, 400, 1_500)]
+    texts = [draw.choices(vocabulary, k=700) for _ in range(60)]
+    for i, item in enumerate(items):
+        texts[i][300:300] = item
+        texts[10 + i] = ["other" if at % 6 == 0 else word for at, word in enumerate(item)]
+        texts[20 + i][100:100] = item[: len(item) // 2]  # too little of it
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.share for r in benchmark_leaks.benchmark_leaks(docs, table).collect()}
+    assert got.keys() == {(i + k, i) for i in range(4) for k in (0, 10)} and all(got[i, i] == 1 for i in range(4))
+
+
 def test_common_subsequence():
     assert benchmark_leaks.common_subsequence([1, 2, 3, 4], [9, 1, 3, 9, 4, 2]).tolist() == [True, False, True, True]
     assert benchmark_leaks.common_subsequence([1, 1], [1]).sum() == 1 and not benchmark_leaks.common_subsequence([1], []).any()
