@@ -1,17 +1,20 @@
 """Licence scan: texts and lines that are a known licence or licence notice, word for word.
 
 Known and scanned texts are brought to one canonical form (case, punctuation, white space, copyright
-lines, equivalent spellings) and compared by digest.  All of it is Spark SQL.
+lines, equivalent spellings; for whole texts also titles and the names of those who license) and compared by
+digest.  All of it is Spark SQL.  Longer licences are files of ``licence_texts``, named by SPDX identifier.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import read_table
 
-#: Licence texts and the notices that grant a licence in one line, by SPDX identifier.
+#: Short licence texts and the notices that grant a licence in one line, by SPDX identifier.
 KNOWN = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -47,6 +50,17 @@ THIS SOFTWARE."""),
 EQUIVALENT = [
     ("licence", "license"), ("sub license", "sublicense"), ("organisation", "organization"),
     ("non infringement", "noninfringement"), ("merchantibility", "merchantability"), ("copyright owner", "copyright holder"),
+    ("https", "http"),
+]
+
+#: What differs between copies of one licence, as patterns in whole canonical texts, and what stands for it.
+VARIABLE = [
+    (r"^(?:(?:this software is released under )?(?:the )?(?:(?:mit|isc|x11|zlib|boost software|(?:new |modified |simplified |revised )?bsd|bsd [023] clause|[023] clause bsd)"
+     r" license(?: (?:mit|isc|zlib|bsd(?: [023] clause)?))?|all rights reserved) )+", ""),
+    (r"\b(?:[1-4]|[a-d]|o) (?=redistributions? |neither the name|the names? of |the origin of |altered source |this notice may )", ""),
+    (r"neither the names? of .{1,200}? nor the names? of (?:its|their|any|other|the)? ?contributors", "neither name nor contributors"),
+    (r"this software is provided by .{1,200}? as is", "this software is provided as is"),
+    (r"in no event shall .{1,200}? be liable", "in no event shall they be liable"),
 ]
 
 COPYRIGHT_LINE = r"(?m)^\W*(?:copyright|©|\(c\))(?!\s+(?:notice|holder|owner|law)).*$"
@@ -62,6 +76,25 @@ def canonical_lines(text: Column) -> Column:
     return F.split(plain, " ?\n ?")
 
 
+def whole_form(lines: Column) -> Column:
+    """One canonical form of a whole text, whoever licenses by it and with or without a title."""
+    text = F.trim(F.array_join(F.filter(lines, lambda line: F.trim(line) != ""), " "))
+    text = F.regexp_replace(text, " +", " ")
+    for pattern, chosen in VARIABLE:
+        text = F.regexp_replace(text, pattern, chosen)
+    return text
+
+
+def known_licences() -> list[tuple[str, str]]:
+    """(licence, text) of all known texts and notices; a text with instructions after its terms also without them."""
+    known = list(KNOWN)
+    for path in sorted((Path(__file__).parent / "licence_texts").glob("*.txt")):
+        text = path.read_text(encoding="utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        known += [(path.stem, version) for version in dict.fromkeys([text, terms + end, terms])]
+    return known
+
+
 def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, licence, whole_text, lines): the known licences each document states.
 
@@ -69,7 +102,7 @@ def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     whole is that licence, ``lines`` how many of its lines are.  Documents without one, null and empty texts
     give no row; repeated rows of a doc_id add up, null ids count as one document.  Other columns are ignored.
     """
-    whole = F.trim(F.array_join(F.filter("lines", lambda line: line != ""), " "))
+    whole = whole_form(F.col("lines"))
     forms = known.select("licence", canonical_lines(F.col("text")).alias("lines")).select("licence", whole.alias("form"))
     forms = forms.where("form <> ''")
     digests = forms.select(F.sha2("form", 256).alias("digest"), "licence").distinct()
@@ -80,7 +113,7 @@ def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
         F.transform("lines", lambda line: F.struct(F.lit(False).alias("whole_text"), F.trim(line).alias("part"))),
     )
     fitting = F.filter(parts, lambda part: F.length(part["part"]).isin(lengths))  # texts of another length differ
-    found = rows.select("doc_id", F.inline(fitting)).withColumn("digest", F.sha2("part", 256)).join(digests, "digest")
+    found = rows.select("doc_id", F.inline(fitting)).withColumn("digest", F.sha2("part", 256)).join(F.broadcast(digests), "digest")
     return found.groupBy("doc_id", "licence").agg(
         F.max("whole_text").alias("whole_text"), F.count(F.when(~F.col("whole_text"), 1)).alias("lines")
     )
@@ -88,4 +121,4 @@ def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
 
 def document_licences(spark, tables_dir: str) -> DataFrame:
     """Known licences and licence notices in every text of ``documents``."""
-    return find_licences(read_table(spark, tables_dir, "documents"), spark.createDataFrame(KNOWN, "licence string, text string"))
+    return find_licences(read_table(spark, tables_dir, "documents"), spark.createDataFrame(known_licences(), "licence string, text string"))

@@ -149,6 +149,24 @@ def test_licences_in_other_spelling_and_layout(spark):
     assert got == {(1, "MIT", True, 0), (2, "Apache-2.0", False, 2)}
 
 
+def test_licence_files_with_their_usual_titles_and_names(spark):
+    known = licences.known_licences()
+    full = {name: max((text for licence, text in known if licence == name), key=len) for name, _ in known}
+    bsd = full["BSD-3-Clause"]
+    texts = {name: full[name] for name in ("Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "BSD-2-Clause")}
+    rows = [(name, text) for name, text in texts.items()] + [
+        ("MIT", "MIT License\n\nCopyright (c) 2020 Some Body\n\n" + full["MIT"]),  # holders here are made up for the test
+        ("MIT", "The MIT License (MIT)\n=====================\n\nCopyright © 2020 Some Body\n\n" + full["MIT"]),
+        ("ISC", "The ISC License\n\nCopyright (c) Some Body\n\n" + full["ISC"]),
+        ("Apache-2.0", full["Apache-2.0"].split("   APPENDIX")[0]),
+        ("BSD-3-Clause", bsd[bsd.index("Redistribution") :].replace("the copyright holder nor", "Some University nor").replace("* R", "1. R")),
+        ("", "MIT License\n\n" + full["MIT"].replace("without restriction", "with restrictions")),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = licences.find_licences(docs, spark.createDataFrame(known, "licence string, text string"))
+    assert {(r.doc_id, r.licence) for r in found.where("whole_text").collect()} == {(i, name) for i, (name, _) in enumerate(rows) if name}
+
+
 def test_leaks_are_found_reworded_and_clean_texts_are_not(spark):
     draw = random.Random(8)
     vocabulary = [f"w{draw.getrandbits(20):x}" for _ in range(3_000)]
