@@ -20,7 +20,9 @@ from clusterscope.operators.stats import sigma_filter
 from clusterscope.operators.versions import latest_versions
 from clusterscope.plans.scoring import CONNECTION_MODEL, POINT_MODEL, model, scorable
 from clusterscope.schemas import FEATURES
-from clusterscope.sources.models import centres_frame, load_model, save_model, vector_json, vector_text
+from clusterscope.sources.models import (
+    centres_frame, load_mllib_models, load_model, save_mllib_models, save_model, vector_json, vector_text,
+)
 from clusterscope.sources.points import parse_point_lines
 
 CENTRE_DECIMALS = 6  # refined 37-feature centres are rounded to this many decimals
@@ -126,13 +128,20 @@ def save_load_model_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str
 
     All models are written in one job, one folder per ``model_id``; the
     folder set is never overwritten.  Centre ids may have gaps and stay as
-    they are.
+    they are.  The models are also exported to the ``pyspark.mllib`` layout,
+    read from it again and must come back identical.
     """
     run = out_dir or new_run_dir(spark, "save_load_model_roundtrip")
     centres = saved_centres(spark, tables_dir)
     centres.repartition("model_id").write.mode("errorifexists").partitionBy("model_id").parquet(f"{run}/models")
     back = spark.read.parquet(f"{run}/models")
-    return back.select(F.col("model_id").cast("long").alias("model_id"), "cluster_id", "center")
+    back = back.select(F.col("model_id").cast("long").alias("model_id"), "cluster_id", "center")
+    save_mllib_models(back, f"{run}/mllib")
+    imported = load_mllib_models(spark, f"{run}/mllib").withColumnRenamed("center", "imported")
+    changed = back.join(imported, ["model_id", "cluster_id"], "full").where("not (center <=> imported)").first()
+    if changed:
+        raise AssertionError(f"model {changed.model_id} changed in the MLlib layout")
+    return back
 
 
 # Reference queries (DuckDB), used by the test suite to check the jobs above.

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterscope.catalog import path_exists
+from clusterscope.catalog import _fs, path_exists
 from clusterscope.functions.numbers import jvm_double_text
 from clusterscope.operators.assign import Centres
 
@@ -89,6 +89,45 @@ def load_mllib_model(spark: SparkSession, folder: str) -> Centres:
     return Centres(tuple(range(len(model.clusterCenters))), tuple(tuple(float(x) for x in c) for c in model.clusterCenters))
 
 
+def save_mllib_models(models: DataFrame, folder: str) -> None:
+    """Export every model of ``(model_id, cluster_id, center)`` in the ``KMeansModel`` layout; never overwrites.
+
+    Each model gets the folder ``model_id=<id>``, which ``KMeansModel.load`` reads.  All are written by two
+    jobs, however many there are; only their folders are then put in place one by one.  Centre ids stay as
+    they are, gaps included; ``KMeansModel`` itself numbers centres by their order.
+    """
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.mllib.util import MLUtils
+
+    spark = models.sparkSession
+    if path_exists(spark, folder):
+        raise FileExistsError(folder)
+    points = models.select("model_id", F.col("cluster_id").cast("int").alias("id"), array_to_vector("center").alias("point"))
+    points = MLUtils.convertVectorColumnsFromML(points, "point")
+    metadata = models.groupBy("model_id").agg(F.to_json(F.struct(
+        F.lit("org.apache.spark.mllib.clustering.KMeansModel").alias("class"), F.lit("2.0").alias("version"),
+        F.count("*").cast("int").alias("k"), F.lit("euclidean").alias("distanceMeasure"), F.lit(0.0).alias("trainingCost"),
+    )).alias("value"))
+    points.repartition("model_id").write.partitionBy("model_id").parquet(f"{folder}/_parts/data")
+    metadata.write.partitionBy("model_id").text(f"{folder}/_parts/metadata")
+    for part in ("data", "metadata"):
+        fs, written = _fs(spark, f"{folder}/_parts/{part}")
+        for status in fs.listStatus(written):
+            if status.isDirectory():
+                _, model = _fs(spark, f"{folder}/{status.getPath().getName()}")
+                fs.mkdirs(model)
+                if not fs.rename(status.getPath(), _fs(spark, f"{model.toString()}/{part}")[1]):
+                    raise OSError(f"could not put {part} of {model.toString()} in place")
+
+
+def load_mllib_models(spark: SparkSession, folder: str) -> DataFrame:
+    """``(model_id, cluster_id, center)`` of all models written by :func:`save_mllib_models`."""
+    from pyspark.ml.functions import vector_to_array
+
+    rows = spark.read.option("basePath", folder).parquet(f"{folder}/model_id=*/data")
+    return rows.select(F.col("model_id").cast("long").alias("model_id"), F.col("id").alias("cluster_id"), vector_to_array("point").alias("center"))
+
+
 def vector_json(center: str = "center"):
     """``{"type":1,"values":[...]}``: a dense vector's JSON, values printed the JVM way."""
     values = F.array_join(F.transform(F.col(center), lambda v: jvm_double_text(v)), ",")
