@@ -13,6 +13,7 @@ cut from the later document; the first holder keeps its own.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
@@ -27,6 +28,13 @@ from .common import Scratch, read_table, whole_runs
 
 
 RARE = 16  # a line found up to so many times pairs all its documents
+#: Letters of scripts that put no spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Japanese, Chinese.
+UNSPACED = re.compile(r"[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
+def word_count(line: str) -> int:
+    """Words between single spaces; where a script has none, two letters count as a word."""
+    return line.count(" ") + 1 + (0 if line.isascii() else len(UNSPACED.findall(line)) // 2)
 
 
 def shortest_runs(words: list[int], least_words: int) -> set[tuple[int, int]]:
@@ -48,7 +56,7 @@ def document_lines(text: str | None, least_words: int) -> Iterator[tuple[int, in
     lines = [(number, " ".join(line.split())) for number, line in enumerate((text or "").lower().split("\n"))]
     lines = [(number, line) for number, line in lines if line]
     times = Counter(line for _, line in lines)
-    words = [line.count(" ") + 1 for _, line in lines]
+    words = [word_count(line) for _, line in lines]
     for place, (number, line) in enumerate(lines):
         yield xxhash.xxh64_intdigest(line) - (1 << 63), place, place, number, number, words[place], times[line] == 1
     for first, last in shortest_runs(words, least_words):

@@ -102,6 +102,15 @@ def test_runs_of_short_lines_are_found_wherever_their_lines_stood_first(spark):
     assert got == texts | cut
 
 
+def test_long_lines_without_spaces_are_cut(spark):
+    lines = ["这是一个很长的段落它没有任何空格但是包含了许多词语所以应该被删除", "これは空白のない長い段落ですが多くの言葉を含んでいます", "短い行"]
+    texts = {1: "\n".join(["one", lines[0], "1", "", "", lines[1], "2", "", "", lines[2]])}
+    texts |= {2: f"two\n{lines[0]}\nown", 3: f"three\n{lines[1]}\nown", 4: f"four\n{lines[2]}\nown"}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_alignment.remove_shared_lines(table).collect()}
+    assert got == texts | {2: "two\nown", 3: "three\nown"}
+
+
 def test_code_lengths_follow_the_definition():
     """Escapes from context to context, byte by byte, as a plain loop."""
     samples = {"a": ["abracadabra", "abba"], "b": ["bobobo", "cab"]}
