@@ -98,13 +98,20 @@ class ContextTrees:
 
 
 def learn_languages(docs: DataFrame, texts_each: int = 400, characters: int = 2_000) -> ContextTrees | None:
-    """Trees from the start of up to ``texts_each`` texts of every ``lang``, chosen by a hash of their id."""
+    """Trees from up to ``texts_each`` texts of every ``lang``, chosen by a hash of their id.
+
+    A text of more than ``characters`` gives that many in four pieces, one from each quarter at a hashed place, so
+    openings that many texts share do not stand for their language.
+    """
     first = Window.partitionBy("lang").orderBy("rank", "doc_id")
     ids = docs.where("lang is not null and length(text) > 0").select("doc_id", "lang", F.xxhash64("doc_id").alias("rank"))
     ids = ids.withColumn("place", F.row_number().over(first)).where(F.col("place") <= texts_each).select("doc_id").distinct()
     rows = docs.where("lang is not null and length(text) > 0").join(F.broadcast(ids), "doc_id")
+    size = characters // 4
+    pieces = F.expr(f"""if(length(text) <= {characters}, array(text), transform(sequence(0, 3), i -> substring(
+        text, cast(i * (length(text) div 4) + pmod(xxhash64(doc_id, i), length(text) div 4 - {size - 1}) + 1 as int), {size})))""")
     samples: dict[str, list[str]] = {}
-    for row in rows.select("doc_id", "lang", F.substring("text", 1, characters).alias("text")).orderBy("doc_id", "text").toArrow().to_pylist():
+    for row in rows.select("doc_id", "lang", F.explode(pieces).alias("text")).orderBy("doc_id", "text").toArrow().to_pylist():
         samples.setdefault(row["lang"], []).append(row["text"])
     return ContextTrees(samples) if samples else None
 

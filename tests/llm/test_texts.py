@@ -145,6 +145,16 @@ def test_languages_are_told_apart(spark):
     assert all(got[i].lang_pred == lang and 0 < got[i].score <= 1 for i, _, lang in rows)
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    words = {"de": "der hund und die katze mit haus welches", "en": "the cat and dog with house where that"}
+    opening = "zqx qzx xxq zzq " * 150  # made up for the test: the same start in every text
+    draw = random.Random(13)
+    rows = [(i, opening + " ".join(draw.choices(words[lang].split(), k=3_000)), lang) for i, lang in enumerate([*words] * 10)]
+    trees = language.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = spark.createDataFrame([(1, "die katze und der hund"), (2, "the dog and that cat")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language.identify_languages(texts, trees).collect()} == {1: "de", 2: "en"}
+
+
 def test_licences_in_other_spelling_and_layout(spark):
     known = spark.createDataFrame(licences.KNOWN, "licence string, text string")
     mit = licences.KNOWN[8][1]
