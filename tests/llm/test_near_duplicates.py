@@ -91,3 +91,20 @@ def test_embedding_links_match_brute_force(spark):
         got = {r.vec_id: r for r in embedding_neighbours.embedding_components(table, cell_rows=cell_rows).collect()}
         assert [got[i].n_links for i in range(len(vectors))] == near.sum(axis=1).tolist()
         assert [got[i].component_id for i in range(len(vectors))] == component
+
+
+def test_copies_and_tight_clusters_of_vectors(spark):
+    draw = np.random.default_rng(4)
+    centre = draw.normal(size=32)
+    copies = np.repeat(centre[None], 20_000, axis=0)
+    table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(copies.tolist())], "vec_id long, embedding array<double>, label int")
+    got = embedding_neighbours.embedding_components(table)
+    assert [tuple(r) for r in got.groupBy("n_links", "component_id").count().collect()] == [(19_999, 0, 20_000)]
+
+    cluster = centre / np.linalg.norm(centre) + draw.normal(scale=0.025, size=(2_000, 32))
+    table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(cluster.tolist())], "vec_id long, embedding array<double>, label int")
+    unit = cluster / np.linalg.norm(cluster, axis=1, keepdims=True)
+    wanted = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    found = np.array([r.n_links for r in embedding_neighbours.embedding_components(table, cell_rows=500).orderBy("vec_id").collect()])
+    assert 0 < wanted.mean() < 1_999 and (found <= wanted).all()
+    assert found.sum() >= 0.999 * wanted.sum()
