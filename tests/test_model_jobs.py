@@ -33,7 +33,7 @@ def test_band_model_is_valid_and_reloads(spark, small_tables, scratch):
 
 def test_point_model_is_valid(spark, small_tables, scratch):
     model = modeling.cluster_points(spark, small_tables, out_dir=f"{scratch}/points").orderBy("cluster_id").collect()
-    pts = modeling.usable_point_rows(spark, small_tables).agg(F.min("x"), F.min("y"), F.max("x"), F.max("y")).first()
+    pts = modeling.point_rows(spark, small_tables).where("usable").agg(F.min("x"), F.min("y"), F.max("x"), F.max("y")).first()
     check_centres(model, [pts[0], pts[1]], [pts[2], pts[3]])
     assert spark.read.parquet(f"{scratch}/points/first_points").count() == 10
 
