@@ -80,6 +80,12 @@ def _step(train: DataFrame, features: list[str], centres: Centres, weight: str |
     return partial.groupBy("__cid").agg(*[F.expr(e) for e in _sums(features)])
 
 
+def cluster_sums(train: DataFrame, features: list[str], centres: Centres) -> dict[int, tuple[int, tuple[float, ...]]]:
+    """Per centre that is nearest to some row: how many rows, and the sums of their features."""
+    rows = _step(train, features, centres, None, "euclidean").select("__cid", "__n", *features).collect()
+    return {int(r[0]): (int(r[1]), tuple(r)[2:]) for r in rows}
+
+
 def starting_centres(sample: np.ndarray, weights: np.ndarray, k: int, seed: int, given: np.ndarray) -> np.ndarray:
     """The given centres and further rows of the sample, up to ``k`` in all.
 

@@ -106,3 +106,22 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "position", part
     ).select("__part", "__off")
     ranked = numbered.join(F.broadcast(offsets), on="__part")
     return ranked.withColumn(name, (F.col("__off") + F.col("__i")).cast("int")).drop("__part", "__i", "__off")
+
+
+def total_below(df: DataFrame, key: str, value: str, name: str = "below") -> DataFrame:
+    """Add the sum of ``value`` over all rows whose ``key`` is smaller; keys are distinct.
+
+    Works like :func:`global_rank`: each range partition adds up its own rows, and one total per partition
+    gives the others their start.
+    """
+    from clusterscope.catalog import materialize
+
+    ranged = df.repartitionByRange(F.col(key)).withColumn("__part", F.spark_partition_id())
+    stored = materialize(df.sparkSession, ranged, "running-total", cache=False)
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    totals = stored.groupBy("__part").agg(F.sum(value).alias("__total"))
+    starts = totals.select("__part", F.coalesce(F.sum("__total").over(before.orderBy("__part")), F.lit(0)).alias("__start"))
+    inside = F.coalesce(F.sum(value).over(before.partitionBy("__part").orderBy(key)), F.lit(0))
+    # One row per partition of the sort: as many as there are shuffle partitions.
+    return stored.withColumn("__inside", inside).join(F.broadcast(starts), "__part").withColumn(
+        name, F.col("__start") + F.col("__inside")).drop("__part", "__start", "__inside")
