@@ -23,6 +23,8 @@ from .common import read_table, slices
 
 CONTEXT = 3  # bytes
 LEAD = b"\n" * CONTEXT  # stands before every text
+PIECE = 1 << 20  # bytes coded at a time
+SPREAD = 64  # parts into which a language is split to choose its sample
 UNDETERMINED = "und"
 
 
@@ -72,9 +74,28 @@ class ContextTrees:
         return self.costs[length - 1][self._tail_nodes(known, length)]
 
     def code_lengths(self, texts: list[str]) -> np.ndarray:
-        """Bits of each text under each language."""
-        encoded = [text.lower().encode() for text in texts]
-        data = np.frombuffer(b"".join(part for text in encoded for part in (LEAD, text)), np.uint8).astype(np.int64)
+        """Bits of each text under each language.
+
+        Long texts are coded in pieces, each after the last bytes of the piece before, so memory stays bounded.
+        """
+        sums = np.zeros((len(texts), len(self.languages)))
+        held: list[tuple[int, bytes, bytes]] = []  # text, bytes before, piece
+        waiting = 0
+        for i, text in enumerate(texts):
+            encoded = LEAD + text.lower().encode()
+            for start in range(CONTEXT, len(encoded), PIECE):
+                held.append((i, encoded[start - CONTEXT : start], encoded[start : start + PIECE]))
+                waiting += len(held[-1][2])
+                if waiting >= PIECE:
+                    np.add.at(sums, [i for i, _, _ in held], self._piece_bits(held))
+                    held, waiting = [], 0
+        if held:
+            np.add.at(sums, [i for i, _, _ in held], self._piece_bits(held))
+        return sums
+
+    def _piece_bits(self, pieces: list[tuple[int, bytes, bytes]]) -> np.ndarray:
+        """Bits of each piece (none is empty) under each language."""
+        data = np.frombuffer(b"".join(part for _, before, piece in pieces for part in (before, piece)), np.uint8).astype(np.int64)
         node = self.children[0][data]  # of the last byte alone
         cost = np.where((node >= 0)[:, None], self.costs[0][node], self.escapes[0][0] + np.float32(8))
         for length in range(1, CONTEXT + 1):
@@ -86,15 +107,10 @@ class ContextTrees:
             seen = longer >= 0
             cost[seen] = self.costs[length][longer[seen]]
             node = longer
-        sizes = np.array([len(text) for text in encoded])
-        starts = np.cumsum(sizes + len(LEAD)) - sizes
-        sums = np.zeros((len(texts), len(self.languages)))
-        filled = sizes > 0
-        bounds = np.stack([starts, starts + sizes], axis=1)[filled].ravel()
-        if len(bounds):
-            padded = np.concatenate([cost, np.zeros((1, cost.shape[1]), np.float32)])
-            sums[filled] = np.add.reduceat(padded, bounds, axis=0, dtype=np.float64)[::2]
-        return sums
+        sizes = np.array([len(piece) for _, _, piece in pieces])
+        starts = np.cumsum(sizes + CONTEXT) - sizes
+        padded = np.concatenate([cost, np.zeros((1, cost.shape[1]), np.float32)])
+        return np.add.reduceat(padded, np.stack([starts, starts + sizes], axis=1).ravel(), axis=0, dtype=np.float64)[::2]
 
 
 def learn_languages(docs: DataFrame, texts_each: int = 400, characters: int = 2_000) -> ContextTrees | None:
@@ -103,10 +119,12 @@ def learn_languages(docs: DataFrame, texts_each: int = 400, characters: int = 2_
     A text of more than ``characters`` gives that many in four pieces, one from each quarter at a hashed place, so
     openings that many texts share do not stand for their language.
     """
-    first = Window.partitionBy("lang").orderBy("rank", "doc_id")
     ids = docs.where("lang is not null and length(text) > 0").select("doc_id", "lang", F.xxhash64("doc_id").alias("rank"))
-    ids = ids.withColumn("place", F.row_number().over(first)).where(F.col("place") <= texts_each).select("doc_id").distinct()
-    rows = docs.where("lang is not null and length(text) > 0").join(F.broadcast(ids), "doc_id")
+    ids = ids.withColumn("part", F.pmod("rank", F.lit(SPREAD)))
+    for group in (["lang", "part"], ["lang"]):  # the best of each part first, so no task sorts a whole language
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("rank", "doc_id"))
+        ids = ids.withColumn("place", place).where(F.col("place") <= texts_each).drop("place")
+    rows = docs.where("lang is not null and length(text) > 0").join(ids.select("doc_id").distinct(), "doc_id")
     size = characters // 4
     pieces = F.expr(f"""if(length(text) <= {characters}, array(text), transform(sequence(0, 3), i -> substring(
         text, cast(i * (length(text) div 4) + pmod(xxhash64(doc_id, i), length(text) div 4 - {size - 1}) + 1 as int), {size})))""")
@@ -119,7 +137,8 @@ def learn_languages(docs: DataFrame, texts_each: int = 400, characters: int = 2_
 def identify_languages(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
     """(doc_id, lang_pred, score): the language whose tree codes each whole text shortest, and its probability.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned.
+    A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned;
+    of equally likely languages the first in sort order counts.
     Every row gives a row, repeats and null ids included; other columns are ignored.
     """
     model = docs.sparkSession.sparkContext.broadcast(trees)
@@ -127,7 +146,7 @@ def identify_languages(docs: DataFrame, trees: ContextTrees | None) -> DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         has_letter = regex.compile(r"\p{L}").search
         for batch in batches:
-            for part in slices(batch, 1 << 20):
+            for part in slices(batch, PIECE):
                 texts = [text or "" for text in part.column(1).to_pylist()]
                 names = np.full(len(texts), UNDETERMINED, object)
                 scores = np.zeros(len(texts))

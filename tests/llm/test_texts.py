@@ -255,3 +255,11 @@ def test_classifiers_on_unseen_texts(spark):
                                   "doc_id long, text string")
     labels = labels.withColumnRenamed("toxic", "quality")
     assert held_out_accuracy(quality.quality_scores(pages, labels), marks, 700) > 0.95
+
+
+def test_language_of_long_texts_in_pieces(monkeypatch):
+    trees = language.ContextTrees({"a": ["the cat sat on the mat"] * 5, "b": ["le chat est assis là"] * 5})
+    texts = ["the cat é " * 400, "", "x", "le chat"]
+    whole = trees.code_lengths(texts)
+    monkeypatch.setattr(language, "PIECE", 97)
+    assert np.allclose(trees.code_lengths(texts), whole, rtol=1e-6) and (whole[1] == 0).all()
