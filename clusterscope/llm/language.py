@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import read_table, slices
+from .common import Scratch, read_table, slices
 
 CONTEXT = 3  # bytes
 LEAD = b"\n" * CONTEXT  # stands before every text
@@ -124,7 +124,9 @@ def learn_languages(docs: DataFrame, texts_each: int = 400, characters: int = 2_
     for group in (["lang", "part"], ["lang"]):  # the best of each part first, so no task sorts a whole language
         place = F.row_number().over(Window.partitionBy(*group).orderBy("rank", "doc_id"))
         ids = ids.withColumn("place", place).where(F.col("place") <= texts_each).drop("place")
-    rows = docs.where("lang is not null and length(text) > 0").join(ids.select("doc_id").distinct(), "doc_id")
+    # Written first, so Spark knows how few they are before it decides how to join the texts to them.
+    ids = Scratch(docs.sparkSession, "language-sample").write(ids.select("doc_id").distinct())
+    rows = docs.where("lang is not null and length(text) > 0").join(ids, "doc_id")
     size = characters // 4
     pieces = F.expr(f"""if(length(text) <= {characters}, array(text), transform(sequence(0, 3), i -> substring(
         text, cast(i * (length(text) div 4) + pmod(xxhash64(doc_id, i), length(text) div 4 - {size - 1}) + 1 as int), {size})))""")
