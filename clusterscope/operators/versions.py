@@ -29,47 +29,6 @@ def latest_versions(records: DataFrame, key: str = "conn_id", version: str = "in
     return latest.select(*[F.col(key) if c == key else F.col(f"__row.{c}").alias(c) for c in records.columns])
 
 
-def upsert_latest(target: DataFrame | None, updates: DataFrame, key: str = "conn_id",
-                  version: str = "ingest_ts") -> DataFrame:
-    """Merge ``updates`` into ``target`` keeping each key's latest version.
-
-    A newer ``version`` replaces the target's row, an older one is ignored,
-    and merging the same updates again changes nothing.
-    """
-    combined = updates if target is None else target.unionByName(updates)
-    return latest_versions(combined, key, version)
-
-
-def _versions(spark, folder: str) -> list[int]:
-    """Committed version numbers of a versioned table folder, ascending."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name[2:]))
-    return sorted(found)
-
-
-def merge_latest(spark, updates: DataFrame, folder: str, key: str = "conn_id", version: str = "ingest_ts") -> DataFrame:
-    """Merge ``updates`` into the versioned table at ``folder`` and return the new version.
-
-    The table is a folder of committed snapshots ``v=1``, ``v=2``, ...; a merge
-    reads the newest snapshot, keeps each key's latest version, and commits the
-    next snapshot.  A failed merge leaves no committed snapshot, so readers
-    and a retried merge always see a complete table.
-    """
-    done = _versions(spark, folder)
-    target = spark.read.parquet(f"{folder}/v={done[-1]}") if done else None
-    nxt = (done[-1] + 1) if done else 1
-    upsert_latest(target, updates, key, version).write.mode("errorifexists").parquet(f"{folder}/v={nxt}")
-    return spark.read.parquet(f"{folder}/v={nxt}")
-
-
 def duplicate_report(records: DataFrame, key: str = "conn_id", version: str = "ingest_ts") -> DataFrame:
     """Keys on more than one row: copies, distinct versions, first and last version."""
     return (

@@ -21,6 +21,7 @@ from clusterscope.operators.assign import (
 )
 from clusterscope.operators.reports import cluster_sizes as sizes_per_cluster
 from clusterscope.operators.reports import ordered_by_min, top_rows, top_rows_per_group, value_ranges
+from clusterscope.operators.version_log import merge_latest
 from clusterscope.operators.versions import latest_versions, tidy_text
 from clusterscope.plans import reference_sql as _sql
 from clusterscope.plans.ingest import QUARANTINE, VALID
@@ -274,8 +275,6 @@ def latest_connection_records(spark: SparkSession, tables_dir: str) -> DataFrame
     empty one in the shared folder): a newer ``ingest_ts`` replaces, an older
     one is ignored, and merging the same input again changes nothing.
     """
-    from clusterscope.operators.versions import merge_latest
-
     recs = records(spark, tables_dir)
     tidy = recs.withColumn("protocol_type", tidy_text("protocol_type")).withColumn("service", tidy_text("service"))
     target = new_run_dir(spark, "latest_connection_records")

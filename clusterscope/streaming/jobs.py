@@ -12,8 +12,8 @@ restarts where it left off without losing or repeating rows.
   the checkpoint; after each batch the full counts are committed as a new
   snapshot of the counts table.
 * Hourly counts must replace a connection's earlier version when a later
-  one arrives, possibly days late.  Each batch appends its scored versions to
-  a log; the counts keep each connection's newest logged version.
+  one arrives, possibly days late.  Each batch adds its scored versions to a
+  table of latest versions, from which the counts are taken.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from clusterscope.catalog import new_run_dir
 from clusterscope.operators.assign import Centres, nearest
+from clusterscope.operators.version_log import add_delivery, read_latest
 from clusterscope.plans.ingest import QUARANTINE, VALID
 from clusterscope.plans.scoring import scored_lines
 from clusterscope.schemas import FEATURES, RECORD_FIELDS
@@ -144,13 +145,6 @@ def latest_snapshot(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.parquet(snaps[-1][1])
 
 
-def all_snapshots(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    snaps = _committed_snapshots(spark, folder)
-    if not snaps:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(*[p for _, p in snaps])
-
-
 def cluster_sizes_stream(spark: SparkSession, source: str, centres: Centres, counts: str, checkpoint: str,
                          files_per_batch: int | None = None) -> DataFrame:
     """Running rows per nearest centre of typed records arriving in ``source``."""
@@ -167,11 +161,11 @@ def hourly_cluster_counts_stream(spark: SparkSession, source: str, centres: Cent
                                  checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Latest-version connections per event-time hour and nearest centre, from a stream.
 
-    Each batch scores its own rows and appends them, four columns wide, to
-    the ``latest`` log, so a batch costs what it brings and no state grows.
-    The counts read the log, keep each connection's newest entry and count it
-    once, so a correction that arrives days later replaces the version it
-    corrects, and an older or repeated delivery changes nothing.
+    Each batch scores its own rows and adds them, four columns wide, to the
+    table of latest versions at ``latest``, so a batch costs what it brings and
+    reading stays cheap after many batches.  A correction that arrives days later
+    replaces the version it corrects, and an older or repeated delivery changes
+    nothing.
     """
     recs = _source(spark, source, files_per_batch)
     hour = F.floor(F.unix_micros("ts") / F.lit(3_600_000_000)) * F.lit(3_600_000_000)
@@ -181,13 +175,16 @@ def hourly_cluster_counts_stream(spark: SparkSession, source: str, centres: Cent
         hour.cast("long").alias("hour_us"),
         F.when(all_features_present(), nearest(FEATURES, centres).getField("cluster_id")).alias("cluster_id"),
     )
-    writer = versions.writeStream.outputMode("append").foreachBatch(_commit_snapshot(latest))
-    _run_available(writer, checkpoint)
-    log = all_snapshots(spark, latest, "conn_id long, ingest_us long, hour_us long, cluster_id int")
-    current = log.groupBy("conn_id").agg(F.max_by(F.struct("hour_us", "cluster_id"), F.col("ingest_us")).alias("v"))
-    counted = current.where(F.col("v.cluster_id").isNotNull())
-    return counted.groupBy(F.timestamp_micros("v.hour_us").alias("hour_start"), F.col("v.cluster_id").alias("cluster_id")) \
-        .agg(F.count(F.lit(1)).alias("n"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_delivery(batch.sparkSession, latest, batch, batch_id, version="ingest_us")
+
+    _run_available(versions.writeStream.outputMode("append").foreachBatch(add), checkpoint)
+    current = read_latest(spark, latest, version="ingest_us")
+    if current is None:
+        return spark.createDataFrame([], "hour_start timestamp, cluster_id int, n bigint")
+    counted = current.where(F.col("cluster_id").isNotNull())
+    return counted.groupBy(F.timestamp_micros("hour_us").alias("hour_start"), "cluster_id").agg(F.count(F.lit(1)).alias("n"))
 
 
 # Jobs over a folder of tables.

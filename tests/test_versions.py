@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from clusterscope.operators.versions import duplicate_report, latest_versions, merge_latest, tidy_text
+from clusterscope.operators.version_log import add_delivery, current_runs, merge_latest, read_latest
+from clusterscope.operators.versions import duplicate_report, latest_versions, tidy_text
 
 T = dt.datetime(2026, 3, 1, 12, 0)
 H = dt.timedelta(hours=1)
@@ -27,6 +28,18 @@ def test_merge_is_idempotent_and_ignores_older(spark, scratch):
     assert merged == first + [(4, T, "new")]
 
 
+def test_many_deliveries_leave_few_runs(spark, scratch):
+    folder, newest = f"{scratch}/t", {}
+    for day in range(11):
+        rows = [(key, T + day * H, f"{day}") for key in range(day % 4, 40, 4)]
+        newest |= {key: status for key, _, status in rows}
+        add_delivery(spark, folder, spark.createDataFrame(rows, SCHEMA), day)
+        add_delivery(spark, folder, spark.createDataFrame([(0, T + 99 * H, "again")], SCHEMA), day)  # a replay of the same number
+        assert len(current_runs(spark, folder)) == (day + 1).bit_count()
+    spark.createDataFrame(ROWS, SCHEMA).write.parquet(f"{folder}/11-11/stopped/part")  # no commit marker where one is looked for
+    assert {r.conn_id: r.status for r in read_latest(spark, folder).collect()} == newest
+
+
 def test_duplicate_report(spark):
     got = {r.conn_id: (r.copies, r.versions) for r in duplicate_report(spark.createDataFrame(ROWS, SCHEMA)).collect()}
     assert got == {1: (3, 2), 3: (2, 2)}
