@@ -64,11 +64,11 @@ def lloyd(train: DataFrame, features: list[str], init: Centres, max_iter: int =
 
 
 def _sums(features: list[str]) -> list[str]:
-    return ["sum(__n) AS __n"] + [f"sum(`{c}`) AS `{c}`" for c in features]
+    return ["sum(__n) AS __n", "sum(__cost) AS __cost"] + [f"sum(`{c}`) AS `{c}`" for c in features]
 
 
 def _step(train: DataFrame, features: list[str], centres: Centres, weight: str | None, metric: str) -> DataFrame:
-    """One assign-and-sum step: ``__cid, __n`` and the summed features per non-empty cluster."""
+    """One assign-and-sum step: ``__cid, __n, __cost`` and the summed features per non-empty cluster."""
     if metric == "abs" and len(features) != 1:
         raise ValueError("the absolute-difference metric is one-dimensional")
     ids, vectors = list(centres.ids), [list(v) for v in centres.vectors]
@@ -86,6 +86,12 @@ def cluster_sums(train: DataFrame, features: list[str], centres: Centres) -> dic
     return {int(r[0]): (int(r[1]), tuple(r)[2:]) for r in rows}
 
 
+def model_cost(train: DataFrame, features: list[str], centres: Centres) -> tuple[int, float | None]:
+    """Rows, and the sum of their squared distances to the nearest centre (None without rows)."""
+    n, cost = _step(train, features, centres, None, "euclidean").agg(F.sum("__n"), F.sum("__cost")).first()
+    return int(n or 0), cost
+
+
 def starting_centres(sample: np.ndarray, weights: np.ndarray, k: int, seed: int, given: np.ndarray) -> np.ndarray:
     """The given centres and further rows of the sample, up to ``k`` in all.
 

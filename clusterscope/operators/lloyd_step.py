@@ -18,12 +18,12 @@ from collections.abc import Iterator
 
 
 def step_schema(features: list[str]) -> str:
-    return "__cid int, __n double, " + ", ".join(f"`{c}` double" for c in features)
+    return "__cid int, __n double, __cost double, " + ", ".join(f"`{c}` double" for c in features)
 
 
 def assign_and_sum(batches: Iterator, features: list[str], ids: list[int], centres: list[list[float]],
                    weight: str | None, metric: str = "euclidean") -> Iterator:
-    """Per partition: ``__cid, __n`` (row weight total) and the weighted feature sums per cluster.
+    """Per partition: ``__cid, __n`` (row weight total), ``__cost`` (summed squared distance) and feature sums per cluster.
 
     ``metric='abs'`` compares absolute differences on the single feature,
     which stays exact where squaring large values would round.
@@ -36,7 +36,7 @@ def assign_and_sum(batches: Iterator, features: list[str], ids: list[int], centr
     cid = np.asarray(ids, dtype=np.int32)[order]
     k = len(cid)
     # Sums accumulate over all batches of the partition; one small frame goes out at the end.
-    n = np.zeros(k)
+    n, cost = np.zeros(k), np.zeros(k)
     sums = np.zeros((k, len(features)))
     for pdf in batches:
         if pdf.empty:
@@ -52,9 +52,11 @@ def assign_and_sum(batches: Iterator, features: list[str], ids: list[int], centr
         best = np.argmin(d, axis=1)
         w = pdf[weight].to_numpy(dtype=np.float64) if weight else np.ones(x.shape[0])
         n += np.bincount(best, weights=w, minlength=k)
+        cost += np.bincount(best, weights=d[np.arange(len(best)), best] * w, minlength=k)
         for j in range(x.shape[1]):
             sums[:, j] += np.bincount(best, weights=x[:, j] * w, minlength=k)
     out = pd.DataFrame(sums, columns=features)
+    out.insert(0, "__cost", cost)
     out.insert(0, "__n", n)
     out.insert(0, "__cid", cid)
     yield out[out["__n"] > 0]

@@ -215,7 +215,10 @@ def score_embeddings_fixed_centres(spark: SparkSession, tables_dir: str, k: int
         & (F.size("embedding") == F.lit(centres.dims))
         & F.forall("embedding", lambda v: v.isNotNull())
     )
-    return assign(emb.where(ok), array_items("embedding", centres.dims), centres).select("vec_id", "cluster_id", "distance")
+    # Named elements keep the long distance expression a single text for Spark to parse.
+    names = [f"v{i}" for i in range(centres.dims)]
+    elements = [item.alias(name) for item, name in zip(array_items("embedding", centres.dims), names)]
+    return assign(emb.where(ok).select("vec_id", *elements), names, centres).select("vec_id", "cluster_id", "distance")
 
 
 def assign_points_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:

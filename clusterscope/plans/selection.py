@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clusterscope.catalog import materialize, new_run_dir, write_text
 from clusterscope.operators.assign import Centres, nearest
-from clusterscope.operators.kmeans import fit_seeded
+from clusterscope.operators.kmeans import fit_seeded, model_cost
 from clusterscope.operators.stats import inside_sigma, sigma_filter
 from clusterscope.operators.versions import latest_versions
 from clusterscope.plans.scoring import CONNECTION_MODEL, model, records, scorable
@@ -42,8 +42,7 @@ def choose_cluster_count(spark: SparkSession, tables_dir: str, out_dir: str | No
         for k in counts:
             centres = fit_seeded(train, FEATURES, k=k, key="conn_id", given=centres)
             save_model(centres_frame(spark, centres), f"{run}/k={k}")
-            n, cost = train.agg(F.count(F.lit(1)), squared_distance_sum(centres)).first()
-            found.append((k, centres.k, n, cost))
+            found.append((k, centres.k, *model_cost(train, FEATURES, centres)))
     finally:
         train.unpersist()
     return spark.createDataFrame(found, "k int, centres int, n long, cost double")
