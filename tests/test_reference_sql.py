@@ -13,7 +13,7 @@ import math
 import duckdb
 import pytest
 
-from clusterscope.plans import banding, evaluation, geo, ingest, investigation, modeling, profiling, scoring
+from clusterscope.plans import banding, evaluation, geo, ingest, investigation, modeling, profiling, scoring, traffic
 from clusterscope.streaming import jobs as streaming
 from tests.conftest import data_dir
 
@@ -21,6 +21,8 @@ TABLES = ["conn_lines", "conn_records", "value_lines", "point_lines", "member_li
           "sensors", "model_centers", "events", "embeddings"]
 
 CASES = {
+    "traffic_spikes": (traffic.traffic_spikes, traffic.TRAFFIC_SPIKES_SQL),
+    "choose_watermark": (traffic.choose_watermark, traffic.LOST_BY_DELAY_SQL),
     "detection_quality_by_status": (evaluation.detection_quality_by_status, evaluation.PAIRWISE_SEPARATION_SQL),
     "band_report_fused": (banding.band_report_fused, banding.BAND_REPORT_VALUE_FILE_SQL),
     "band_report_events": (banding.band_report_events, banding.BAND_REPORT_EVENTS_SQL),
