@@ -5,8 +5,10 @@ from the last token of what stands before it.  So a state need only hold the pla
 may still begin, with the last token before each.  A transition reads one byte and is annotated with the
 change of the token count.  States are few, as words share their parts; they are built when first met.
 
-Every word starts in the same state, so a stretch of text maps any state to the same one, and the
-counts of stretches compose by adding: documents are summed over their words' counts.
+Every word starts in the same state.  So a piece of a text acts on the state it is entered with only up to
+its first white space: it ends the word left open before it, adds the count of its whole words, and leaves
+its last word open.  These maps compose in any grouping.  Long texts are cut at fixed distances, their pieces
+are counted wherever there is room, and the maps of each text are then composed in order.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -26,6 +28,8 @@ from .common import read_table, slices
 from .splitting import splitter
 
 WORD_END = "</w>"
+PIECE = 1 << 20  # bytes of a text that are counted at once
+WHITE = [bytes([byte]) for byte in b"\t\n\v\f\r "]
 REMEMBERED = 400_000  # words, and transitions, that a worker keeps before it starts afresh
 
 
@@ -149,28 +153,77 @@ def counter(settings: str) -> Counter:
     return Counter(json.loads(settings))
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def piece_map(piece: bytes, count: Callable[[str], int]) -> tuple[bytes, int, bytes | None]:
+    """(end of the word open before the piece, tokens of its whole words, start of the word it leaves open).
+
+    A piece without white space only lengthens the open word; the last value is then None.
+    """
+    first = min((at for at in map(piece.find, WHITE) if at >= 0), default=-1)
+    if first < 0:
+        return piece, 0, None
+    last = max(map(piece.rfind, WHITE))
+    return piece[:first], count(piece[first:last].decode()), piece[last + 1 :]
+
+
+def composed(maps: Iterable[tuple[bytes, int, bytes | None]], count: Callable[[str], int]) -> int:
+    """The tokens of a text whose pieces have these maps, in order."""
+    total, word = 0, []
+    for end, inner, start in maps:
+        word.append(end)
+        if start is not None:
+            total += count(b"".join(word).decode()) + inner
+            word = [start]
+    return total + count(b"".join(word).decode())
+
+
+def count_tokens(docs: DataFrame, tokenizer_file: str, piece_bytes: int = PIECE) -> DataFrame:
     """(doc_id, n_bytes, n_tokens) of every whole text, without begin and end tokens.
 
     ``tokenizer_file`` describes a lower-casing byte-level BPE tokenizer with word ends.  It is read where the
-    job is planned.  Null and empty texts have no tokens.  Every row gives a row, repeats and null ids
-    included; other columns are ignored.
+    job is planned.  Texts above ``piece_bytes`` are counted in pieces by several tasks.  Null and empty texts
+    have no tokens.  Every row gives a row, repeats and null ids included; other columns are ignored.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         settings = json.load(file)
     settings["model"].pop("vocab")
-    shared = docs.sparkSession.sparkContext.broadcast(json.dumps(settings))
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(json.dumps(settings))
+    kind = dict(docs.dtypes)["doc_id"]
+    schema = f"doc_id {kind}, n_bytes long, n_tokens long"
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = counter(shared.value)
         for batch in batches:
             for part in slices(batch, 4 << 20):
                 counts = [count(text.as_py()) for text in part.column(1)]
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
 
-    kind = dict(docs.dtypes)["doc_id"]
+    def map_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = counter(shared.value)
+        for batch in batches:
+            ends, inner, starts = zip(*(piece_map(piece.as_py(), count) for piece in batch["piece"]), strict=True)
+            columns = [pa.array(ends, pa.binary()), pa.array(inner, pa.int64()), pa.array(starts, pa.binary())]
+            kept = batch.drop_columns(["piece"])
+            yield pa.RecordBatch.from_arrays([*kept.columns, *columns], [*kept.schema.names, "word_end", "inner", "word_start"])
+
+    def compose(pieces: pa.Table) -> pa.Table:
+        rows = pieces.sort_by("at").select(["at", "word_end", "inner", "word_start"]).to_pylist()
+        copies = sum(row["at"] == 0 for row in rows)  # of a row that the table repeats
+        maps = ((row["word_end"], row["inner"], row["word_start"]) for row in rows[::copies])
+        total = composed(maps, counter(shared.value))
+        return pieces.slice(0, 1).select(["doc_id", "n_bytes"]).append_column("n_tokens", pa.array([total])).take([0] * copies)
+
     rows = docs.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    return rows.mapInArrow(run, f"doc_id {kind}, n_bytes long, n_tokens long")
+    pieces = (
+        rows.where(F.col("n_bytes") > piece_bytes)
+        .select("doc_id", "n_bytes", F.sha2("text", 256).alias("digest"), F.col("text").cast("binary").alias("bytes"))
+        .select("*", F.explode(F.sequence(F.lit(0), F.col("n_bytes").cast("int") - 1, F.lit(piece_bytes))).alias("at"))
+        .select("doc_id", "n_bytes", "digest", "at", F.substring("bytes", F.col("at") + 1, F.lit(piece_bytes)).alias("piece"))
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "digest", "at")
+    )
+    maps = pieces.mapInArrow(map_pieces, f"doc_id {kind}, n_bytes long, digest string, at int, word_end binary, inner long, word_start binary")
+    long_texts = maps.groupBy("doc_id", "digest").applyInArrow(compose, schema)
+    return rows.where(F.col("n_bytes") <= piece_bytes).mapInArrow(count_texts, schema).unionAll(long_texts)
 
 
 def document_token_counts(spark, tables_dir: str, most_tokens: int = 2_048) -> DataFrame:

@@ -35,6 +35,19 @@ def test_token_counts_equal_the_library():
     assert [count(text) for text in texts] == [len(x.ids) for x in expected]
 
 
+def test_texts_counted_in_pieces_equal_the_library(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [*ODD, *random_texts(60), " ".join(ODD), "日本" * 40, "no-space" * 30]
+    rows = [(i, text, "x") for i, text in enumerate(texts)] + [(None, texts[-3], "x"), (7, texts[7], "x"), (1, None, "x")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, at string")
+    expected = [len(x.ids) for x in tokenizers.Tokenizer.from_file(path).encode_batch([text or "" for _, text, _ in rows], add_special_tokens=False)]
+    got = token_counts.count_tokens(table, path, piece_bytes=7).collect()
+    assert Counter((r.doc_id, r.n_bytes, r.n_tokens) for r in got) == Counter(
+        (i, len((text or "").encode()), n) for (i, text, _), n in zip(rows, expected, strict=True)
+    )
+
+
 def test_ids_equal_the_library_and_decode_to_the_text(spark):
     tiktoken = pytest.importorskip("tiktoken")
     path = byte_bpe.default_ranks()
