@@ -60,6 +60,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def committed_days(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Where each day's committed result lies, days ascending: ``folder/day=<day>/<attempt>``.
+
+    An attempt without commit marker, left by a stopped run, does not count.
+    """
+    if not path_exists(spark, folder):
+        return {}
+    fs, root = _fs(spark, folder)
+    attempts = [attempt.getPath().toString() for day in fs.listStatus(root) for attempt in fs.listStatus(day.getPath())]
+    return {path.split("/")[-2][4:]: path for path in sorted(attempts) if path_exists(spark, f"{path}/_SUCCESS")}
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a report or a marker), refusing to overwrite."""
     fs, p = _fs(spark, path)

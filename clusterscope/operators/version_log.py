@@ -48,8 +48,10 @@ def current_runs(spark: SparkSession, folder: str) -> list[Run]:
     return runs
 
 
-def _together(spark: SparkSession, runs: list[Run], key: str, version: str) -> DataFrame:
+def _together(spark: SparkSession, runs: list[Run], key: str, version: str, only: DataFrame | None = None) -> DataFrame:
     parts = [spark.read.parquet(run.path) for run in runs]
+    if only is not None:
+        parts = [part.join(only, key, "left_semi") for part in parts]
     return parts[0] if len(parts) == 1 else latest_versions(reduce(DataFrame.unionByName, parts), key, version)
 
 
@@ -79,10 +81,15 @@ def add_delivery(spark: SparkSession, folder: str, rows: DataFrame, number: int
         write(_together(spark, runs[start:], key, version), runs[start].first, number)
 
 
-def read_latest(spark: SparkSession, folder: str, key: str = "conn_id", version: str = "ingest_ts") -> DataFrame | None:
-    """The latest version of every key delivered so far; None before the first delivery."""
+def read_latest(spark: SparkSession, folder: str, key: str = "conn_id", version: str = "ingest_ts",
+                only: DataFrame | None = None) -> DataFrame | None:
+    """The latest version of every key delivered so far; None before the first delivery.
+
+    ``only`` restricts the result to the keys of a table with the key column alone, before anything is shuffled
+    but those keys' rows.
+    """
     runs = current_runs(spark, folder)
-    return _together(spark, runs, key, version) if runs else None
+    return _together(spark, runs, key, version, only) if runs else None
 
 
 def merge_latest(spark: SparkSession, updates: DataFrame, folder: str, key: str = "conn_id", version: str = "ingest_ts") -> DataFrame:

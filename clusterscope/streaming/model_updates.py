@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterscope.catalog import _fs, new_run_dir, path_exists
+from clusterscope.catalog import committed_days, new_run_dir
 from clusterscope.operators.assign import Centres
 from clusterscope.operators.kmeans import cluster_sums
 from clusterscope.operators.stats import SIGMAS
@@ -25,15 +25,6 @@ from clusterscope.streaming.jobs import _run_available, _source, _table_path
 STATE = "cluster_id int, n bigint, sums array<double>, center array<double>"
 
 
-def _trained_days(spark: SparkSession, models: str) -> dict[str, str]:
-    """The folder of each day's committed model, days ascending."""
-    if not path_exists(spark, models):
-        return {}
-    fs, root = _fs(spark, models)
-    attempts = [attempt.getPath().toString() for day in fs.listStatus(root) for attempt in fs.listStatus(day.getPath())]
-    return {path.split("/")[-2][4:]: path for path in sorted(attempts) if path_exists(spark, f"{path}/_SUCCESS")}
-
-
 def update_centres_stream(spark: SparkSession, source: str, centres: Centres, folder: str,
                           closed_before: dt.date | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Take in the records that arrived in ``source`` and update ``centres`` day by day: ``cluster_id, n, center``.
@@ -55,7 +46,7 @@ def update_centres_stream(spark: SparkSession, source: str, centres: Centres, fo
     schema = "day string, " + ", ".join(f"{c} double" for c in FEATURES)
     records = spark.read.schema(schema).parquet(f"{folder}/records")
     models = f"{folder}/models"
-    done = _trained_days(spark, models)
+    done = committed_days(spark, models)
     state = {i: (0, (0.0,) * centres.dims, v) for i, v in zip(centres.ids, centres.vectors)}
     if done:
         state = {r[0]: (r[1], tuple(r[2]), tuple(r[3])) for r in spark.read.schema(STATE).parquet(list(done.values())[-1]).collect()}

@@ -13,7 +13,9 @@ import math
 import duckdb
 import pytest
 
-from clusterscope.plans import banding, evaluation, geo, ingest, investigation, modeling, profiling, scoring, traffic
+from clusterscope.plans import (
+    banding, evaluation, feeds, geo, ingest, investigation, modeling, nightly, profiling, scoring, traffic,
+)
 from clusterscope.streaming import jobs as streaming
 from tests.conftest import data_dir
 
@@ -21,6 +23,8 @@ TABLES = ["conn_lines", "conn_records", "value_lines", "point_lines", "member_li
           "sensors", "model_centers", "events", "embeddings"]
 
 CASES = {
+    "nightly_scoring_run": (nightly.nightly_scoring_run, nightly.RECOUNTED_EVENT_DAYS_SQL),
+    "compare_feed_features": (feeds.compare_feed_features, feeds.FEATURE_GAPS_SQL),
     "traffic_spikes": (traffic.traffic_spikes, traffic.TRAFFIC_SPIKES_SQL),
     "choose_watermark": (traffic.choose_watermark, traffic.LOST_BY_DELAY_SQL),
     "detection_quality_by_status": (evaluation.detection_quality_by_status, evaluation.PAIRWISE_SEPARATION_SQL),
