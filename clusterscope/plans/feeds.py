@@ -35,7 +35,8 @@ def distribution_gaps(one: DataFrame, other: DataFrame) -> DataFrame:
         F.sum("a").alias("n_one"), F.sum("b").alias("n_other"), F.min("a_below").alias("a_start"), F.min("b_below").alias("b_start"))
     share = (F.col("a_below") - F.col("a_start") + F.col("a")) / F.nullif("n_one", F.lit(0))
     other_share = (F.col("b_below") - F.col("b_start") + F.col("b")) / F.nullif("n_other", F.lit(0))
-    return ranked.join(totals, "feature").groupBy("feature", "n_one", "n_other").agg(F.max(F.abs(share - other_share)).alias("gap"))
+    # One row per feature: a join by feature would send most values to one task.
+    return ranked.join(F.broadcast(totals), "feature").groupBy("feature", "n_one", "n_other").agg(F.max(F.abs(share - other_share)).alias("gap"))
 
 
 def compare_feed_features(spark: SparkSession, tables_dir: str) -> DataFrame:
