@@ -1,25 +1,30 @@
 """Fitting k-means models.
 
 :func:`lloyd` runs deterministic assign-and-average steps from given centres.
-Each step is one Spark job: every batch of training rows is assigned to its
-nearest centres in a vectorised step, each partition sends at most k rows of
-sums, and only k rows come back.  Ties go to the lower id, a centre without
-rows keeps its value, and the loop stops early when no centre moves.
+The training rows are first packed into cached blocks.  Each step is one Spark
+job: every block is assigned to its nearest centres in a vectorised step, each
+partition sends at most k rows of sums, and only k rows come back.  Ties go to
+the lower id, a centre without rows keeps its value, and the loop stops early
+when no centre moves.
 
 :func:`fit_seeded` chooses its starting centres from a sample drawn by a hash
 of each row's key and the seed, then runs :func:`lloyd` with rounded means.
 Neither depends on how the rows are partitioned, so equal data and seed give
-equal models on any cluster.
+equal models on any cluster.  :func:`fit_growing` fits several cluster counts
+over the same blocks.
 
-Training data should be materialized first
-(:func:`clusterscope.catalog.materialize`), so the iterations re-read a
-short lineage instead of re-parsing the raw input.
+A fit reads its training data two or three times, so costly ones should be
+materialized first (:func:`clusterscope.catalog.materialize`); caching them,
+too, gains little.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,12 +54,17 @@ def lloyd(train: DataFrame, features: list[str], init: Centres, max_iter: int =
     training data); ``round_digits`` rounds each new mean half away from zero.
     Means are the sum divided by the count, in double precision.
     """
+    with cached_blocks(train, features, weight) as blocks:
+        return _refine(blocks, features, init, max_iter, metric, weight is not None, round_digits)
+
+
+def _refine(blocks: DataFrame, features: list[str], init: Centres, max_iter: int, metric: str = "euclidean",
+            weighted: bool = False, round_digits: int | None = None) -> Centres:
     centres = init
     means = [f"`{c}` / __n" if round_digits is None else f"round(`{c}` / __n, {round_digits})" for c in features]
     means = [f"{m} AS `{c}`" for m, c in zip(means, features)]
     for _ in range(max_iter):
-        step = _step(train, features, centres, weight, metric)
-        rows = step.selectExpr("__cid", *means).collect()
+        rows = _step(blocks, features, centres, weighted, metric).selectExpr("__cid", *means).collect()
         moved = {int(r[0]): tuple(float(v) for v in r[1:]) for r in rows}
         vectors = tuple(moved.get(i, v) for i, v in zip(centres.ids, centres.vectors))
         if vectors == centres.vectors:
@@ -63,35 +73,40 @@ def lloyd(train: DataFrame, features: list[str], init: Centres, max_iter: int =
     return centres
 
 
-def _sums(features: list[str]) -> list[str]:
-    return ["sum(__n) AS __n", "sum(__cost) AS __cost"] + [f"sum(`{c}`) AS `{c}`" for c in features]
+def packed_blocks(train: DataFrame, features: list[str], weight: str | None = None) -> DataFrame:
+    """The features of the training rows, and their weights if any, as blocks for :mod:`lloyd_step`."""
+    cols = [F.col(c).cast("double").alias(c) for c in features] + ([F.col(weight).cast("double").alias("__w")] if weight else [])
+    return train.select(*cols).mapInArrow(lloyd_step.pack_rows, lloyd_step.BLOCK_SCHEMA)
+
+
+@contextmanager
+def cached_blocks(train: DataFrame, features: list[str], weight: str | None = None) -> Iterator[DataFrame]:
+    blocks = packed_blocks(train, features, weight).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield blocks
+    finally:
+        blocks.unpersist()
 
 
-def _step(train: DataFrame, features: list[str], centres: Centres, weight: str | None, metric: str) -> DataFrame:
+def _step(blocks: DataFrame, features: list[str], centres: Centres, weighted: bool = False, metric: str = "euclidean",
+          with_cost: bool = False) -> DataFrame:
     """One assign-and-sum step: ``__cid, __n, __cost`` and the summed features per non-empty cluster."""
     if metric == "abs" and len(features) != 1:
         raise ValueError("the absolute-difference metric is one-dimensional")
     ids, vectors = list(centres.ids), [list(v) for v in centres.vectors]
-    cols = [f"CAST(`{c}` AS DOUBLE) AS `{c}`" for c in features] + ([f"`{weight}`"] if weight else [])
-    partial = train.selectExpr(*cols).mapInPandas(
-        lambda batches: lloyd_step.assign_and_sum(batches, features, ids, vectors, weight, metric),
+    partial = blocks.mapInArrow(
+        lambda batches: lloyd_step.assign_and_sum(batches, features, ids, vectors, weighted, metric, with_cost),
         lloyd_step.step_schema(features),
     )
-    return partial.groupBy("__cid").agg(*[F.expr(e) for e in _sums(features)])
+    return partial.groupBy("__cid").agg(*[F.sum(c).alias(c) for c in ("__n", "__cost", *features)])
 
 
 def cluster_sums(train: DataFrame, features: list[str], centres: Centres) -> dict[int, tuple[int, tuple[float, ...]]]:
     """Per centre that is nearest to some row: how many rows, and the sums of their features."""
-    rows = _step(train, features, centres, None, "euclidean").select("__cid", "__n", *features).collect()
+    rows = _step(packed_blocks(train, features), features, centres).select("__cid", "__n", *features).collect()
     return {int(r[0]): (int(r[1]), tuple(r)[2:]) for r in rows}
 
 
-def model_cost(train: DataFrame, features: list[str], centres: Centres) -> tuple[int, float | None]:
-    """Rows, and the sum of their squared distances to the nearest centre (None without rows)."""
-    n, cost = _step(train, features, centres, None, "euclidean").agg(F.sum("__n"), F.sum("__cost")).first()
-    return int(n or 0), cost
-
-
 def starting_centres(sample: np.ndarray, weights: np.ndarray, k: int, seed: int, given: np.ndarray) -> np.ndarray:
     """The given centres and further rows of the sample, up to ``k`` in all.
 
@@ -112,28 +127,61 @@ def starting_centres(sample: np.ndarray, weights: np.ndarray, k: int, seed: int,
 
 
 def fit_seeded(train: DataFrame, features: list[str], k: int = DEFAULT_K, max_iter: int = DEFAULT_MAX_ITER,
-               seed: int = DEFAULT_SEED, key: str | None = None, weight: str | None = None,
-               given: Centres | None = None) -> Centres:
+               seed: int = DEFAULT_SEED, key: str | None = None, weight: str | None = None) -> Centres:
     """Fit Euclidean k-means from a seed, the same on any partitioning.
 
     ``key`` names a column that tells rows apart (default: the features), by
     whose hash the sample for the starting centres is drawn; ``weight`` a column of row
-    multiplicities.  The fit starts from the ``given`` centres, if any, and
-    draws only the others, so it is no worse than they are.  Returns at most ``k`` distinct centres numbered 0.. in
+    multiplicities.  Returns at most ``k`` distinct centres numbered 0.. in
     lexicographic order, within the range of the data.  Fewer come back when
     the data has fewer distinct points.  Raises ``ValueError`` when there is
     no training row.
     """
+    with cached_blocks(train, features, weight) as blocks:
+        start = _seed_rows(train, features, seed, key, weight)
+        ends = _ends(blocks, features, weight is not None)
+        return _fit(blocks, features, start, ends, k, max_iter, seed, weight is not None)
+
+
+def fit_growing(train: DataFrame, features: list[str], counts: tuple[int, ...], max_iter: int = DEFAULT_MAX_ITER,
+                seed: int = DEFAULT_SEED, key: str | None = None) -> Iterator[tuple[int, Centres, int, float]]:
+    """Fit a model for each cluster count, in order: the count, the centres, the training rows and the cost.
+
+    The cost is the sum of squared distances to the nearest centre.  Each fit
+    starts from the centres of the one before and draws only the others, so
+    it is no worse.  Otherwise as :func:`fit_seeded`.
+    """
+    with cached_blocks(train, features) as blocks:
+        start, ends, centres = _seed_rows(train, features, seed, key), _ends(blocks, features), None
+        for k in counts:
+            centres = _fit(blocks, features, start, ends, k, max_iter, seed, given=centres)
+            n, cost = _step(blocks, features, centres, with_cost=True).agg(F.sum("__n"), F.sum("__cost")).first()
+            yield k, centres, int(n), cost
+
+
+def _seed_rows(train: DataFrame, features: list[str], seed: int, key: str | None, weight: str | None = None) -> np.ndarray:
+    """The sample for the starting centres: the features of each row, then its weight."""
     cols = [F.col(c).cast("double").alias(c) for c in features]
     order = F.xxhash64(*([key] if key else features), F.lit(seed))
     rows = train.select(*cols, (F.col(weight) if weight else F.lit(1)).cast("double").alias("__w"), order.alias("__order"))
     sample = np.array([tuple(r)[:-1] for r in rows.orderBy("__order", *features).limit(SEED_ROWS).collect()], dtype=float)
     if not len(sample):
         raise ValueError("no training rows remain: cannot fit k-means")
+    return sample
+
+
+def _ends(blocks: DataFrame, features: list[str], weighted: bool = False) -> np.ndarray:
+    """The smallest and the largest value of each feature, as two rows."""
+    width = len(features) + weighted
+    ends = blocks.mapInArrow(lambda batches: lloyd_step.block_ends(batches, width), lloyd_step.ENDS_SCHEMA)
+    rows = sorted(ends.groupBy("position").agg(F.min("low"), F.max("high")).collect())
+    return np.array([tuple(r)[1:] for r in rows[: len(features)]]).T
+
+
+def _fit(blocks: DataFrame, features: list[str], sample: np.ndarray, ends: np.ndarray, k: int, max_iter: int, seed: int,
+         weighted: bool = False, given: Centres | None = None) -> Centres:
     start = starting_centres(sample[:, :-1], sample[:, -1], k, seed, np.array(given.vectors if given else []))
     init = Centres(tuple(range(len(start))), tuple(map(tuple, start.tolist())))
-    fitted = lloyd(train, features, init, max_iter=max_iter, weight=weight, round_digits=FIT_DECIMALS)
-    ends = train.agg(*[F.min(c).cast("double") for c in features], *[F.max(c).cast("double") for c in features]).first()
-    inside = np.clip(np.array(fitted.vectors), ends[: len(features)], ends[len(features):])
-    found = sorted({tuple(v) for v in inside.tolist()})
+    fitted = _refine(blocks, features, init, max_iter, weighted=weighted, round_digits=FIT_DECIMALS)
+    found = sorted({tuple(v) for v in np.clip(np.array(fitted.vectors), *ends).tolist()})
     return Centres(tuple(range(len(found))), tuple(found))

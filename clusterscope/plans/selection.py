@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clusterscope.catalog import materialize, new_run_dir, write_text
 from clusterscope.operators.assign import Centres, nearest
-from clusterscope.operators.kmeans import fit_seeded, model_cost
+from clusterscope.operators.kmeans import fit_growing, fit_seeded
 from clusterscope.operators.stats import inside_sigma, sigma_filter
 from clusterscope.operators.versions import latest_versions
 from clusterscope.plans.scoring import CONNECTION_MODEL, model, records, scorable
@@ -36,15 +36,11 @@ def choose_cluster_count(spark: SparkSession, tables_dir: str, out_dir: str | No
     rises with the count.  Every model is saved under its count.
     """
     run = out_dir or new_run_dir(spark, "choose_cluster_count")
-    train = materialize(spark, sigma_filter(latest_complete(spark, tables_dir), "src_bytes"), "cluster-count-training")
-    found, centres = [], None
-    try:
-        for k in counts:
-            centres = fit_seeded(train, FEATURES, k=k, key="conn_id", given=centres)
-            save_model(centres_frame(spark, centres), f"{run}/k={k}")
-            found.append((k, centres.k, *model_cost(train, FEATURES, centres)))
-    finally:
-        train.unpersist()
+    rows = materialize(spark, latest_complete(spark, tables_dir).drop("ts"), "cluster-count-rows", cache=False)
+    found = []
+    for k, centres, n, cost in fit_growing(sigma_filter(rows, "src_bytes"), FEATURES, counts, key="conn_id"):
+        save_model(centres_frame(spark, centres), f"{run}/k={k}")
+        found.append((k, centres.k, n, cost))
     return spark.createDataFrame(found, "k int, centres int, n long, cost double")
 
 

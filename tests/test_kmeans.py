@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from clusterscope.operators import lloyd_step
 from clusterscope.operators.assign import Centres, assign
-from clusterscope.operators.kmeans import fit_seeded, initial_band_centres, lloyd
+from clusterscope.operators.kmeans import fit_growing, fit_seeded, initial_band_centres, lloyd
 
 
 def brute_lloyd(x, w, ids, centres, steps, metric="euclidean", decimals=None):
@@ -111,3 +112,32 @@ def test_large_models_are_scored(spark):
     centres = Centres(tuple(range(600)), tuple(map(tuple, vectors.tolist())))
     df = spark.createDataFrame([(i, vectors[i].tolist()) for i in (0, 77, 599)], "id int, v array<double>")
     assert all(r.id == r.cluster_id and r.distance == 0 for r in assign(df, "v", centres).collect())
+
+
+def test_fits_do_not_read_their_rows_at_each_step(spark):
+    rng = np.random.default_rng(4)
+    rows = [tuple(map(float, r)) for r in rng.lognormal(6, 3, size=(600, 2)).round(2)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    df = spark.createDataFrame(rows, "a double, b double").mapInPandas(counted, "a double, b double")
+    found = list(fit_growing(df, ["a", "b"], (1, 4, 8)))
+    costs = [cost for _, _, _, cost in found]
+    assert [(k, c.k, n) for k, c, n, _ in found] == [(1, 1, 600), (4, 4, 600), (8, 8, 600)] and costs == sorted(costs, reverse=True)
+    x = np.array(rows)
+    for _, centres, _, cost in found:
+        assert cost == pytest.approx(((x[:, None] - np.array(centres.vectors)) ** 2).sum(axis=2).min(axis=1).sum())
+    assert 600 <= read.value <= 2 * 600
+
+
+def test_close_calls_between_centres_follow_the_exact_distances():
+    rng = np.random.default_rng(6)
+    x = rng.integers(0, 5, size=(3, 4000)).astype(float) + np.array([[1e9], [0.0], [0.1]])
+    c = np.vstack([x[:, :40].T, x[:, :3].T, rng.normal(size=(5, 3))])
+    found = lloyd_step.members(x, c)
+    assert (found.sum(axis=0) == 1).all()
+    assert (found.argmax(axis=0) == np.argmin(lloyd_step.squared_distances(x, c), axis=0)).all()
