@@ -107,6 +107,19 @@ def cluster_sums(train: DataFrame, features: list[str], centres: Centres) -> dic
     return {int(r[0]): (int(r[1]), tuple(r)[2:]) for r in rows}
 
 
+def score_by_key(rows: DataFrame, key: str, features: list[str], centres: Centres) -> DataFrame:
+    """``key, cluster_id, distance`` of each row, as :func:`clusterscope.operators.assign.assign` gives them.
+
+    For wide models and many rows: compiled, hundreds of distance terms are
+    more than the JVM optimizes.  The features must not be null.
+    """
+    ids, vectors = list(centres.ids), [list(v) for v in centres.vectors]
+    return rows.select(key, *[F.col(c).cast("double").alias(c) for c in features]).mapInArrow(
+        lambda batches: lloyd_step.score_batches(batches, ids, vectors),
+        f"`{key}` {rows.schema[key].dataType.simpleString()}, cluster_id int, distance double",
+    )
+
+
 def starting_centres(sample: np.ndarray, weights: np.ndarray, k: int, seed: int, given: np.ndarray) -> np.ndarray:
     """The given centres and further rows of the sample, up to ``k`` in all.
 

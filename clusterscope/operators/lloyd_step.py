@@ -88,6 +88,26 @@ def members(x: np.ndarray, c: np.ndarray, metric: str = "euclidean") -> np.ndarr
     return found
 
 
+def distances_to(x: np.ndarray, c: np.ndarray, best: np.ndarray) -> np.ndarray:
+    """Each point's squared distance to its own centre, added up in order."""
+    d = np.zeros(x.shape[1])
+    for j in range(len(x)):
+        diff = x[j] - c[best, j]
+        d += diff * diff
+    return d
+
+
+def score_batches(batches: Iterator[pa.RecordBatch], ids: list[int], centres: list[list[float]]) -> Iterator[pa.RecordBatch]:
+    """Batches of a key and features as that key, the nearest centre's id and the distance to it."""
+    order = np.argsort(np.asarray(ids), kind="stable")
+    c, cid = np.asarray(centres, dtype=np.float64)[order], np.asarray(ids, dtype=np.int32)[order]
+    for batch in batches:
+        x = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns[1:]])
+        best = members(x, c).argmax(axis=0)
+        columns = [batch.column(0), pa.array(cid[best]), pa.array(np.sqrt(distances_to(x, c, best)))]
+        yield pa.record_batch(columns, names=[batch.schema.names[0], "cluster_id", "distance"])
+
+
 def one_per_point(best: np.ndarray, k: int) -> np.ndarray:
     return (np.arange(k)[:, None] == best).astype(float)
 
@@ -124,11 +144,7 @@ def assign_and_sum(blocks: Iterator[pa.RecordBatch], features: list[str], ids: l
             n += found.sum(axis=1)
             sums += sums_per_centre(found, x)
             if with_cost:
-                d = np.zeros(x.shape[1])
-                for j in range(dims):
-                    diff = x[j] - c[best, j]
-                    d += diff * diff
-                cost += found @ d
+                cost += found @ distances_to(x, c, best)
     met = n > 0
     columns = [np.asarray(ids, dtype=np.int32)[order], n, cost, *sums.T]
     yield pa.record_batch([pa.array(column[met]) for column in columns], names=["__cid", "__n", "__cost", *features])

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterscope.catalog import materialize, new_run_dir
-from clusterscope.operators.assign import assign
-from clusterscope.operators.kmeans import DEFAULT_K, DEFAULT_MAX_ITER, fit_seeded
+from clusterscope.operators.kmeans import DEFAULT_K, DEFAULT_MAX_ITER, fit_seeded, score_by_key
 from clusterscope.operators.stats import sigma_filter
 from clusterscope.operators.versions import latest_versions, tidy_text
 from clusterscope.plans.scoring import records
@@ -62,11 +61,7 @@ def fit_model(rows: DataFrame, folder: str, k: int = DEFAULT_K, max_iter: int =
     train = sigma_filter(rows, "src_bytes")
     vector_layout(train).coalesce(1).write.parquet(f"{folder}/layout")
     vectors, names = with_vector(train, spark.read.parquet(f"{folder}/layout"))
-    vectors = materialize(spark, vectors, "training-vectors")
-    try:
-        centres = fit_seeded(vectors, names, k=k, max_iter=max_iter, seed=seed, key="conn_id")
-    finally:
-        vectors.unpersist()
+    centres = fit_seeded(vectors, names, k=k, max_iter=max_iter, seed=seed, key="conn_id")
     save_model(centres_frame(spark, centres), f"{folder}/centres")
 
 
@@ -74,8 +69,7 @@ def score_rows(rows: DataFrame, folder: str) -> DataFrame:
     """``conn_id, cluster_id, distance`` of usable rows under the model saved in ``folder``."""
     spark = rows.sparkSession
     vectors, names = with_vector(rows, spark.read.parquet(f"{folder}/layout"))
-    scored = assign(vectors, names, collect_centres(load_model(spark, f"{folder}/centres")))
-    return scored.select("conn_id", "cluster_id", "distance")
+    return score_by_key(vectors, "conn_id", names, collect_centres(load_model(spark, f"{folder}/centres")))
 
 
 def detect_anomalies_all_fields(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from clusterscope.operators import lloyd_step
 from clusterscope.operators.assign import Centres, assign
-from clusterscope.operators.kmeans import fit_growing, fit_seeded, initial_band_centres, lloyd
+from clusterscope.operators.kmeans import fit_growing, fit_seeded, initial_band_centres, lloyd, score_by_key
 
 
 def brute_lloyd(x, w, ids, centres, steps, metric="euclidean", decimals=None):
@@ -141,3 +141,15 @@ def test_close_calls_between_centres_follow_the_exact_distances():
     found = lloyd_step.members(x, c)
     assert (found.sum(axis=0) == 1).all()
     assert (found.argmax(axis=0) == np.argmin(lloyd_step.squared_distances(x, c), axis=0)).all()
+
+
+def test_scores_by_key_equal_the_compiled_ones(spark):
+    rng = np.random.default_rng(8)
+    names = [f"v{i}" for i in range(12)]
+    rows = [(i, *map(float, r)) for i, r in enumerate(rng.lognormal(4, 3, size=(500, 12)))]
+    df = spark.createDataFrame(rows, "id long, " + ", ".join(f"{n} double" for n in names)).repartition(3)
+    # Ids out of order and a centre given twice: the lower id wins.
+    centres = Centres((7, 2, 5, 3), tuple(rows[i][1:] for i in (10, 20, 10, 30)))
+    got = sorted(score_by_key(df, "id", names, centres).collect())
+    assert got == sorted(assign(df, names, centres).select("id", "cluster_id", "distance").collect())
+    assert got[10].cluster_id == 5 and got[10].distance == 0
