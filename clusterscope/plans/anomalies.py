@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterscope.catalog import new_run_dir, table
-from clusterscope.operators.assign import assign
-from clusterscope.operators.kmeans import DEFAULT_K, DEFAULT_MAX_ITER, fit_seeded
+from clusterscope.operators.kmeans import DEFAULT_K, DEFAULT_MAX_ITER, fit_seeded, score_by_key
 from clusterscope.operators.reports import top_rows
 from clusterscope.operators.stats import inside_sigma
 from clusterscope.plans.ingest import VALID, ingest_connections
@@ -46,15 +45,10 @@ def detect_anomalies(spark: SparkSession, tables_dir: str, out_dir: str | None =
         F.avg(x).alias("mean"), F.stddev_pop(x).alias("stddev"), F.min(x).alias("min_value"), F.max(x).alias("max_value"),
     ).write.parquet(f"{run}/summary")
 
-    train = rows.where(kept).select("line_id", *FEATURES).persist()
-    try:
-        centres = fit_seeded(train, FEATURES, k=k, max_iter=max_iter, seed=seed, key="line_id")
-    finally:
-        train.unpersist()
+    centres = fit_seeded(rows.where(kept), FEATURES, k=k, max_iter=max_iter, seed=seed, key="line_id")
     save_model(centres_frame(spark, centres), f"{run}/centres")
 
-    assign(rows, FEATURES, centres).select("line_id", "cluster_id", "distance") \
-        .write.mode("errorifexists").parquet(f"{run}/scores")
+    score_by_key(rows, "line_id", FEATURES, centres).write.mode("errorifexists").parquet(f"{run}/scores")
     scores = spark.read.parquet(f"{run}/scores")
     scores.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n")).write.parquet(f"{run}/cluster_sizes")
     top_rows(scores, 10, [F.col("distance").desc(), F.col("line_id").asc()]).write.parquet(f"{run}/top_anomalies")
