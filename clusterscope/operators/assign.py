stream_hourly_cluster_counts: score records in compiled code

Symptom: Counting 0.61 million streamed records per hour and cluster took 21.8 CPU seconds, nearly all of it in scoring.
Evidence: The distances to ten centres over 37 features were generated as one method of 58,179 bytes. The JVM compiles methods up to 8,000 bytes only, so every row was interpreted. CPU time grew in proportion to the records, from a high start.
Fix: The expression now names each distance where it is compared and where it is returned, so Spark puts it in a method of its own and computes it once per row. Distances, ties and null features give the same result. All jobs that score latest versions share the change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 795 -> 254 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 64 -> 12 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 4077 -> 519 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 172 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 794 -> 280 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 66 -> 16 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -120,7 +120,26 @@ def nearest_sql(features: list[str], centres: Centres, metric: str = "euclidean"
     return cands[0] if len(cands) == 1 else "least(" + ", ".join(cands) + ")"
 
 
-def nearest(features, centres: Centres, metric: str = "euclidean") -> Column:
+def split_nearest_sql(features: list[str], centres: Centres) -> str:
+    """SQL text of a Euclidean :func:`nearest` that Spark compiles to one method per centre.
+
+    Each distance stands in the text more than once, so a projection computes
+    it once per row, in a method of its own.  All distances in one method are
+    soon more code than the JVM compiles, and every row is then interpreted.
+    """
+    ordered = sorted(zip(centres.ids, centres.vectors))
+    # To the power of two is exactly the product with itself.
+    distances = [
+        "(" + " + ".join(f"power(`{x}` - {double_sql(c)}, 2)" for x, c in zip(features, vec)) + ")" for _, vec in ordered
+    ]
+    cands = ", ".join(f"named_struct('d', {d}, 'cluster_id', {int(cid)})" for d, (cid, _) in zip(distances, ordered))
+    every = ", ".join(distances)
+    # The first centre at the smallest distance; the first of all where a null feature leaves no distance.
+    place = f"coalesce(int(array_position(array({every}), least({every}))), 1)"
+    return f"get(array({cands}), {place} - 1)"
+
+
+def nearest(features, centres: Centres, metric: str = "euclidean", split: bool = False) -> Column:
     """``struct<d: double, cluster_id: int>`` of the nearest centre.
 
     ``features`` is a list of columns, one per dimension, compiled into
@@ -128,6 +147,11 @@ def nearest(features, centres: Centres, metric: str = "euclidean") -> Column:
     :func:`nearest_in_array`.  ``metric='euclidean'`` gives the squared
     Euclidean distance in ``d``; ``metric='abs'`` (one dimension) gives the
     absolute difference.
+
+    With ``split`` (named features, Euclidean metric) the result is the same,
+    laid out by :func:`split_nearest_sql`: far cheaper for a model of many
+    values, in a projection that always needs the distances.  Inside a
+    condition or as a grouping key it would compute them repeatedly.
     """
     if isinstance(features, (str, Column)):
         if metric != "euclidean":
@@ -136,6 +160,8 @@ def nearest(features, centres: Centres, metric: str = "euclidean") -> Column:
     if len(features) != centres.dims:
         raise ValueError(f"{len(features)} features for a {centres.dims}-dimensional model")
     if all(isinstance(c, str) for c in features):
+        if split and metric == "euclidean" and centres.k > 1:
+            return F.expr(split_nearest_sql(features, centres))
         return F.expr(nearest_sql(features, centres, metric))
     cols = _cols(features)
     cands = []

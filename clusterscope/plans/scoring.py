@@ -59,12 +59,14 @@ LATEST_KEEP = ["conn_id", "ingest_ts", "sensor_id", "ts", "service"]
 
 def score_present(recs: DataFrame, centres: Centres) -> DataFrame:
     """Add ``cluster_id`` and ``distance``, both null where a feature is null; no row is dropped."""
-    present = all_features_present()
-    best = recs.select("*", nearest(FEATURES, centres).alias("__best"), present.alias("__present"))
+    best = recs.select("*", nearest(FEATURES, centres, split=True).alias("__best"))
+    # A row has a cluster where it has a distance.  Reading both keeps the scoring in a projection of its own,
+    # which computes it once per row, also for jobs that use the cluster alone.
+    distance = F.when(all_features_present(), F.sqrt(F.col("__best.d")))
     return best.select(
         *recs.columns,
-        F.when(F.col("__present"), F.col("__best.cluster_id")).alias("cluster_id"),
-        F.when(F.col("__present"), F.sqrt(F.col("__best.d"))).alias("distance"),
+        F.when(distance.isNotNull(), F.col("__best.cluster_id")).alias("cluster_id"),
+        distance.alias("distance"),
     )
 
 

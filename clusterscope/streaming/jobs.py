@@ -27,7 +27,7 @@ from clusterscope.catalog import new_run_dir
 from clusterscope.operators.assign import Centres, nearest
 from clusterscope.operators.version_log import add_delivery, read_latest
 from clusterscope.plans.ingest import QUARANTINE, VALID
-from clusterscope.plans.scoring import scored_lines
+from clusterscope.plans.scoring import score_present, scored_lines
 from clusterscope.schemas import FEATURES, RECORD_FIELDS
 from clusterscope.sources.connections import all_features_present, parse_lines
 from clusterscope.sources.models import load_saved_model
@@ -169,11 +169,8 @@ def hourly_cluster_counts_stream(spark: SparkSession, source: str, centres: Cent
     """
     recs = _source(spark, source, files_per_batch)
     hour = F.floor(F.unix_micros("ts") / F.lit(3_600_000_000)) * F.lit(3_600_000_000)
-    versions = recs.select(
-        "conn_id",
-        F.unix_micros("ingest_ts").alias("ingest_us"),
-        hour.cast("long").alias("hour_us"),
-        F.when(all_features_present(), nearest(FEATURES, centres).getField("cluster_id")).alias("cluster_id"),
+    versions = score_present(recs.select("conn_id", "ingest_ts", "ts", *FEATURES), centres).select(
+        "conn_id", F.unix_micros("ingest_ts").alias("ingest_us"), hour.cast("long").alias("hour_us"), "cluster_id"
     )
 
     def add(batch: DataFrame, batch_id: int) -> None:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from clusterscope.operators.assign import Centres, assign, last_feature_gap, nearest
 from clusterscope.operators.reports import cluster_sizes, top_rows, vector_counts
 from clusterscope.operators.stats import grouped_sigma_filter, sigma_filter
+from clusterscope.plans.scoring import score_present
+from clusterscope.schemas import FEATURES
 
 CENTRES = Centres((0, 1), ((0.0, 0.0), (10.0, 0.0)))
 POINTS = [(1, 3.0, 4.0), (2, 3.0, 4.0), (3, 5.0, 0.0), (4, 10.0, 1.0), (5, 110.0, 0.0)]
@@ -47,6 +52,31 @@ def test_equal_centres_resolve_to_lower_id(spark):
     assert [r.cluster_id for r in assign(df, ["v"], centres, metric="abs", distance=None).collect()] == [3, 3, 0]
 
 
+def test_split_form_gives_the_same_result(spark):
+    rng = random.Random(7)
+    # Ids out of order, two equal centres, and one that is met exactly.
+    vectors = [tuple(rng.uniform(-1e3, 1e3) for _ in range(3)) for _ in range(4)]
+    centres = Centres((8, 2, 5, 4, 0), (*vectors, vectors[1]))
+    rows = [tuple(rng.uniform(-1e3, 1e3) for _ in range(3)) for _ in range(500)] + vectors
+    rows += [(None, 1.0, 2.0), (None, None, None), (float("nan"), 1.0, 2.0), (1.0, float("-inf"), 2.0), (-0.0, 0.0, 1e300)]
+    df = spark.createDataFrame(rows, "x double, y double, z double")
+    both = df.select(*[nearest(["x", "y", "z"], centres, split=split).alias(f"s{split:d}") for split in (False, True)])
+    assert both.where("not s0 <=> s1").count() == 0
+    assert {r.s1.cluster_id for r in both.collect()} == {0, 4, 5, 8}
+
+
+@pytest.mark.parametrize("used", [["cluster_id", "distance"], ["cluster_id"]])
+def test_scoring_code_is_short_enough_to_be_compiled(spark, used):
+    rng = random.Random(7)
+    centres = Centres(tuple(range(10)), tuple(tuple(rng.uniform(0, 1e6) for _ in FEATURES) for _ in range(10)))
+    records = spark.range(4).select("id", *[F.when(F.col("id") > 0, F.rand(i)).alias(c) for i, c in enumerate(FEATURES)])
+    scored = score_present(records, centres).select("id", *used)
+    code = spark._jvm.PythonSQLUtils.explainString(scored._jdf.queryExecution(), "codegen")
+    # The JVM leaves methods above 8,000 bytes to its interpreter.
+    assert max(int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)) < 8000
+    assert [r.cluster_id is None for r in scored.orderBy("id").collect()] == [True, False, False, False]
+
+
 def test_negative_zero_counts_with_zero(spark):
     df = spark.createDataFrame([(0.0, 1.0), (-0.0, 1.0)], "a double, b double")
     rows = vector_counts(df, ["a", "b"]).collect()
