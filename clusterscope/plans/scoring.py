service_anomaly_summary: score on values without nulls

Symptom: Summarising 0.61 million records per service took 17.8 CPU seconds. With each centre's distance in a method of its own, scoring still took 13 to 16 of them in most runs.
Evidence: The JVM's compilation log shows the distance methods and the loop that calls them skipped by the optimising compiler, for too many parameters: a value and a null flag for each of the 37 features.
Fix: Nulls are filled in before the distances are taken, so the flags are gone, and completeness is tested once beforehand. A record that lacks a feature still gets no cluster and no distance, and still replaces its earlier versions. All jobs that score latest versions share the change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 495 -> 184 s, shuffle 0.26 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.16 GB, longest task 36 -> 8 s, peak JVM execution memory of a task 101 -> 84 MB; at 6 GB of input CPU 2595 -> 444 s, shuffle 1.59 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.94 GB, longest task 109 -> 17 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 467 -> 198 s, shuffle 0.26 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.16 GB, longest task 33 -> 10 s, peak JVM execution memory of a task 101 -> 84 MB.

@@ -59,10 +59,16 @@ LATEST_KEEP = ["conn_id", "ingest_ts", "sensor_id", "ts", "service"]
 
 def score_present(recs: DataFrame, centres: Centres) -> DataFrame:
     """Add ``cluster_id`` and ``distance``, both null where a feature is null; no row is dropped."""
-    best = recs.select("*", nearest(FEATURES, centres, split=True).alias("__best"))
+    # Distances are taken between values without nulls, which halves what the code of each centre is passed;
+    # rows with a filled-in value get no result.
+    values = {c: f"__{c}" for c in FEATURES}
+    filled = recs.select(
+        "*", all_features_present().alias("__present"), *[F.coalesce(F.col(c), F.lit(0.0)).alias(v) for c, v in values.items()]
+    )
+    best = filled.select(*recs.columns, "__present", nearest(list(values.values()), centres, split=True).alias("__best"))
     # A row has a cluster where it has a distance.  Reading both keeps the scoring in a projection of its own,
     # which computes it once per row, also for jobs that use the cluster alone.
-    distance = F.when(all_features_present(), F.sqrt(F.col("__best.d")))
+    distance = F.when(F.col("__present"), F.sqrt(F.col("__best.d")))
     return best.select(
         *recs.columns,
         F.when(distance.isNotNull(), F.col("__best.cluster_id")).alias("cluster_id"),

@@ -74,9 +74,25 @@ def test_scoring_code_is_short_enough_to_be_compiled(spark, used):
     code = spark._jvm.PythonSQLUtils.explainString(scored._jdf.queryExecution(), "codegen")
     # The JVM leaves methods above 8,000 bytes to its interpreter.
     assert max(int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)) < 8000
+    # Nor does it compile methods with very many parameters: one value per feature, and no null flags.
+    parameters = [signature.split(",") for signature in re.findall(r"void project_subExpr_\d+\((.*?)\)", code)]
+    assert parameters and max(map(len, parameters)) <= len(FEATURES)
     assert [r.cluster_id is None for r in scored.orderBy("id").collect()] == [True, False, False, False]
 
 
+def test_rows_without_a_feature_get_no_score(spark):
+    centres = Centres((3, 1), ((0.0,) * 37, (10.0,) + (0.0,) * 36))
+    rows = [(1, 9.0, 0.0), (2, None, 0.0), (3, 0.0, None), (4, None, None), (5, float("nan"), 0.0), (6, 5.0, 0.0)]
+    df = spark.createDataFrame(rows, "id long, first double, last double").select(
+        "id", F.col("first").alias(FEATURES[0]), *[F.lit(0.0).alias(c) for c in FEATURES[1:-1]], F.col("last").alias(FEATURES[-1])
+    )
+    scored = score_present(df, centres)
+    assert scored.columns == [*df.columns, "cluster_id", "distance"]
+    got = {r.id: (r[FEATURES[0]], r.cluster_id, r.distance) for r in scored.collect()}
+    assert str(got.pop(5)) == "(nan, 1, nan)"
+    assert got == {1: (9.0, 1, 1.0), 2: (None, None, None), 3: (0.0, None, None), 4: (None, None, None), 6: (5.0, 1, 5.0)}
+
+
 def test_negative_zero_counts_with_zero(spark):
     df = spark.createDataFrame([(0.0, 1.0), (-0.0, 1.0)], "a double, b double")
     rows = vector_counts(df, ["a", "b"]).collect()
