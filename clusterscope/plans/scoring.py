top_anomalies_per_sensor: shuffle only the columns the job uses

Symptom: Keeping the latest version of 0.61 million records shuffled 26.2 MB, with event time and service name in it that the job never reads.
Evidence: The reduction packs a record into one value, and Spark does not drop unused fields from inside it.
Fix: A job on latest versions can name the columns it needs besides the score; this one names the sensor, and service_anomaly_summary the service. Other jobs keep their columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 475 -> 215 s, shuffle 0.26 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.16 GB, longest task 38 -> 10 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2476 -> 475 s, shuffle 1.59 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.94 GB, longest task 102 -> 15 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 478 -> 211 s, shuffle 0.26 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.16 GB, longest task 36 -> 12 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -77,19 +77,20 @@ def score_present(recs: DataFrame, centres: Centres) -> DataFrame:
 
 
 def scored_records(spark: SparkSession, tables_dir: str, model_id: int = CONNECTION_MODEL,
-                   latest: bool = False) -> DataFrame:
+                   latest: bool = False, keep: list[str] = LATEST_KEEP) -> DataFrame:
     """Typed records with ``cluster_id`` and ``distance`` under a saved model.
 
     With ``latest``, each connection's latest version only.  Rows are scored
-    as they are read, so the reduction shuffles the score and the few columns
-    the jobs use, never the features; a latest version that lacks a feature
-    is dropped after it has replaced the earlier ones.
+    as they are read, so the reduction shuffles the score and the columns in
+    ``keep`` (``conn_id``, ``ingest_ts`` and what the job uses), never the
+    features; a latest version that lacks a feature is dropped after it has
+    replaced the earlier ones.
     """
     recs = records(spark, tables_dir)
     centres = model(spark, tables_dir, model_id)
     if latest:
         scored = score_present(recs.select(*LATEST_KEEP, *FEATURES), centres)
-        return latest_versions(scored.select(*LATEST_KEEP, "cluster_id", "distance")).where("cluster_id is not null")
+        return latest_versions(scored.select(*keep, "cluster_id", "distance")).where("cluster_id is not null")
     return assign(scorable(recs), FEATURES, centres)
 
 
@@ -238,8 +239,8 @@ def assign_points_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # Jobs on the latest version of each connection.
 
-def latest_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scored_records(spark, tables_dir, latest=True)
+def latest_scored(spark: SparkSession, tables_dir: str, keep: list[str] = LATEST_KEEP) -> DataFrame:
+    return scored_records(spark, tables_dir, latest=True, keep=keep)
 
 
 def sensor_anomaly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,7 +256,7 @@ def sensor_anomaly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def service_anomaly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per normalised service name: latest-version connections scored, mean and largest distance."""
-    scored = latest_scored(spark, tables_dir).withColumn("service", tidy_text("service"))
+    scored = latest_scored(spark, tables_dir, ["conn_id", "ingest_ts", "service"]).withColumn("service", tidy_text("service"))
     return scored.groupBy("service").agg(
         F.count(F.lit(1)).alias("n"), F.avg("distance").alias("mean_distance"), F.max("distance").alias("max_distance")
     )
@@ -274,7 +275,9 @@ def daily_cluster_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_anomalies_per_sensor(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """Per sensor, the ``n`` latest-version connections farthest from their nearest centre."""
-    scored = latest_scored(spark, tables_dir).select("sensor_id", "conn_id", "cluster_id", "distance")
+    scored = latest_scored(spark, tables_dir, ["conn_id", "ingest_ts", "sensor_id"]).select(
+        "sensor_id", "conn_id", "cluster_id", "distance"
+    )
     order = [F.col("distance").desc(), F.col("conn_id").asc()]
     return top_rows_per_group(scored, "sensor_id", n, order).select("sensor_id", "rank", "conn_id", "cluster_id", "distance")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 import re
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from clusterscope.operators.assign import Centres, assign, last_feature_gap, nearest
 from clusterscope.operators.reports import cluster_sizes, top_rows, vector_counts
 from clusterscope.operators.stats import grouped_sigma_filter, sigma_filter
-from clusterscope.plans.scoring import score_present
+from clusterscope.plans.scoring import score_present, service_anomaly_summary, top_anomalies_per_sensor
 from clusterscope.schemas import FEATURES
 
 CENTRES = Centres((0, 1), ((0.0, 0.0), (10.0, 0.0)))
@@ -93,6 +94,31 @@ def test_rows_without_a_feature_get_no_score(spark):
     assert got == {1: (9.0, 1, 1.0), 2: (None, None, None), 3: (0.0, None, None), 4: (None, None, None), 6: (5.0, 1, 5.0)}
 
 
+def test_latest_version_jobs_move_only_what_they_use(spark, scratch):
+    early, late = dt.datetime(2026, 3, 1, 10), dt.datetime(2026, 3, 1, 11)
+    rows = [
+        (1, 7, early, early, "http", 90.0), (1, 7, early, late, " HTTP", 2.0),  # corrected
+        (2, 7, early, early, "http", 5.0), (2, 7, early, early, "http", 5.0),  # delivered twice
+        (3, 7, early, early, "smtp", 60.0), (3, 7, early, late, "smtp", None),  # the correction lacks a feature
+        (4, None, None, early, None, 3.0), (5, 7, early, None, "http", 70.0),  # no sensor; no arrival
+        (6, 7, early, early, "ftp", 5.0), (7, 7, early, early, "ftp", 1.0),
+    ]
+    records = spark.createDataFrame(
+        rows, f"conn_id long, sensor_id long, ts timestamp, ingest_ts timestamp, service string, {FEATURES[0]} double"
+    )
+    records.select("*", *[F.lit(0.0).alias(c) for c in FEATURES[1:]]).write.parquet(f"{scratch}/conn_records.parquet")
+    centres = [(502, 0, [0.0] * 37), (502, 1, [100.0] + [0.0] * 36)]
+    spark.createDataFrame(centres, "model_id int, cluster_id int, center array<double>").write.parquet(
+        f"{scratch}/model_centers.parquet")
+
+    top, services = top_anomalies_per_sensor(spark, scratch), service_anomaly_summary(spark, scratch)
+    assert {tuple(r) for r in top.collect()} == {(7, 1, 2, 0, 5.0), (7, 2, 6, 0, 5.0), (7, 3, 1, 0, 2.0), (None, 1, 4, 0, 3.0)}
+    assert {tuple(r) for r in services.collect()} == {("http", 2, 3.5, 5.0), ("ftp", 2, 3.0, 5.0), (None, 1, 3.0, 3.0)}
+    for job, used in ((top, "sensor_id"), (services, "service")):
+        moved = re.search(r"max_by\(struct\((.*?)\)", job._jdf.queryExecution().optimizedPlan().toString())[1]
+        assert re.findall(r"(\w+), \w+#", moved) == ["ingest_ts", used, "cluster_id", "distance"]
+
+
 def test_negative_zero_counts_with_zero(spark):
     df = spark.createDataFrame([(0.0, 1.0), (-0.0, 1.0)], "a double, b double")
     rows = vector_counts(df, ["a", "b"]).collect()
